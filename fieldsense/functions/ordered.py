@@ -35,21 +35,28 @@ def running_sums(
     bucket_by: Column,
     values: dict[str, Column],
     *,
-    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    rows_per_slice: int | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add one inclusive running-sum column per entry of ``values``.
 
     ``order`` is the full row order within a key; ``bucket_by`` is a numeric
     expression that never decreases along it (its first component), used to
     cut ranges. Rows tied in ``order`` must be tied in ``bucket_by`` too, which
-    holds when it is derived from the first order column.
+    holds when it is derived from the first order column. ``max_rows`` is an
+    upper bound on the row count the caller already knows; when it fits one
+    slice the sizing pass is skipped.
     """
+    rows_per_slice = rows_per_slice or DEFAULT_ROWS_PER_SLICE
     keys = list(keys)
     order_cols = _as_cols(order)
     src = df.select("*", *[v.alias(f"__v_{k}") for k, v in values.items()],
                     bucket_by.cast("double").alias("__b"))
-    stats = src.agg(F.count(F.lit(1)).alias("n"), F.min("__b").alias("lo"), F.max("__b").alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if max_rows is not None and max_rows <= rows_per_slice:
+        n, lo, hi = max_rows, None, None
+    else:
+        stats = src.agg(F.count(F.lit(1)).alias("n"), F.min("__b").alias("lo"), F.max("__b").alias("hi")).first()
+        n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     slices = max(1, math.ceil((n or 0) / rows_per_slice))
     if slices == 1 or lo is None or hi is None or hi <= lo:
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
