@@ -35,7 +35,7 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     order; ``max_files_per_trigger`` bounds each micro-batch.
     """
     prepare(spark)
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
