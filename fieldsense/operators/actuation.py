@@ -21,9 +21,6 @@ from fieldsense.schemas import STATUS_FINISHED, STATUS_NEW, STATUS_RUNNING
 
 ACTUATION_COLUMNS = ["id", "activation_date", "length", "pin_to_activate", "device_id", "status"]
 
-_STATUS_RANK = F.create_map(F.lit(STATUS_NEW), F.lit(0), F.lit(STATUS_RUNNING), F.lit(1),
-                            F.lit(STATUS_FINISHED), F.lit(2))
-
 
 def instant(x) -> Column:
     """A timestamp literal from ISO text or a datetime (UTC)."""
@@ -201,4 +198,5 @@ def command_report_lines(df: DataFrame) -> DataFrame:
 
 def status_rank(status: Column) -> Column:
     """0 for NEW, 1 for RUNNING, 2 for FINISHED: status may only increase."""
-    return _STATUS_RANK[status]
+    ranks = F.create_map(F.lit(STATUS_NEW), F.lit(0), F.lit(STATUS_RUNNING), F.lit(1), F.lit(STATUS_FINISHED), F.lit(2))
+    return ranks[status]

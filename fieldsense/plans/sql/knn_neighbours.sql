@@ -11,12 +11,13 @@ q AS (
   WHERE light_intensity IS NOT NULL AND ground_moisture IS NOT NULL AND wind_intensity IS NOT NULL
     AND soil_humidity IS NOT NULL),
 d AS (
-  SELECT q.request_id, q.time, q.device_id, t.sample_id, t.label,
+  SELECT q.request_id, q.time, q.device_id, q.l AS ql, q.g AS qg, q.w AS qw, q.s AS qs, t.sample_id, t.label,
          sqrt((q.l - t.l) * (q.l - t.l) + (q.g - t.g) * (q.g - t.g) + (q.w - t.w) * (q.w - t.w)
               + (q.s - t.s) * (q.s - t.s)) AS distance
   FROM q, train t),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY request_id, time, device_id ORDER BY distance, sample_id) AS rank
+  SELECT *, row_number() OVER (PARTITION BY request_id, time, device_id, ql, qg, qw, qs
+                               ORDER BY distance, sample_id) AS rank
   FROM d)
 SELECT request_id, time, device_id, CAST(rank AS INTEGER) AS rank, sample_id, label, distance
 FROM r WHERE rank <= 5
