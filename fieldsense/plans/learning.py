@@ -337,12 +337,12 @@ def mlp_multiclass(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (
     return pred.select("sample_id", "label", F.element_at(names, F.col("class_index") + 1).alias("predicted"))
 
 
-def mlp_binary(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16, 8)) -> DataFrame:
+def mlp_binary(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16,), max_iter: int = 1000) -> DataFrame:
     """Dense network for Bad versus the rest: train on the training part, classify the held-out part."""
     from fieldsense.models import mlp
 
     rows = _binary(_holdout(spark, folder))
-    model = mlp.fit(rows.where(F.col("part") == "train"), FEATURES, "y", hidden, 2)
+    model = mlp.fit(rows.where(F.col("part") == "train"), FEATURES, "y", hidden, 2, max_iter=max_iter)
     mlp.save(model, f"{run_dir(spark, 'mlp_binary')}/model")
     pred = mlp.predict(model, rows.where(F.col("part") == "test"))
     return pred.select("sample_id", F.col("y").alias("actual"), F.col("probabilities")[1].alias("probability"),
