@@ -85,6 +85,16 @@ def running_sums(
     return joined.drop(*drop)
 
 
+def numeric_key(df: DataFrame, col: str) -> Column:
+    """A numeric expression ordered like ``col`` (timestamps as epoch microseconds)."""
+    dtype = df.schema[col].dataType.typeName()
+    if dtype in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(F.col(col).cast("timestamp"))
+    if dtype == "date":
+        return F.unix_date(F.col(col))
+    return F.col(col).cast("double")
+
+
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket_by: Column,
                 name: str = "row_number", **kw) -> DataFrame:
     """1-based row number within ``keys`` in ``order`` (order must be total)."""

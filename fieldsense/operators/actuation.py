@@ -98,11 +98,13 @@ def record_commands(messages: DataFrame, actuations: DataFrame) -> tuple[DataFra
     nothing.
     """
     decoded = decode_command_messages(messages)
+    # a re-send is judged against every message, recorded earlier or not
+    kept = drop_resends(decoded.where("valid"))
     if "msg_offset" in actuations.columns:
         seen = actuations.where(F.col("msg_offset").isNotNull()).select("msg_offset")
         decoded = decoded.join(seen, on="msg_offset", how="left_anti")
+        kept = kept.join(seen, on="msg_offset", how="left_anti")
     rejected = decoded.where(~F.col("valid")).select("msg_offset", "channel", "received_at", "payload", "reason")
-    kept = drop_resends(decoded.where("valid"))
     new = assign_ids(kept, max_id(actuations))
     new = new.select("id", "msg_offset", "channel", "request_id", "activation_date", "length", "pin_to_activate",
                      F.when(F.col("channel") == "rest", F.lit(None).cast("string")).otherwise(F.col("device_id"))

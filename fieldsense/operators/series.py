@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsense.functions.ordered import running_sums
+from fieldsense.functions.ordered import numeric_key, running_sums
 
 _MICROS = 1_000_000
 
@@ -130,7 +130,7 @@ def running_mean(df: DataFrame, value: str, keys: Sequence[str], order: Sequence
     Rows with a null value are dropped first; they neither count nor get a row.
     """
     rows = df.where(F.col(value).isNotNull())
-    summed = running_sums(rows, keys, [F.col(c).asc() for c in order], F.unix_micros(F.col(order[0])),
+    summed = running_sums(rows, keys, [F.col(c).asc() for c in order], numeric_key(rows, order[0]),
                           {"n": F.lit(1).cast("long"), "total": F.col(value)})
     return summed.withColumn("running_mean", F.col("total") / F.col("n"))
 

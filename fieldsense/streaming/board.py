@@ -2,13 +2,15 @@
 
 State per board is (count, sum) of the temperatures seen so far, kept by
 ``applyInPandasWithState`` in the checkpoint. Within a batch a board's
-samples are processed in arrival order (sample id); each output row is
+samples (bounded by the micro-batch size) are gathered and processed in
+arrival order (sample id); each output row is
 final when emitted (a late sample counts when it arrives), so the sink is
 append-only and exactly-once through the file sink's log.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +25,19 @@ STATE_SCHEMA = "n long, total double"
 def _step(threshold: float):
     def step(key, batches, state):
         n, total = (state.get if state.exists else (0, 0.0))
-        for pdf in batches:
-            pdf = pdf.sort_values("sample_id", kind="stable")
-            temps = pdf["temp1"].to_numpy(dtype="float64")
-            counts = n + pd.RangeIndex(1, len(temps) + 1).to_numpy()
-            sums = total + temps.cumsum()
-            means = sums / counts
-            if len(temps):
-                n, total = int(counts[-1]), float(sums[-1])
-            yield pd.DataFrame({"sample_id": pdf["sample_id"].to_numpy(), "board_id": pdf["board_id"].to_numpy(),
-                                "time": pdf["time"].to_numpy(), "running_mean": means,
-                                "alarm": means > threshold})
-        state.update((n, total))
+        # a board's rows of one micro-batch come in several unordered chunks:
+        # put them back in arrival (sample id) order before counting
+        chunks = [c for c in batches if len(c)]
+        if not chunks:
+            return
+        pdf = pd.concat(chunks, ignore_index=True).sort_values("sample_id", kind="stable")
+        temps = pdf["temp1"].to_numpy(dtype="float64")
+        counts = n + np.arange(1, len(temps) + 1)
+        sums = total + temps.cumsum()
+        means = sums / counts
+        state.update((int(counts[-1]), float(sums[-1])))
+        yield pd.DataFrame({"sample_id": pdf["sample_id"].to_numpy(), "board_id": pdf["board_id"].to_numpy(),
+                            "time": pdf["time"].to_numpy(), "running_mean": means, "alarm": means > threshold})
     return step
 
 
