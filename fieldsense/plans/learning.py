@@ -68,6 +68,11 @@ def pairwise_density(spark: SparkSession, folder: str, bins: int = 10) -> DataFr
     return P.pairwise_density(read_table(spark, folder, "readings"), READING_COLUMNS, bins)
 
 
+def head_training_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first rows of the training file by sample id, as stored (a per-task top-n)."""
+    return read_table(spark, folder, "training_readings").orderBy("sample_id").limit(n)
+
+
 def label_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, labelled rows, distinct labels and the majority label of the training file."""
     return P.label_summary(read_table(spark, folder, "training_readings"))
