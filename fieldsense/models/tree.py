@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldsense.functions.ordered import running_sums
 from fieldsense.functions.vectors import entropy_bits
@@ -24,6 +25,12 @@ from fieldsense.session import cut_lineage
 
 GAIN_DIGITS = 12
 
+# Levels between reliable checkpoints of the rows being routed down the tree.
+CHECKPOINT_EVERY = 8
+
+# Nodes with at most this many rows grow their whole subtree inside one task.
+LOCAL_NODE_ROWS = 200_000
+
 NODE_COLUMNS = ["path", "depth", "is_leaf", "feature", "threshold", "label", "n"]
 
 
@@ -93,8 +100,34 @@ def best_of(candidates: DataFrame, keys: Sequence[str], require_two_sides: bool
         *keys, "__b.*")
 
 
+def _finish_small_nodes(rows: DataFrame, small: DataFrame, features: list[str], label: str, classes: list[str],
+                        mkeys: list[str], max_depth: int, min_samples_split: int) -> DataFrame:
+    """Grow the subtrees of the given small nodes, one pandas group per node."""
+    from fieldsense.models import tree_local
+    from fieldsense.session import ship_package
+
+    ship_package(rows.sparkSession)
+    keys = [*mkeys, "path"]
+    sub = rows.join(small.select(*keys, F.col("depth").alias("__depth")), on=keys).select(
+        *mkeys, "path", "__depth", *[F.col(f).cast("double").alias(f) for f in features],
+        F.col(label).alias("__label"))
+    schema = T.StructType(
+        [rows.schema[c] for c in mkeys]
+        + [T.StructField("path", T.StringType()), T.StructField("depth", T.IntegerType()),
+           T.StructField("is_leaf", T.BooleanType()), T.StructField("fidx", T.IntegerType()),
+           T.StructField("threshold", T.DoubleType()), T.StructField("majority", T.StringType()),
+           T.StructField("n", T.LongType())])
+
+    def grow(pdf):
+        out = tree_local.grow_group(pdf, features, classes, mkeys, max_depth, min_samples_split)
+        return out[[f.name for f in schema.fields]]
+
+    return sub.groupBy(*keys).applyInPandas(grow, schema)
+
+
 def fit(df: DataFrame, features: Sequence[str], label: str = "label", model_col: str | None = None,
-        max_depth: int = 100, min_samples_split: int = 2, classes: Sequence[str] | None = None) -> DataFrame:
+        max_depth: int = 100, min_samples_split: int = 2, classes: Sequence[str] | None = None,
+        local_node_rows: int | None = None) -> DataFrame:
     """Grow entropy trees; returns one row per node.
 
     ``df`` holds complete training rows (features and label present). With
@@ -102,42 +135,70 @@ def fit(df: DataFrame, features: Sequence[str], label: str = "label", model_col:
     leaf at ``max_depth``, when its labels agree, when it has fewer than
     ``min_samples_split`` rows, or when no split leaves both sides non-empty;
     a leaf takes the majority label, ties to the lowest.
+
+    Nodes with at most ``local_node_rows`` rows (a bound on one task's
+    input) are finished in one ``applyInPandas`` pass grouped by node; the
+    levels above them are grown with distributed aggregations.
     """
+    local_node_rows = LOCAL_NODE_ROWS if local_node_rows is None else local_node_rows
     features = list(features)
     classes = list(classes) if classes is not None else classes_of(df, label)
     k = len(classes)
     mkeys = [model_col] if model_col else []
     keys = [*mkeys, "path"]
     n_rows = df.count()
-    rows = cut_lineage(df.select(*mkeys, *features, label).withColumn("path", F.lit("")))
-    levels = []
+    rows = df.select(*mkeys, *features, label).withColumn("path", F.lit("")).persist()
+    levels, finished = [], []
+    previous = None
     depth = 0
-    while True:
-        stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *_counts(classes, label))
-        nonzero = sum((F.when(F.col(f"c{i}") > 0, 1).otherwise(0) for i in range(k)), F.lit(0))
-        stats = stats.withColumn("majority", _majority(classes)).withColumn(
-            "stop", (F.lit(depth) >= F.lit(max_depth)) | (nonzero <= 1) | (F.col("n") < F.lit(min_samples_split)))
-        open_nodes = stats.where(~F.col("stop")).select(*keys)
-        cand_rows = rows.join(open_nodes, on=keys, how="left_semi")
-        best = best_of(split_candidates(cand_rows, keys, features, label, classes, max_rows=n_rows), keys)
-        level = stats.join(best, on=keys, how="left").select(
-            *mkeys, "path", F.lit(depth).cast("int").alias("depth"),
-            (F.col("stop") | F.col("fidx").isNull()).alias("is_leaf"),
-            "fidx", "threshold", "majority", F.col("n").cast("long").alias("n"))
-        level = cut_lineage(level)
-        levels.append(level)
-        splits = level.where(~F.col("is_leaf")).select(*keys, "fidx", "threshold")
-        if splits.isEmpty():
-            break
-        value = F.element_at(F.array(*[F.col(f).cast("double") for f in features]), (F.col("fidx") + 1).cast("int"))
-        rows = rows.join(splits, on=keys).withColumn(
-            "path", F.concat(F.col("path"), F.when(value <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R")))
-        ).drop("fidx", "threshold")
-        rows = cut_lineage(rows)
-        depth += 1
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
+    try:
+        while True:
+            stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *_counts(classes, label))
+            nonzero = sum((F.when(F.col(f"c{i}") > 0, 1).otherwise(0) for i in range(k)), F.lit(0))
+            stats = stats.withColumn("majority", _majority(classes)).withColumn(
+                "stop", (F.lit(depth) >= F.lit(max_depth)) | (nonzero <= 1) | (F.col("n") < F.lit(min_samples_split)))
+            if local_node_rows > 0:
+                # every small open node (and its whole subtree) is finished in one task
+                small = stats.where(~F.col("stop") & (F.col("n") <= F.lit(local_node_rows))).select(
+                    *keys, F.lit(depth).cast("int").alias("depth"))
+                small = cut_lineage(small)
+                if not small.isEmpty():
+                    finished.append(cut_lineage(_finish_small_nodes(
+                        rows, small, features, label, classes, mkeys, max_depth, min_samples_split)))
+                    stats = stats.join(small.select(*keys), on=keys, how="left_anti")
+            open_nodes = stats.where(~F.col("stop")).select(*keys)
+            cand_rows = rows.join(open_nodes, on=keys, how="left_semi")
+            best = best_of(split_candidates(cand_rows, keys, features, label, classes, max_rows=n_rows), keys)
+            level = stats.join(best, on=keys, how="left").select(
+                *mkeys, "path", F.lit(depth).cast("int").alias("depth"),
+                (F.col("stop") | F.col("fidx").isNull()).alias("is_leaf"),
+                "fidx", "threshold", "majority", F.col("n").cast("long").alias("n"))
+            # the level table (one row per node) is stored, so the next level's
+            # plan starts from it instead of repeating this level's lineage
+            level = cut_lineage(level)
+            levels.append(level)
+            splits = level.where(~F.col("is_leaf")).select(*keys, "fidx", "threshold")
+            done = splits.isEmpty()
+            # this level's pass has read ``rows``; the level above them is no longer needed
+            if previous is not None:
+                previous.unpersist()
+            if done:
+                break
+            previous = rows
+            value = F.element_at(F.array(*[F.col(f).cast("double") for f in features]),
+                                 (F.col("fidx") + 1).cast("int"))
+            rows = rows.join(splits, on=keys).withColumn(
+                "path", F.concat(F.col("path"), F.when(value <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R")))
+            ).drop("fidx", "threshold")
+            depth += 1
+            # rows move down one level per pass; cut their lineage every few levels
+            rows = cut_lineage(rows) if depth % CHECKPOINT_EVERY == 0 else rows.persist()
+        out = levels[0]
+        for lv in [*levels[1:], *finished]:
+            out = out.unionByName(lv)
+        out = cut_lineage(out)
+    finally:
+        rows.unpersist()
     names = F.array(*[F.lit(f) for f in features])
     return out.select(
         *mkeys, "path", "depth", "is_leaf",

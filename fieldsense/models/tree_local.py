@@ -1,0 +1,92 @@
+"""Growing the subtree of one small node inside a task.
+
+Used by :func:`fieldsense.models.tree.fit` for nodes with at most a bounded
+number of rows: their rows arrive as one pandas group and the subtree is
+grown with the same rule as the distributed levels (observed thresholds,
+``x <= t``, entropy gain rounded to 12 places, ties to the earlier feature
+then the lower threshold, majority leaves with ties to the lowest label).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+GAIN_DIGITS = 12
+
+
+def _entropy(counts: np.ndarray) -> np.ndarray:
+    """Row-wise entropy in bits of class-count rows."""
+    n = counts.sum(axis=-1, keepdims=True)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        p = np.where(counts > 0, counts / np.where(n > 0, n, 1), 0.0)
+        terms = np.where(p > 0, p * np.log2(np.where(p > 0, p, 1.0)), 0.0)
+    return -terms.sum(axis=-1)
+
+
+def _best_split(x: np.ndarray, y: np.ndarray, k: int):
+    """(feature, threshold, gain) of the best two-sided split, or None."""
+    n = len(y)
+    total = np.bincount(y, minlength=k).astype(float)
+    h = _entropy(total[None, :])[0]
+    best = None
+    for f in range(x.shape[1]):
+        order = np.argsort(x[:, f], kind="stable")
+        xs, ys = x[order, f], y[order]
+        onehot = np.zeros((n, k))
+        onehot[np.arange(n), ys] = 1.0
+        cum = onehot.cumsum(axis=0)
+        last = np.r_[xs[1:] != xs[:-1], True]  # last row of each distinct value
+        left = cum[last]
+        thresholds = xs[last]
+        nl = left.sum(axis=1)
+        nr = n - nl
+        ok = nr > 0
+        if not ok.any():
+            continue
+        left, thresholds, nl, nr = left[ok], thresholds[ok], nl[ok], nr[ok]
+        right = total[None, :] - left
+        gain = h - nl / n * _entropy(left) - nr / n * _entropy(right)
+        rounded = np.round(gain, GAIN_DIGITS)
+        i = int(np.argmax(rounded))  # first maximum = lowest threshold
+        cand = (-rounded[i], f, float(thresholds[i]))
+        if best is None or cand < best[0]:
+            best = (cand, f, float(thresholds[i]), float(rounded[i]))
+    return None if best is None else best[1:]
+
+
+def grow(x: np.ndarray, y: np.ndarray, k: int, depth: int, path: str, max_depth: int,
+         min_samples_split: int, out: list) -> None:
+    """Append node rows ``(path, depth, is_leaf, fidx, threshold, majority_index, n)``."""
+    counts = np.bincount(y, minlength=k)
+    n = len(y)
+    majority = int(np.argmax(counts))  # first maximum = lowest label
+    if depth >= max_depth or (counts > 0).sum() <= 1 or n < min_samples_split:
+        out.append((path, depth, True, None, None, majority, n))
+        return
+    split = _best_split(x, y, k)
+    if split is None:
+        out.append((path, depth, True, None, None, majority, n))
+        return
+    f, t, _ = split
+    out.append((path, depth, False, f, t, majority, n))
+    left = x[:, f] <= t
+    grow(x[left], y[left], k, depth + 1, path + "L", max_depth, min_samples_split, out)
+    grow(x[~left], y[~left], k, depth + 1, path + "R", max_depth, min_samples_split, out)
+
+
+def grow_group(pdf: pd.DataFrame, features: list[str], classes: list[str], key_cols: list[str],
+               max_depth: int, min_samples_split: int) -> pd.DataFrame:
+    """Subtree of one node: ``pdf`` holds its rows with ``path`` and ``depth`` of the node."""
+    index = {c: i for i, c in enumerate(classes)}
+    x = pdf[features].to_numpy(dtype="float64")
+    y = pdf["__label"].map(index).to_numpy(dtype="int64")
+    rows: list = []
+    grow(x, y, len(classes), int(pdf["__depth"].iloc[0]), str(pdf["path"].iloc[0]), max_depth,
+         min_samples_split, rows)
+    out = pd.DataFrame(rows, columns=["path", "depth", "is_leaf", "fidx", "threshold", "__maj", "n"])
+    out["majority"] = [classes[i] for i in out["__maj"]]
+    for c in key_cols:
+        out[c] = pdf[c].iloc[0]
+    out["fidx"] = out["fidx"].astype("Int64")
+    return out.drop(columns="__maj")

@@ -1,7 +1,7 @@
 """Depth-first walk of parent/child trees (process tables, device hierarchies).
 
 The walk is set-at-a-time: one join per tree level extends every path at
-once (a frontier join, checkpointed so each level starts from stored data).
+once (a frontier join; levels are cached and checkpointed every few levels).
 Pre-order positions then follow without sorting a whole tree in one task:
 a node's position is ``1 + depth + sum of the subtree sizes of the earlier
 siblings of itself and of each ancestor``. Subtree sizes come from counting
@@ -20,6 +20,9 @@ from fieldsense.session import cut_lineage
 # Safety bound on depth; a tree deeper than this raises instead of looping.
 MAX_DEPTH = 10_000
 
+# Levels between reliable checkpoints of the walk.
+CHECKPOINT_EVERY = 8
+
 
 def walk(nodes: DataFrame, id_col: str = "pid", parent_col: str = "parent_pid",
          roots: DataFrame | None = None) -> DataFrame:
@@ -36,27 +39,32 @@ def walk(nodes: DataFrame, id_col: str = "pid", parent_col: str = "parent_pid",
     else:
         start = roots.select(F.col(roots.columns[0]).alias("node"))
     frontier = start.select(F.col("node").alias("root_id"), "node", F.lit(0).alias("depth"),
-                            F.array("node").alias("path"))
-    frontier = cut_lineage(frontier)
+                            F.array("node").alias("path")).persist()
     levels = [frontier]
     depth = 0
-    while True:
-        nxt = frontier.join(edges, frontier["node"] == edges["__parent"]).where(
-            ~F.array_contains(F.col("path"), F.col("__child"))).select(
-            "root_id", F.col("__child").alias("node"), (F.col("depth") + 1).alias("depth"),
-            F.concat(F.col("path"), F.array("__child")).alias("path"))
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
-            break
-        depth += 1
-        if depth > MAX_DEPTH:
-            raise ValueError(f"hierarchy deeper than {MAX_DEPTH} levels")
-        levels.append(nxt)
-        frontier = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    try:
+        while True:
+            nxt = frontier.join(edges, frontier["node"] == edges["__parent"]).where(
+                ~F.array_contains(F.col("path"), F.col("__child"))).select(
+                "root_id", F.col("__child").alias("node"), (F.col("depth") + 1).alias("depth"),
+                F.concat(F.col("path"), F.array("__child")).alias("path"))
+            # each level is kept in memory; every few levels the lineage is cut in the checkpoint folder
+            nxt = cut_lineage(nxt) if (depth + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
+            if nxt.isEmpty():
+                nxt.unpersist()
+                break
+            depth += 1
+            if depth > MAX_DEPTH:
+                raise ValueError(f"hierarchy deeper than {MAX_DEPTH} levels")
+            levels.append(nxt)
+            frontier = nxt
+        out = levels[0]
+        for lv in levels[1:]:
+            out = out.unionByName(lv)
+        return cut_lineage(out)
+    finally:
+        for lv in levels:
+            lv.unpersist()
 
 
 def preorder(walked: DataFrame) -> DataFrame:

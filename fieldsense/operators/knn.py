@@ -94,12 +94,6 @@ def _search_fn(bc, features: list[str], k: int, passthrough: list[str]):
     return search
 
 
-def _blocks(train: DataFrame, block_rows: int) -> tuple[int, DataFrame]:
-    n = train.count()
-    nblocks = max(1, math.ceil(n / block_rows))
-    return nblocks, train.withColumn("__block", F.pmod(F.xxhash64("sample_id"), F.lit(nblocks)))
-
-
 def _block_arrays(block: DataFrame, features: Sequence[str]) -> dict:
     pdf = block.orderBy("sample_id").toPandas()
     return {"ids": pdf["sample_id"].to_numpy(dtype="int64"),
@@ -107,12 +101,34 @@ def _block_arrays(block: DataFrame, features: Sequence[str]) -> dict:
             "x": pdf[list(features)].to_numpy(dtype="float64")}
 
 
-def knn_search(queries: DataFrame, train: DataFrame, k: int = 5, features: Sequence[str] = READING_COLUMNS,
-               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def training_blocks(train: DataFrame, features: Sequence[str] = READING_COLUMNS,
+                    block_rows: int = DEFAULT_BLOCK_ROWS) -> list:
+    """Broadcast the training set in blocks of at most ``block_rows`` rows.
+
+    The row count is checked first; each block (cut by a hash of the sample
+    id) is fetched and broadcast on its own, so no broadcast exceeds the
+    bound. The result can be reused by many searches (every micro-batch of a
+    stream).
+    """
+    spark = train.sparkSession
+    ship_package(spark)
+    n = train.count()
+    nblocks = max(1, math.ceil(n / block_rows))
+    blocked = train.withColumn("__block", F.pmod(F.xxhash64("sample_id"), F.lit(nblocks)))
+    out = []
+    for b in range(nblocks):
+        block = blocked.where(F.col("__block") == b) if nblocks > 1 else blocked
+        out.append(spark.sparkContext.broadcast(_block_arrays(block, features)))
+    return out
+
+
+def knn_search(queries: DataFrame, train: DataFrame | None, k: int = 5, features: Sequence[str] = READING_COLUMNS,
+               block_rows: int = DEFAULT_BLOCK_ROWS, blocks: list | None = None) -> DataFrame:
     """Add ``neighbours``: the k nearest training rows of each query, nearest first.
 
     ``train`` must have ``sample_id``, the feature columns and ``label``
-    (see :func:`training_set`); queries must have the feature columns, all
+    (see :func:`training_set`), or pass ``blocks`` from
+    :func:`training_blocks`; queries must have the feature columns, all
     non-null. Distance is Euclidean; ties go to the lower ``sample_id``.
     The result keeps every query column.
     """
@@ -129,21 +145,19 @@ def knn_search(queries: DataFrame, train: DataFrame, k: int = 5, features: Seque
     # shuffling them is cheap next to the distance work.
     slots = max(spark.sparkContext.defaultParallelism, 1)
     queries = queries.repartition(slots, *[F.col(c) for c in passthrough])
-    nblocks, blocked = _blocks(train, block_rows)
+    if blocks is None:
+        blocks = training_blocks(train, features, block_rows)
     parts = []
-    for b in range(nblocks):
-        block = blocked.where(F.col("__block") == b) if nblocks > 1 else blocked
-        bc = spark.sparkContext.broadcast(_block_arrays(block, features))
+    for bc in blocks:
         found = queries.mapInPandas(_search_fn(bc, features, k, passthrough), out_schema)
         parts.append(found.select(*passthrough, F.arrays_zip("__ids", "__labels", "__dist")
                                   .cast(T.ArrayType(NEIGHBOUR)).alias("neighbours")))
-    if nblocks == 1:
+    if len(parts) == 1:
         return parts[0]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    key = passthrough
-    merged = merged.groupBy(*key).agg(F.flatten(F.collect_list("neighbours")).alias("neighbours"))
+    merged = merged.groupBy(*passthrough).agg(F.flatten(F.collect_list("neighbours")).alias("neighbours"))
     return merged.withColumn("neighbours", F.slice(F.array_sort(
         "neighbours", lambda a, b: F.when(a.distance < b.distance, -1).when(a.distance > b.distance, 1)
         .when(a.sample_id < b.sample_id, -1).when(a.sample_id > b.sample_id, 1).otherwise(0)), 1, k))

@@ -33,10 +33,15 @@ def _ts(x) -> Column:
 
 
 def time_range(df: DataFrame, start, end, limit: int | None = 5, order: Sequence[str] = READING_ORDER) -> DataFrame:
-    """Rows with ``start <= time <= end`` (both inclusive), oldest first."""
+    """Rows with ``start <= time <= end`` (both inclusive).
+
+    With a ``limit`` the oldest rows in ``order`` are kept (a per-task top-n);
+    without one every matching row is returned, unsorted.
+    """
     out = df.where(F.col("time").between(_ts(start), _ts(end)))
-    out = out.orderBy(*[F.col(c).asc() for c in order])
-    return out.limit(limit) if limit is not None else out
+    if limit is None:
+        return out
+    return out.orderBy(*[F.col(c).asc() for c in order]).limit(limit)
 
 
 def last_minutes(df: DataFrame, minutes: float, as_of, limit: int | None = 5, unit: str = "minute") -> DataFrame:

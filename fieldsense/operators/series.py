@@ -75,11 +75,13 @@ def bucket_grid(spark, start, end, every_seconds: float) -> DataFrame:
     return spark.range(n).select(F.timestamp_micros(F.lit(first) + F.col("id") * F.lit(width)).alias("bucket_start"))
 
 
-def gap_filled_panel(df: DataFrame, start, end, every_seconds: float = 60.0, ok: str = "200") -> DataFrame:
+def gap_filled_panel(df: DataFrame, start, end, every_seconds: float = 60.0, ok: str = "200",
+                     fill_zero: bool = True) -> DataFrame:
     """The latency panel over a fixed range with every bucket present.
 
-    Empty buckets get zero counts and null mean and max. Points outside the
-    range are ignored (the filter reaches the scan).
+    Empty buckets get zero counts (``fill_zero``, the "null as zero" mode) or
+    null counts, and null mean and max. Points outside the range are ignored
+    (the filter reaches the scan).
     """
     spark = df.sparkSession
     grid = bucket_grid(spark, start, end, every_seconds)
@@ -87,7 +89,10 @@ def gap_filled_panel(df: DataFrame, start, end, every_seconds: float = 60.0, ok:
     hi = F.to_timestamp(F.lit(str(end).replace("Z", "+00:00")))
     inside = df.where((F.col("time") >= lo) & (F.col("time") < hi))
     panel = latency_panel(inside, every_seconds, ok)
-    return grid.join(panel, on="bucket_start", how="left").select(
+    joined = grid.join(panel, on="bucket_start", how="left")
+    if not fill_zero:
+        return joined.select("bucket_start", "requests", "errors", "mean_ms", "max_ms")
+    return joined.select(
         "bucket_start", F.coalesce("requests", F.lit(0)).alias("requests"),
         F.coalesce("errors", F.lit(0)).alias("errors"), "mean_ms", "max_ms")
 

@@ -65,3 +65,18 @@ def retention_expire(spark: SparkSession, folder: str, as_of="2025-07-10T00:00:0
     kept.write.mode("errorifexists").partitionBy("date").parquet(out)
     cols = ["request_id", "time", "device_id", *READING_COLUMNS]
     return spark.read.parquet(out).select(*cols)
+
+
+def sensor_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected sensor messages per UTC day and reason, with their first and last offsets.
+
+    Reads the quarantine the batch ingest writes for this input folder
+    (ingesting first when it has not run yet).
+    """
+    root = job_dir(spark, "sensor_ingest", folder)
+    if read_parquet_or_none(spark, f"{root}/quarantine") is None:
+        sensor_ingest(spark, folder)
+    q = spark.read.parquet(f"{root}/quarantine")
+    return q.groupBy(F.to_date("received_at").alias("date"), "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("topic_offset").alias("first_offset"),
+        F.max("topic_offset").alias("last_offset"))

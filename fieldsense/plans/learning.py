@@ -190,6 +190,15 @@ def kmeans_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, centroid array<double>, n bigint")
 
 
+def kmeans_assignments(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Cluster of every complete stored reading from the last assignment of the k-means rounds."""
+    points = read_table(spark, folder, "readings").where(all_present(FEATURES))
+    start = KM.first_distinct_points(points, FEATURES, ["time", "request_id", "device_id"], k)
+    _, used, _, _ = KM.lloyd(points, FEATURES, start)
+    return points.select("request_id", "time", "device_id", *FEATURES,
+                         KM.assign_expr(FEATURES, used).cast("int").alias("cluster"))
+
+
 def kmeans_label_agreement(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Cluster the training file and compare every cluster with the known labels."""
     points = training_rows(spark, folder)
@@ -323,6 +332,16 @@ def softmax_predict(spark: SparkSession, folder: str) -> DataFrame:
     return _softmax_test(spark, folder)
 
 
+def softmax_log_loss(spark: SparkSession, folder: str, eps: float = 1e-15) -> DataFrame:
+    """Mean three-class cross-entropy of the softmax model's hold-out probabilities."""
+    test = _softmax_test(spark, folder)
+    probs = F.array(*[F.col(f"p_{c.lower()}") for c in CLASSES])
+    index = F.create_map(*[x for i, c in enumerate(CLASSES) for x in (F.lit(c), F.lit(i + 1))])
+    p_true = F.element_at(probs, index[F.col("label")])
+    loss = -F.log(F.least(F.greatest(p_true, F.lit(eps)), F.lit(1.0 - eps)))
+    return test.agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"))
+
+
 def softmax_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of the softmax model on the hold-out."""
     return E.per_class_report(_softmax_test(spark, folder), "label", "predicted", classes=CLASSES)

@@ -34,6 +34,13 @@ def latency_dashboard_filled(spark: SparkSession, folder: str, start=DASHBOARD_S
     return S.gap_filled_panel(read_table(spark, folder, "latency_points"), start, end, every_seconds)
 
 
+def latency_dashboard_null_fill(spark: SparkSession, folder: str, start=DASHBOARD_START, end=DASHBOARD_END,
+                                every_seconds: float = 60.0) -> DataFrame:
+    """The per-minute latency dashboard with empty minutes left null (the dashboard's other fill mode)."""
+    return S.gap_filled_panel(read_table(spark, folder, "latency_points"), start, end, every_seconds,
+                              fill_zero=False)
+
+
 def counter_irate(spark: SparkSession, folder: str, step_seconds: float = 10.0,
                   lookback_seconds: float = 30.0) -> DataFrame:
     """Instant request rate of every proxy counter series at every 10-second step."""

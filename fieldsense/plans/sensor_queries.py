@@ -46,3 +46,15 @@ def reading_report_lines(spark: SparkSession, folder: str, start="2025-06-10T00:
     """The dashboard text line of every reading in an inclusive range."""
     rows = R.time_range(read_table(spark, folder, "readings"), start, end, limit=None)
     return R.reading_report_lines(rows)
+
+
+def readings_last_milliseconds(spark: SparkSession, folder: str, as_of="2025-06-20T12:00:00Z",
+                               amount: float = 1_800_000, limit: int = 5) -> DataFrame:
+    """The last-minutes endpoint as the service computes it: the amount subtracted as milliseconds.
+
+    With the default 1,800,000 ms this is the same half hour as
+    ``readings_last_minutes``; a caller passing "30" gets 30 ms, which is the
+    service's literal behaviour.
+    """
+    df = read_table(spark, folder, "readings")
+    return R.measurement_projection(R.last_minutes(df, amount, as_of, limit, unit="millisecond"))

@@ -30,10 +30,19 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partit
     """Append rows whose ``key`` is not yet in the table at ``path``; create it if missing.
 
     Returns the number of rows appended. Only the key column of the existing
-    table is read (pruned scan) for the anti join.
+    table is read (pruned scan) for the anti join, and with ``partition_by``
+    only the partitions the new rows fall into (a copy of a message lands in
+    the same partition as the original, so older partitions never need to be
+    read again).
     """
     existing = read_parquet_or_none(spark, path)
-    new = rows if existing is None else rows.join(existing.select(key), on=key, how="left_anti")
+    new = rows
+    if existing is not None:
+        if partition_by:
+            # bounded by the number of partitions (days) the batch touches
+            parts = [r[0] for r in rows.select(partition_by).distinct().collect()]
+            existing = existing.where(F.col(partition_by).isin(parts))
+        new = rows.join(existing.select(key), on=key, how="left_anti")
     new = new.cache()
     n = new.count()
     if n:
@@ -72,18 +81,28 @@ class Snapshots:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # commits made or read by this process: version -> path (the log is append-only)
+        self._known: dict[int, str] | None = None
 
     def _log(self) -> DataFrame | None:
         return read_parquet_or_none(self.spark, f"{self.root}/_commits", _LOG_SCHEMA)
 
+    def _load(self) -> dict[int, str]:
+        if self._known is None:
+            log = self._log()
+            known: dict[int, str] = {}
+            if log is not None:
+                for r in log.orderBy(F.col("committed_at").desc()).select("version", "path").collect():
+                    known[r["version"]] = r["path"]  # the first commit of a version wins
+            self._known = known
+        return self._known
+
     def _entry(self, version: int | None) -> tuple[int, str] | None:
-        log = self._log()
-        if log is None:
+        known = self._load()
+        if not known:
             return None
-        if version is not None:
-            log = log.where(F.col("version") == version)
-        row = log.orderBy(F.col("version").desc(), F.col("committed_at").asc()).select("version", "path").first()
-        return None if row is None else (row["version"], row["path"])
+        v = max(known) if version is None else version
+        return (v, known[v]) if v in known else None
 
     def latest_version(self) -> int | None:
         e = self._entry(None)
@@ -107,4 +126,5 @@ class Snapshots:
         entry = self.spark.createDataFrame(
             [(version, target, dt.datetime.now(dt.timezone.utc))], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._load()[version] = target
         return self.spark.read.parquet(target)

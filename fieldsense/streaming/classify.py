@@ -22,21 +22,21 @@ from fieldsense.streaming.runner import foreach_batch
 COMMAND_COLUMNS = ["topic_offset", "request_id", "device_id", "activation_date", "length", "pin_to_activate"]
 
 
-def commands_of_batch(batch: DataFrame, train: DataFrame, k: int = 5, trigger: str = "Bad", length: int = 5000,
+def commands_of_batch(batch: DataFrame, blocks: list, k: int = 5, trigger: str = "Bad", length: int = 5000,
                       pin: str = "GPIO_01") -> DataFrame:
     """Commands for the readable messages of a batch classified as ``trigger``."""
     decoded = M.decode_sensor_messages(batch).where("valid").select(
         "topic_offset", "request_id", "device_id", "received_at", *READING_COLUMNS)
-    voted = knn.knn_search(decoded, train, k).withColumn(
+    voted = knn.knn_search(decoded, None, k, blocks=blocks).withColumn(
         "predicted_class", knn.majority_label(F.col("neighbours.label")))
     return voted.where(F.col("predicted_class") == trigger).select(
         "topic_offset", "request_id", "device_id", F.col("received_at").alias("activation_date"),
         F.lit(length).cast("long").alias("length"), F.lit(pin).alias("pin_to_activate"))
 
 
-def issue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, train: DataFrame, table: str,
+def issue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: list, table: str,
                 topic: str) -> None:
-    cmds = commands_of_batch(batch, train)
+    cmds = commands_of_batch(batch, blocks)
     existing = read_parquet_or_none(spark, table)
     if existing is not None:
         cmds = cmds.join(existing.select("topic_offset"), on="topic_offset", how="left_anti")
@@ -51,7 +51,11 @@ def issue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, train: Dat
 
 def start_classify_actuate(spark: SparkSession, messages: DataFrame, train: DataFrame, table: str, topic: str,
                            checkpoint: str, available_now: bool = True):
-    """Start the classify-and-command stream; ``train`` is the k-NN training set."""
-    train = knn.training_set(train).cache()
-    return foreach_batch(messages, lambda b, i: issue_batch(spark, b, i, train, table, topic), checkpoint,
+    """Start the classify-and-command stream; ``train`` is the training table.
+
+    The training set is broadcast once (in checked blocks) and reused by
+    every micro-batch.
+    """
+    blocks = knn.training_blocks(knn.training_set(train))
+    return foreach_batch(messages, lambda b, i: issue_batch(spark, b, i, blocks, table, topic), checkpoint,
                          None, available_now)

@@ -57,11 +57,13 @@ def _grow(x, y, depth=0, path=""):
     return out
 
 
-def test_tree_matches_brute_force(spark, training):
+@pytest.mark.parametrize("local_rows", [0, 25, None])
+def test_tree_matches_brute_force(spark, training, local_rows):
+    # 0: every level distributed; 25: small nodes finished in tasks; None: the default bound
     x = training[FEATURES].to_numpy(dtype=float)
     y = training["label"].to_numpy()
     expected = _grow(x, y)
-    tree = T.fit(spark.createDataFrame(training), FEATURES, "label").collect()
+    tree = T.fit(spark.createDataFrame(training), FEATURES, "label", local_node_rows=local_rows).collect()
     got = {}
     for r in tree:
         got[r["path"]] = ("leaf", r["label"], r["n"]) if r["is_leaf"] else ("split", r["feature"], r["threshold"], r["n"])
@@ -79,7 +81,7 @@ def test_tree_predict_routes_rows(spark, training):
 def test_folds_grow_independent_trees(spark, training):
     df = spark.createDataFrame(training).withColumn("model", F.lit(1)).unionByName(
         spark.createDataFrame(training).withColumn("model", F.lit(2)))
-    trees = T.fit(df, FEATURES, "label", model_col="model").collect()
+    trees = T.fit(df, FEATURES, "label", model_col="model", local_node_rows=30).collect()
     one = sorted((r["path"], r["feature"], r["threshold"], r["label"]) for r in trees if r["model"] == 1)
     two = sorted((r["path"], r["feature"], r["threshold"], r["label"]) for r in trees if r["model"] == 2)
     assert one == two

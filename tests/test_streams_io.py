@@ -97,6 +97,7 @@ def test_snapshots_never_overwrite(spark):
 def test_labeled_csv_scan_skips_blank_lines(spark):
     path = run_dir(spark, "test_csv") + "/train.data"
     os.makedirs(path)
+    # made-up training file lines for the test: a full row, an all-empty row, a missing value, no label
     with open(os.path.join(path, "part-0.csv"), "w") as fh:
         fh.write("5.1,3.5,1.4,0.2,Good\n,,,,\n4.9,,1.4,0.2,Bad\n1.0,2.0,3.0,4.0,\n\n")
     got = [(list(r["features"]), r["label"]) for r in files.labeled_csv_scan(spark, path).collect()]
