@@ -79,6 +79,28 @@ def lenient_long(v: Column, name: str) -> Column:
     return F.coalesce(integer(v, name), F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint")))
 
 
+def raw_text(v: Column, name: str) -> Column:
+    """The field rendered as text: a string's content, a number's digits, else JSON text."""
+    return _get(v, name, "string")
+
+
+def number_from_text(text: Column) -> Column:
+    """A finite double from text that, trimmed, is a decimal literal; else null.
+
+    Applied to ``raw_text`` this accepts JSON numbers (whose text is always
+    a decimal literal) and numeric strings alike, with one value extraction
+    per field.
+    """
+    s = F.trim(text)
+    x = F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double"))
+    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
+
+
+def is_integer_type(type_name: Column) -> Column:
+    """Whether a ``json_type`` names a JSON integer."""
+    return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | type_name.rlike(r"^DECIMAL\([0-9]+,0\)$")
+
+
 def epoch_millis(v: Column, name: str) -> Column:
     """A JSON integer of epoch milliseconds as a timestamp, else null."""
     return F.timestamp_millis(integer(v, name))

@@ -39,23 +39,34 @@ def decode_command_messages(messages: DataFrame) -> DataFrame:
     ``length`` (an integer, or text holding one) above zero and a non-null
     ``pinToActivate``. ``deviceId`` and ``requestId`` are optional.
     """
-    v = J.parse(F.col("payload"))
-    obj = J.is_object(v)
-    date = F.coalesce(J.epoch_millis(v, "activationDate"), J.iso_instant(J.text(v, "activationDate")))
-    length = J.lenient_long(v, "length")
-    pin = F.call_function("try_variant_get", v, F.lit("$.pinToActivate"), F.lit("string"))
-
-    def get(name: str) -> Column:
-        return F.call_function("try_variant_get", v, F.lit(f"$.{name}"), F.lit("string"))
-
-    out = messages.dropDuplicates(["msg_offset"]).select(
+    # one pass extracts every field once (as text, or its JSON type);
+    # the typed values are then cheap string work on those columns
+    # redelivered copies are identical rows: a plain distinct keeps one per offset
+    parsed = messages.distinct().select(
+        "msg_offset", "channel", "received_at", "payload", J.parse(F.col("payload")).alias("__v"))
+    v = F.col("__v")
+    fields = parsed.select(
+        "msg_offset", "channel", "received_at", "payload", v.isNull().alias("__not_json"),
+        J.is_object(v).alias("__obj"), J.json_type(v, "activationDate").alias("__date_type"),
+        *[J.raw_text(v, f).alias(f"__{f}") for f in ("activationDate", "length", "pinToActivate", "deviceId",
+                                                     "requestId")],
+        J.json_type(v, "length").alias("__length_type"))
+    obj = F.col("__obj")
+    date_text = F.col("__activationDate")
+    date = F.coalesce(
+        F.when(J.is_integer_type(F.col("__date_type")), F.timestamp_millis(date_text.cast("bigint"))),
+        F.when(F.col("__date_type") == "STRING", J.iso_instant(date_text)))
+    length_text = F.trim(F.col("__length"))
+    length = F.when((J.is_integer_type(F.col("__length_type")) | (F.col("__length_type") == "STRING"))
+                    & length_text.rlike(r"^[+-]?[0-9]+$"), length_text.try_cast("bigint"))
+    out = fields.select(
         "msg_offset", "channel", "received_at", "payload",
-        F.when(obj, get("requestId")).alias("request_id"),
+        F.when(obj, F.col("__requestId")).alias("request_id"),
         F.when(obj, date).alias("activation_date"),
         F.when(obj, length).alias("length"),
-        F.when(obj, pin).alias("pin_to_activate"),
-        F.when(obj, get("deviceId")).alias("device_id"),
-        v.isNull().alias("__not_json"), obj.alias("__obj"))
+        F.when(obj, F.col("__pinToActivate")).alias("pin_to_activate"),
+        F.when(obj, F.col("__deviceId")).alias("device_id"),
+        "__not_json", obj)
     reason = (F.when(F.col("__not_json"), F.lit("payload is not valid JSON"))
               .when(~F.col("__obj"), F.lit("payload is not a JSON object"))
               .when(F.col("activation_date").isNull(), F.lit("missing or unreadable activationDate"))
@@ -88,16 +99,18 @@ def max_id(table: DataFrame, id_col: str = "id") -> int:
     return table.agg(F.max(id_col)).first()[0] or 0
 
 
-def record_commands(messages: DataFrame, actuations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def record_commands(messages: DataFrame, actuations: DataFrame,
+                    decoded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """New NEW rows for valid, first-seen command messages, and the quarantine.
 
     Returns ``(new_rows, rejected)``. ``new_rows`` carry ``msg_offset``,
     ``channel`` and ``request_id`` beside the table columns. Messages whose
     offset is already recorded in ``actuations`` (a ``msg_offset`` column,
     null for rows that came from elsewhere) are skipped, so a re-run adds
-    nothing.
+    nothing. ``decoded`` may pass messages already decoded (and cached) by
+    the caller.
     """
-    decoded = decode_command_messages(messages)
+    decoded = decode_command_messages(messages) if decoded is None else decoded
     # a re-send is judged against every message, recorded earlier or not
     kept = drop_resends(decoded.where("valid"))
     if "msg_offset" in actuations.columns:

@@ -33,12 +33,17 @@ def record_commands(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_dir(spark, "record_commands")
     table = read_table(spark, folder, "actuations")
-    new, rejected = A.record_commands(read_table(spark, folder, "command_messages"), table)
-    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    extended = table.withColumn("msg_offset", F.lit(None).cast("long")).unionByName(
-        new.select(*A.ACTUATION_COLUMNS, "msg_offset"))
-    Snapshots(spark, f"{out}/actuations").commit(extended)
-    return new
+    decoded = A.decode_command_messages(read_table(spark, folder, "command_messages")).persist()
+    try:
+        new, rejected = A.record_commands(None, table, decoded)
+        rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
+        new.write.mode("errorifexists").parquet(f"{out}/new_rows")
+        extended = table.withColumn("msg_offset", F.lit(None).cast("long")).unionByName(
+            spark.read.parquet(f"{out}/new_rows").select(*A.ACTUATION_COLUMNS, "msg_offset"))
+        Snapshots(spark, f"{out}/actuations").commit(extended)
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(f"{out}/new_rows")
 
 
 def due_actuations(spark: SparkSession, folder: str, as_of=DISPATCH_AS_OF) -> DataFrame:
@@ -67,10 +72,14 @@ def actuation_lifecycle(spark: SparkSession, folder: str, as_of=LIFECYCLE_AS_OF)
     """The whole command flow up to ``as_of`` in one batch run."""
     out = run_dir(spark, "actuation_lifecycle")
     table = read_table(spark, folder, "actuations")
-    new, rejected = A.record_commands(read_table(spark, folder, "command_messages"), table)
-    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    state = A.lifecycle(table, new, read_table(spark, folder, "actuation_acks"), as_of)
-    snap = Snapshots(spark, f"{out}/actuations").commit(state)
+    decoded = A.decode_command_messages(read_table(spark, folder, "command_messages")).persist()
+    try:
+        new, rejected = A.record_commands(None, table, decoded)
+        rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
+        state = A.lifecycle(table, new, read_table(spark, folder, "actuation_acks"), as_of)
+        snap = Snapshots(spark, f"{out}/actuations").commit(state)
+    finally:
+        decoded.unpersist()
     _publish_commands(snap.where("dispatched"), f"{out}/device_topic")
     return snap.select(*A.ACTUATION_COLUMNS, "finished_at")
 

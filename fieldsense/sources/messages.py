@@ -29,18 +29,28 @@ def decode_sensor_messages(messages: DataFrame, distinct: bool = True) -> DataFr
     yields nulls in every payload column. ``valid`` is true when all four
     readings were read.
     """
-    src = messages.dropDuplicates(["topic_offset"]) if distinct else messages
-    v = J.parse(F.col("payload"))
-    obj = J.is_object(v)
-    readings = {c: J.lenient_double(v, f) for c, f in zip(READING_COLUMNS, READING_FIELDS)}
-    out = src.select(
+    # redelivered copies are identical rows, so a plain distinct (hash
+    # aggregation on the row) keeps one of each offset
+    src = messages.distinct() if distinct else messages
+    # one pass extracts every field once (as text, or its JSON type);
+    # the typed values are then cheap string work on those columns
+    parsed = src.select("topic_offset", "received_at", "payload", "topic", J.parse(F.col("payload")).alias("__v"))
+    v = F.col("__v")
+    fields = parsed.select(
+        "topic_offset", "received_at", "payload", "topic", v.isNull().alias("__not_json"),
+        J.is_object(v).alias("__obj"), J.raw_text(v, "requestId").alias("__rid"),
+        J.json_type(v, "sentAt").alias("__sent_type"), J.raw_text(v, "sentAt").alias("__sent"),
+        *[J.raw_text(v, f).alias(f"__t_{c}") for c, f in zip(READING_COLUMNS, READING_FIELDS)])
+    obj = F.col("__obj")
+    sent = F.when(J.is_integer_type(F.col("__sent_type")), F.timestamp_millis(F.col("__sent").cast("bigint")))
+    out = fields.select(
         "topic_offset", "received_at", "payload",
         device_from_topic(F.col("topic")).alias("device_id"),
-        F.when(obj, F.call_function("try_variant_get", v, F.lit("$.requestId"), F.lit("string"))).alias("request_id"),
+        F.when(obj, F.col("__rid")).alias("request_id"),
         F.col("received_at").alias("time"),
-        F.when(obj, J.epoch_millis(v, "sentAt")).alias("sent_at"),
-        *[F.when(obj, e).alias(c) for c, e in readings.items()],
-        v.isNull().alias("__not_json"), obj.alias("__obj"),
+        F.when(obj, sent).alias("sent_at"),
+        *[F.when(obj, J.number_from_text(F.col(f"__t_{c}"))).alias(c) for c in READING_COLUMNS],
+        "__not_json", obj,
     )
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in READING_COLUMNS])
     reason = (F.when(F.col("__not_json"), F.lit("payload is not valid JSON"))

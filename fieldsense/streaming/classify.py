@@ -22,12 +22,11 @@ from fieldsense.streaming.runner import foreach_batch
 COMMAND_COLUMNS = ["topic_offset", "request_id", "device_id", "activation_date", "length", "pin_to_activate"]
 
 
-def commands_of_batch(batch: DataFrame, blocks: list, k: int = 5, trigger: str = "Bad", length: int = 5000,
-                      pin: str = "GPIO_01") -> DataFrame:
-    """Commands for the readable messages of a batch classified as ``trigger``."""
-    decoded = M.decode_sensor_messages(batch).where("valid").select(
-        "topic_offset", "request_id", "device_id", "received_at", *READING_COLUMNS)
-    voted = knn.knn_search(decoded, None, k, blocks=blocks).withColumn(
+def commands_of_readings(readings: DataFrame, blocks: list, k: int = 5, trigger: str = "Bad", length: int = 5000,
+                         pin: str = "GPIO_01") -> DataFrame:
+    """Commands for decoded, valid readings classified as ``trigger``."""
+    queries = readings.select("topic_offset", "request_id", "device_id", "received_at", *READING_COLUMNS)
+    voted = knn.knn_search(queries, None, k, blocks=blocks).withColumn(
         "predicted_class", knn.majority_label(F.col("neighbours.label")))
     return voted.where(F.col("predicted_class") == trigger).select(
         "topic_offset", "request_id", "device_id", F.col("received_at").alias("activation_date"),
@@ -36,17 +35,23 @@ def commands_of_batch(batch: DataFrame, blocks: list, k: int = 5, trigger: str =
 
 def issue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: list, table: str,
                 topic: str) -> None:
-    cmds = commands_of_batch(batch, blocks)
-    existing = read_parquet_or_none(spark, table)
-    if existing is not None:
-        cmds = cmds.join(existing.select("topic_offset"), on="topic_offset", how="left_anti")
-    cmds = cmds.persist()
+    """Classify one micro-batch and append (and publish) its new commands."""
+    # decoded once and kept for the batch: the validity filter then reads cached rows
+    decoded = M.decode_sensor_messages(batch).persist()
     try:
-        cmds.write.mode("append").parquet(table)
-        M.publish(M.to_json_messages(cmds, M.command_payload_fields(cmds), F.col("device_id")),
-                  f"{topic}/batch={batch_id}")
+        cmds = commands_of_readings(decoded.where("valid"), blocks)
+        existing = read_parquet_or_none(spark, table)
+        if existing is not None:
+            cmds = cmds.join(existing.select("topic_offset"), on="topic_offset", how="left_anti")
+        cmds = cmds.persist()
+        try:
+            cmds.write.mode("append").parquet(table)
+            M.publish(M.to_json_messages(cmds, M.command_payload_fields(cmds), F.col("device_id")),
+                      f"{topic}/batch={batch_id}")
+        finally:
+            cmds.unpersist()
     finally:
-        cmds.unpersist()
+        decoded.unpersist()
 
 
 def start_classify_actuate(spark: SparkSession, messages: DataFrame, train: DataFrame, table: str, topic: str,

@@ -71,6 +71,7 @@ class Lifecycle:
         self.table = Snapshots(spark, f"{self.root}/state/commands")
         self.pending = Snapshots(spark, f"{self.root}/state/pending_acks")
         self.clock = Snapshots(spark, f"{self.root}/state/clock")
+        self._decoded: list[DataFrame] = []
 
     def initialise(self, actuations: DataFrame) -> None:
         """Version 0 of the state: the starting command table, no acks, no clock."""
@@ -86,7 +87,9 @@ class Lifecycle:
     def _record(self, state: DataFrame, batch: DataFrame) -> DataFrame:
         msgs = batch.where(F.col("kind") == "cmd").select(
             F.col("offset").alias("msg_offset"), "channel", "received_at", "payload")
-        decoded = A.decode_command_messages(msgs)
+        # decoded once and cached for the batch; both filters below read cached rows
+        decoded = A.decode_command_messages(msgs).persist()
+        self._decoded.append(decoded)
         bad = decoded.where(~F.col("valid")).select("msg_offset", "channel", "received_at", "payload", "reason")
         qpath = f"{self.root}/quarantine"
         old = read_parquet_or_none(self.spark, qpath)
@@ -169,6 +172,9 @@ class Lifecycle:
             new.unpersist()
         finally:
             batch.unpersist()
+            for d in self._decoded:
+                d.unpersist()
+            self._decoded.clear()
 
     def tick(self, at=None) -> DataFrame:
         """Advance event time to ``at`` (default: the horizon) with no new input."""
