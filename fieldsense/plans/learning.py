@@ -349,19 +349,19 @@ def softmax_class_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- neural networks --------------------------------------------------------
 
-def mlp_multiclass(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16, 8)) -> DataFrame:
+def mlp_multiclass(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16, 8), max_iter: int = 100) -> DataFrame:
     """Dense network with a softmax output: train on the training part, classify the held-out part."""
     from fieldsense.models import mlp
 
     rows = _class_index(_holdout(spark, folder))
-    model = mlp.fit(rows.where(F.col("part") == "train"), FEATURES, "y", hidden, len(CLASSES))
+    model = mlp.fit(rows.where(F.col("part") == "train"), FEATURES, "y", hidden, len(CLASSES), max_iter=max_iter)
     mlp.save(model, f"{run_dir(spark, 'mlp_multiclass')}/model")
     names = F.array(*[F.lit(c) for c in CLASSES])
     pred = mlp.predict(model, rows.where(F.col("part") == "test"))
     return pred.select("sample_id", "label", F.element_at(names, F.col("class_index") + 1).alias("predicted"))
 
 
-def mlp_binary(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16,), max_iter: int = 1000) -> DataFrame:
+def mlp_binary(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16,), max_iter: int = 150) -> DataFrame:
     """Dense network for Bad versus the rest: train on the training part, classify the held-out part."""
     from fieldsense.models import mlp
 

@@ -9,7 +9,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent.parent / "fieldsense" / "plans" / "sql"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -53,5 +53,5 @@ def assert_same_rows(actual, expected, digits: int = 6, columns=None):
 
 
 def check_against_sql(spark_df, duck, name: str, digits: int = 6):
-    expected = duck.execute(reference_sql(name)).fetchall()
+    expected = duck.execute(expected_sql(name)).fetchall()
     assert_same_rows(rows_of(spark_df), expected, digits, spark_df.columns)

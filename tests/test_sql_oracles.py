@@ -1,4 +1,4 @@
-"""Every library query with reference SQL matches DuckDB over the same tables.
+"""Every library query with expected-result SQL matches DuckDB over the same tables.
 
 Runs on the small scale folder and on the odd copy (nulls, repeated rows,
 repeated keys).
@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from compare import SQL_DIR, assert_same_rows, reference_sql, rows_of
+from compare import SQL_DIR, assert_same_rows, expected_sql, rows_of
 
 PLAN_MODULES = ["sensor_queries", "ingest", "classifier", "commands", "monitoring", "parameters", "learning"]
 
@@ -52,4 +52,4 @@ def test_query_matches_sql(spark, folders, name, where):
     folder = folders[where]
     con = _duck(folder)
     df = JOBS[name](spark, folder)
-    assert_same_rows(rows_of(df), con.execute(reference_sql(name)).fetchall(), 6, df.columns)
+    assert_same_rows(rows_of(df), con.execute(expected_sql(name)).fetchall(), 6, df.columns)
