@@ -1,22 +1,28 @@
 """Command lifecycle on streams of command messages and device acks.
 
-The two topics are read as one stream of envelopes. Every micro-batch:
-
-1. records new commands (decoded, validated, first-seen request ids only)
-   with ids after the largest id so far, status NEW;
-2. advances the event-time clock to the latest command arrival or ack time
-   seen, capped at the horizon ``until``;
-3. applies acks whose time the clock has reached: a command of the initial
-   table becomes FINISHED with its earliest ack time (acks for unknown ids
-   make no row; later acks wait in a pending table);
-4. dispatches NEW commands due by the clock: RUNNING, published once.
-
-The state (command table, pending acks, clock) is committed as snapshots
-versioned by batch id, the table last. A replayed batch finds its version
-committed and does nothing, so a restart repeats no dispatch. Status
-changes are appended to an events table (NEW, RUNNING, FINISHED).
-Finished commands can no longer change, so their rows are only copied
-forward; acks for them are dropped instead of kept pending.
+The two topics are read as one stream of envelopes. The lifecycle is kept
+event-sourced, so a micro-batch costs work in proportion to the batch and
+to the commands still waiting, not to the whole command table:
+
+* an append-only **command log** (the starting table, then every recorded
+  command with its id);
+* an append-only **event log** of status changes: NEW when a command is
+  recorded, RUNNING when it is dispatched, FINISHED with the ack time;
+* a small **state**: the open commands (status NEW, not yet dispatched),
+  acks whose time lies beyond the horizon, and the clock and largest id.
+
+Every micro-batch records new commands (validated, first-seen request ids,
+ids after the largest so far), advances the event-time clock to the latest
+arrival or ack time seen (capped at the horizon ``until``), turns due acks
+into FINISHED events, and dispatches open commands due by the clock
+(RUNNING events, published once). Finished and dispatched commands leave
+the state; acks for unknown ids are kept only as events and ignored when
+the table is read. Each batch writes its log and outbox folders under its
+batch id and commits the state last, so a replayed batch finds its version
+committed and repeats nothing.
+
+The command table at any time is the command log joined with the
+aggregated events (:meth:`Lifecycle.current`).
 """
 
 from __future__ import annotations
@@ -34,12 +40,11 @@ from fieldsense.sources import messages as M
 from fieldsense.sources.store import Snapshots
 from fieldsense.streaming.runner import foreach_batch
 
-STATE_COLUMNS = [*A.ACTUATION_COLUMNS, "finished_at", "known", "msg_offset", "request_id"]
-ENVELOPE = ["kind", "offset", "channel", "received_at", "payload", "actuation_id", "finished_at"]
-_CLOCK = T.StructType([T.StructField("clock", T.TimestampType())])
+LOG_COLUMNS = [*A.ACTUATION_COLUMNS, "known", "msg_offset", "request_id"]
 _ACKS = T.StructType([T.StructField("id", T.LongType()), T.StructField("finished_at", T.TimestampType())])
-
-
+_META = T.StructType([T.StructField("clock", T.TimestampType()), T.StructField("max_id", T.LongType())])
+_EVENTS = T.StructType([T.StructField("id", T.LongType()), T.StructField("status", T.StringType()),
+                        T.StructField("at", T.TimestampType())])
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -68,127 +73,158 @@ class Lifecycle:
         self.spark = spark
         self.root = root.rstrip("/")
         self.until = _utc(until)
-        self.table = Snapshots(spark, f"{self.root}/state/commands")
+        self.open = Snapshots(spark, f"{self.root}/state/open")
         self.pending = Snapshots(spark, f"{self.root}/state/pending_acks")
-        self.clock = Snapshots(spark, f"{self.root}/state/clock")
-        self._decoded: list[DataFrame] = []
+        self.meta = Snapshots(spark, f"{self.root}/state/meta")
+        self._log_schema = T.StructType(
+            [T.StructField(c, t) for c, t in (("id", T.LongType()), ("activation_date", T.TimestampType()),
+                                              ("length", T.LongType()), ("pin_to_activate", T.StringType()),
+                                              ("device_id", T.StringType()), ("status", T.StringType()),
+                                              ("known", T.BooleanType()), ("msg_offset", T.LongType()),
+                                              ("request_id", T.StringType()), ("recorded_at", T.TimestampType()))])
+
+    def _path(self, log: str, version: int) -> str:
+        return f"{self.root}/{log}/v{version:08d}"
+
+    def _write_once(self, df: DataFrame, log: str, version: int) -> DataFrame:
+        """Write a log folder of one version unless an earlier attempt already did."""
+        path = self._path(log, version)
+        done = read_parquet_or_none(self.spark, path, df.schema)
+        if done is None:
+            df.write.mode("errorifexists").parquet(path)
+            done = self.spark.read.schema(df.schema).parquet(path)
+        return done
 
     def initialise(self, actuations: DataFrame) -> None:
-        """Version 0 of the state: the starting command table, no acks, no clock."""
-        if self.table.latest_version() is not None:
+        """Version 0: the starting table in the command log; its NEW rows are open."""
+        if self.meta.latest_version() is not None:
             return
-        init = actuations.select(*A.ACTUATION_COLUMNS, F.lit(None).cast("timestamp").alias("finished_at"),
-                                 F.lit(True).alias("known"), F.lit(None).cast("long").alias("msg_offset"),
-                                 F.lit(None).cast("string").alias("request_id"))
+        start = actuations.select(*A.ACTUATION_COLUMNS, F.lit(True).alias("known"),
+                                  F.lit(None).cast("long").alias("msg_offset"),
+                                  F.lit(None).cast("string").alias("request_id"))
+        logged = self._write_once(start.withColumn("recorded_at", F.lit(None).cast("timestamp")), "commands", 0)
+        self._write_once(self.spark.createDataFrame([], _EVENTS), "events", 0)
+        self.open.commit(logged.where(F.col("status") == STATUS_NEW), version=0)
         self.pending.commit(self.spark.createDataFrame([], _ACKS), version=0)
-        self.clock.commit(self.spark.createDataFrame([(None,)], _CLOCK), version=0)
-        self.table.commit(init, version=0)
-
-    def _record(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        self.meta.commit(logged.agg(F.lit(None).cast("timestamp").alias("clock"),
+                                    F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("max_id")), version=0)
+
+    def _recorded_request_ids(self, upto: int) -> DataFrame | None:
+        paths = self._versions("commands", upto, first=1)
+        if not paths:
+            return None
+        return self.spark.read.schema(self._log_schema).parquet(*paths).where(
+            F.col("request_id").isNotNull()).select("request_id")
+
+    def _record(self, batch: DataFrame, version: int, max_id: int) -> DataFrame:
+        """New commands of a batch (written once to the command log)."""
         msgs = batch.where(F.col("kind") == "cmd").select(
             F.col("offset").alias("msg_offset"), "channel", "received_at", "payload")
         # decoded once and cached for the batch; both filters below read cached rows
         decoded = A.decode_command_messages(msgs).persist()
-        self._decoded.append(decoded)
-        bad = decoded.where(~F.col("valid")).select("msg_offset", "channel", "received_at", "payload", "reason")
-        qpath = f"{self.root}/quarantine"
-        old = read_parquet_or_none(self.spark, qpath)
-        if old is not None:
-            bad = bad.join(old.select("msg_offset"), on="msg_offset", how="left_anti")
-        bad.write.mode("append").parquet(qpath)
-        recorded = state.where(F.col("msg_offset").isNotNull())
-        ok = decoded.where("valid").join(recorded.select("msg_offset"), on="msg_offset", how="left_anti")
-        ok = ok.join(recorded.where(F.col("request_id").isNotNull()).select("request_id"), on="request_id",
-                     how="left_anti")
-        ok = A.drop_resends(ok)
-        new = A.assign_ids(ok, A.max_id(state))
-        return new.select(
-            "id", "activation_date", "length", "pin_to_activate",
-            F.when(F.col("channel") == "rest", F.lit(None).cast("string")).otherwise(F.col("device_id"))
-            .alias("device_id"), F.lit(STATUS_NEW).alias("status"), F.lit(None).cast("timestamp").alias("finished_at"),
-            F.lit(False).alias("known"), "msg_offset", "request_id")
-
-    def _advance(self, state: DataFrame, pending: DataFrame, clock, version: int, new_rows: DataFrame | None):
-        """Apply due acks and dispatch due commands at ``clock``; commit ``version``."""
-        rows = state if new_rows is None else state.unionByName(new_rows)
+        try:
+            self._write_once(decoded.where(~F.col("valid")).select(
+                "msg_offset", "channel", "received_at", "payload", "reason"), "quarantine", version)
+            ok = A.drop_resends(decoded.where("valid"))
+            seen = self._recorded_request_ids(version - 1)
+            if seen is not None:
+                ok = ok.join(seen, on="request_id", how="left_anti")
+            new = A.assign_ids(ok, max_id).select(
+                "id", "activation_date", "length", "pin_to_activate",
+                F.when(F.col("channel") == "rest", F.lit(None).cast("string")).otherwise(F.col("device_id"))
+                .alias("device_id"), F.lit(STATUS_NEW).alias("status"), F.lit(False).alias("known"),
+                "msg_offset", "request_id", F.col("received_at").alias("recorded_at"))
+            logged = self._write_once(new, "commands", version)
+        finally:
+            decoded.unpersist()
+        return logged
+
+    def _advance(self, version: int, clock, max_id: int, new: DataFrame | None, acks: DataFrame | None) -> None:
+        prev = version - 1
         t = F.lit(clock)
-        due_acks = pending.where(F.col("finished_at") <= t).groupBy("id").agg(F.min("finished_at").alias("__ack"))
-        later = pending.where(F.col("finished_at") > t)
-        j = rows.join(due_acks, on="id", how="left")
-        acked = F.col("known") & F.col("__ack").isNotNull()
-        finished = (F.col("status") == STATUS_FINISHED) | acked
-        dispatch = ~finished & (F.col("status") == STATUS_NEW) & (F.col("activation_date") <= t)
-        nxt = j.select(
-            "id", "activation_date", "length", "pin_to_activate", "device_id",
-            F.when(finished, F.lit(STATUS_FINISHED)).when(dispatch, F.lit(STATUS_RUNNING))
-            .otherwise(F.col("status")).alias("status"),
-            F.when(acked, F.least(F.coalesce("finished_at", "__ack"), F.col("__ack"))).otherwise(
-                F.col("finished_at")).alias("finished_at"),
-            "known", "msg_offset", "request_id",
-            dispatch.alias("__dispatched"), (acked & (F.col("status") != STATUS_FINISHED)).alias("__finished_now"))
-        nxt = nxt.persist()
+        pending = self.pending.read(prev)
+        if acks is not None:
+            pending = pending.unionByName(acks)
+        due = pending.where(F.col("finished_at") <= t).groupBy("id").agg(F.min("finished_at").alias("__ack"))
+        open_rows = self.open.read(prev).select(*LOG_COLUMNS)
+        events = [due.select("id", F.lit(STATUS_FINISHED).alias("status"), F.col("__ack").alias("at"))]
+        if new is not None:
+            open_rows = open_rows.unionByName(new.select(*LOG_COLUMNS))
+            events.append(new.select("id", F.lit(STATUS_NEW).alias("status"), F.col("recorded_at").alias("at")))
+        # acks finish known commands only; new commands cannot have been acknowledged
+        acked = due.select("id", F.lit(True).alias("__acked"))
+        rows = open_rows.join(acked, on="id", how="left").withColumn(
+            "__acked", F.coalesce(F.col("__acked") & F.col("known"), F.lit(False)))
+        rows = rows.withColumn("__dispatch", ~F.col("__acked") & (F.col("activation_date") <= t)).persist()
         try:
-            outbox = f"{self.root}/outbox/v{version:08d}"
+            sent = rows.where("__dispatch")
+            events.append(sent.select("id", F.lit(STATUS_RUNNING).alias("status"), t.alias("at")))
+            outbox = self._path("outbox", version)
             if not text_exists(self.spark, outbox):
-                sent = nxt.where("__dispatched")
                 M.publish(M.to_json_messages(sent, M.command_payload_fields(sent), F.col("id")), outbox)
-            events = nxt.where("__dispatched").select("id", F.lit(STATUS_RUNNING).alias("status")).unionByName(
-                nxt.where("__finished_now").select("id", F.lit(STATUS_FINISHED).alias("status")))
-            if new_rows is not None:
-                events = events.unionByName(new_rows.select("id", F.lit(STATUS_NEW).alias("status")))
-            events.withColumn("version", F.lit(version)).withColumn("clock", t).write.mode("append").parquet(
-                f"{self.root}/events/v{version:08d}")
-            # only acks of initial commands without a finish time can still change a row
-            keep = later.join(nxt.where(F.col("known") & F.col("finished_at").isNull()).select("id"),
-                              on="id", how="left_semi")
-            self.pending.commit(keep, version=version)
-            self.clock.commit(self.spark.createDataFrame([(clock,)], _CLOCK), version=version)
-            self.table.commit(nxt.select(*STATE_COLUMNS), version=version)
+            all_events = events[0]
+            for e in events[1:]:
+                all_events = all_events.unionByName(e)
+            self._write_once(all_events, "events", version)
+            self.pending.commit(pending.where(F.col("finished_at") > t), version=version)
+            self.open.commit(rows.where(~F.col("__acked") & ~F.col("__dispatch")).select(*LOG_COLUMNS),
+                             version=version)
+            self.meta.commit(self.spark.createDataFrame([(clock, max_id)], _META), version=version)
         finally:
-            nxt.unpersist()
+            rows.unpersist()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if self.table.read(version) is not None:
+        if self.meta.read(version) is not None:
             return
-        prev = version - 1
-        state = self.table.read(prev)
-        if state is None:
-            state = self.table.read()
-        pending = self.pending.read(prev)
-        if pending is None:
-            pending = self.spark.createDataFrame([], _ACKS)
-        clock_row = self.clock.read(prev)
-        old_clock = _utc(clock_row.first()["clock"]) if clock_row is not None else None
+        meta = self.meta.read(version - 1).first()
+        old_clock, max_id = _utc(meta["clock"]), meta["max_id"]
         batch = batch.persist()
         try:
             seen = _utc(batch.agg(F.max(F.coalesce("received_at", "finished_at"))).first()[0])
             stamps = [x for x in (old_clock, seen) if x is not None]
-            clock = min(max(stamps), self.until) if stamps else None
-            new = self._record(state, batch).persist()
+            clock = min(max(stamps), self.until) if stamps else _EPOCH
+            new = self._record(batch, version, max_id)
+            top = new.agg(F.max("id")).first()[0]
             acks = batch.where(F.col("kind") == "ack").select(F.col("actuation_id").alias("id"), "finished_at")
-            pending = pending.unionByName(acks)
-            self._advance(state, pending, clock if clock is not None else _EPOCH, version, new)
-            new.unpersist()
+            self._advance(version, clock, top if top is not None else max_id, new, acks)
         finally:
             batch.unpersist()
-            for d in self._decoded:
-                d.unpersist()
-            self._decoded.clear()
 
     def tick(self, at=None) -> DataFrame:
         """Advance event time to ``at`` (default: the horizon) with no new input."""
-        at = at or self.until
-        latest = self.table.latest_version()
-        state = self.table.read(latest)
-        pending = self.pending.read(latest)
-        if pending is None:
-            pending = self.spark.createDataFrame([], _ACKS)
-        self._advance(state, pending, min(_utc(at), self.until), latest + 1, None)
+        latest = self.meta.latest_version()
+        meta = self.meta.read(latest).first()
+        clock = min(_utc(at or self.until), self.until)
+        old = _utc(meta["clock"])
+        self._advance(latest + 1, max(clock, old) if old else clock, meta["max_id"], None, None)
         return self.current()
 
+    def _versions(self, log: str, upto: int | None = None, first: int = 0) -> list[str]:
+        """Folders of committed versions of a log that hold data (listing only, no job)."""
+        upto = self.meta.latest_version() if upto is None else upto
+        schema = self._log_schema if log == "commands" else _EVENTS
+        return [p for v in range(first, upto + 1)
+                if read_parquet_or_none(self.spark, p := self._path(log, v), schema) is not None]
+
     def current(self) -> DataFrame:
-        return self.table.read().select(*A.ACTUATION_COLUMNS, "finished_at")
+        """The command table: the command log joined with its aggregated events."""
+        cmds = self.spark.read.schema(self._log_schema).parquet(*self._versions("commands")).select(*LOG_COLUMNS)
+        agg = self.events().groupBy("id").agg(
+            F.min(F.when(F.col("status") == STATUS_FINISHED, F.col("at"))).alias("__fin"),
+            F.count_if(F.col("status") == STATUS_RUNNING).alias("__ran"))
+        j = cmds.join(agg, on="id", how="left")
+        fin = F.when(F.col("known"), F.col("__fin"))
+        status = (F.when((F.col("status") == STATUS_FINISHED) | fin.isNotNull(), F.lit(STATUS_FINISHED))
+                  .when((F.col("status") == STATUS_RUNNING) | (F.coalesce(F.col("__ran"), F.lit(0)) > 0),
+                        F.lit(STATUS_RUNNING))
+                  .otherwise(F.lit(STATUS_NEW)))
+        return j.select("id", "activation_date", "length", "pin_to_activate", "device_id", status.alias("status"),
+                        fin.alias("finished_at"))
+
+    def events(self) -> DataFrame:
+        """Every status change so far (NEW, RUNNING, FINISHED)."""
+        return self.spark.read.schema(_EVENTS).parquet(*self._versions("events"))
 
 
 def start_lifecycle(spark: SparkSession, commands: DataFrame, acks: DataFrame, actuations: DataFrame, root: str,
