@@ -8,7 +8,6 @@ the whole table; jobs write the result as a new snapshot.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,20 +16,12 @@ from pyspark.sql import functions as F
 from fieldsense.functions import json_values as J
 from fieldsense.functions.ordered import row_numbers
 from fieldsense.functions.text import or_null
+from fieldsense.functions.times import instant
 from fieldsense.schemas import STATUS_FINISHED, STATUS_NEW, STATUS_RUNNING
 
 ACTUATION_COLUMNS = ["id", "activation_date", "length", "pin_to_activate", "device_id", "status"]
 
 
-def instant(x) -> Column:
-    """A timestamp literal from ISO text or a datetime (UTC)."""
-    if isinstance(x, Column):
-        return x
-    if isinstance(x, dt.datetime):
-        x = x.isoformat()
-    return F.to_timestamp(F.lit(str(x).replace("Z", "+00:00")))
-
-
 def decode_command_messages(messages: DataFrame) -> DataFrame:
     """Typed command messages, one row per distinct ``msg_offset``.
 

@@ -9,13 +9,13 @@ and the readings reach the Parquet scan.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsense.functions.text import shortest_decimal
+from fieldsense.functions.times import instant
 from fieldsense.schemas import READING_COLUMNS
 
 # Total order of stored readings: oldest first, then by key columns.
@@ -23,13 +23,7 @@ READING_ORDER = ("time", "request_id", "device_id")
 
 
 def _ts(x) -> Column:
-    if isinstance(x, Column):
-        return x
-    if isinstance(x, dt.datetime):
-        if x.tzinfo is None:
-            x = x.replace(tzinfo=dt.timezone.utc)
-        x = x.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(str(x).replace("T", " ").replace("Z", "")))
+    return instant(x)
 
 
 def time_range(df: DataFrame, start, end, limit: int | None = 5, order: Sequence[str] = READING_ORDER) -> DataFrame:

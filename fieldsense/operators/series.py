@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsense.functions.ordered import numeric_key, running_sums
+from fieldsense.functions.times import instant
 
 _MICROS = 1_000_000
 
@@ -85,8 +86,7 @@ def gap_filled_panel(df: DataFrame, start, end, every_seconds: float = 60.0, ok:
     """
     spark = df.sparkSession
     grid = bucket_grid(spark, start, end, every_seconds)
-    lo = F.to_timestamp(F.lit(str(start).replace("Z", "+00:00")))
-    hi = F.to_timestamp(F.lit(str(end).replace("Z", "+00:00")))
+    lo, hi = instant(start), instant(end)
     inside = df.where((F.col("time") >= lo) & (F.col("time") < hi))
     panel = latency_panel(inside, every_seconds, ok)
     joined = grid.join(panel, on="bucket_start", how="left")

@@ -122,8 +122,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run NumPy inside tasks (``mapInPandas``,
     ``applyInPandasWithState``) pickle functions of this package by
-    reference; the executors receive the package as a zip via
-    ``addPyFile``, as ``--py-files`` would do on submission.
+    reference. When the application was not submitted with the package in
+    ``--py-files``, the driver zips it once and hands it to ``addPyFile``,
+    which serves it to every executor.
     """
     import os
     import zipfile
@@ -133,6 +134,10 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_fieldsense_shipped", False):
         return
+    if "fieldsense" in (sc.getConf().get("spark.submit.pyFiles") or ""):
+        # submitted with --py-files: the executors have it already
+        sc._fieldsense_shipped = True
+        return
     pkg_dir = os.path.dirname(os.path.abspath(fieldsense.__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="fieldsense-pyfiles-"), "fieldsense.zip")
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:

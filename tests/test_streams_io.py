@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fieldsense import schemas
 from fieldsense.operators import actuation as A
 from fieldsense.operators import series as S
 from fieldsense.plans import classifier, commands, ingest, parameters, sensor_queries
