@@ -69,11 +69,14 @@ def split_candidates(rows: DataFrame, keys: Sequence[str], features: Sequence[st
     cum = running_sums(per_value, [*keys, "fidx"], [F.col("threshold").asc()], F.col("threshold"),
                        {f"l{i}": F.col(f"c{i}") for i in range(k)},
                        max_rows=None if max_rows is None else max_rows * len(features))
-    totals = per_value.where(F.col("fidx") == 0).groupBy(*keys).agg(
-        *[F.sum(f"c{i}").alias(f"t{i}") for i in range(k)])
-    if not keys:
-        raise ValueError("split_candidates needs at least one key column (the node)")
-    j = cum.join(totals, on=keys)
+    if keys:
+        totals = per_value.where(F.col("fidx") == 0).groupBy(*keys).agg(
+            *[F.sum(f"c{i}").alias(f"t{i}") for i in range(k)])
+        j = cum.join(totals, on=keys)
+    else:
+        # a single node: its class totals are k numbers, used as constants
+        t = per_value.where(F.col("fidx") == 0).agg(*[F.sum(f"c{i}").alias(f"t{i}") for i in range(k)]).first()
+        j = cum.select("*", *[F.lit(t[f"t{i}"] or 0).cast("long").alias(f"t{i}") for i in range(k)])
     n = sum((F.col(f"t{i}") for i in range(k)), F.lit(0))
     nl = sum((F.col(f"l{i}") for i in range(k)), F.lit(0))
     j = j.select(*keys, "fidx", "threshold", n.cast("long").alias("n"), nl.cast("long").alias("n_left"),
@@ -222,9 +225,18 @@ def predict(df: DataFrame, tree: DataFrame, features: Sequence[str], model_col:
     splits = tree.where(~F.col("is_leaf")).select(*mkeys, "path", mapping[F.col("feature")].alias("__f"),
                                                   F.col("threshold").alias("__t"))
     leaves = tree.where(F.col("is_leaf")).select(*mkeys, "path", F.col("label").alias(out_col))
-    cur = df.withColumn("path", F.lit(""))
     values = F.array(*[F.col(f).cast("double") for f in features])
-    for _ in range(depth):
+    # the root of every tree (one row per tree) routes the first step as a constant
+    # expression, so every join below is on a path computed from the data
+    roots = tree.where(F.col("path") == "").select(*mkeys, "is_leaf", "feature", "threshold").collect()
+    first = F.lit(None).cast("string")
+    for r in roots:
+        here = F.lit(True) if not mkeys else (F.col(model_col) == F.lit(r[model_col]))
+        step = F.lit("") if r["is_leaf"] else F.when(
+            F.col(r["feature"]).cast("double") <= F.lit(float(r["threshold"])), F.lit("L")).otherwise(F.lit("R"))
+        first = F.when(here, step).otherwise(first)
+    cur = df.withColumn("path", first)
+    for _ in range(max(depth - 1, 0)):
         cur = cur.join(splits, on=[*mkeys, "path"], how="left").withColumn(
             "path", F.when(F.col("__f").isNull(), F.col("path")).otherwise(F.concat(
                 F.col("path"), F.when(F.element_at(values, (F.col("__f") + 1).cast("int")) <= F.col("__t"),

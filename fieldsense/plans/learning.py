@@ -109,12 +109,12 @@ def nearest_centroid(spark: SparkSession, folder: str) -> DataFrame:
 # ---- decision trees -------------------------------------------------------
 
 def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return training_rows(spark, folder).select(*FEATURES, "label").withColumn("path", F.lit(""))
+    return training_rows(spark, folder).select(*FEATURES, "label")
 
 
 def split_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Information gain of every candidate split of the training file."""
-    cand = T.split_candidates(_split_rows(spark, folder), ["path"], FEATURES, "label", CLASSES)
+    cand = T.split_candidates(_split_rows(spark, folder), [], FEATURES, "label", CLASSES)
     names = F.array(*[F.lit(f) for f in FEATURES])
     return cand.select(F.element_at(names, (F.col("fidx") + 1).cast("int")).alias("feature"), "threshold",
                        "n_left", "gain")
@@ -122,8 +122,8 @@ def split_gain(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_split(spark: SparkSession, folder: str) -> DataFrame:
     """The best split of the whole training file by rounded information gain."""
-    cand = T.split_candidates(_split_rows(spark, folder), ["path"], FEATURES, "label", CLASSES)
-    best = T.best_of(cand, ["path"], require_two_sides=False)
+    cand = T.split_candidates(_split_rows(spark, folder), [], FEATURES, "label", CLASSES)
+    best = T.best_of(cand, [], require_two_sides=False)
     names = F.array(*[F.lit(f) for f in FEATURES])
     return best.select(F.element_at(names, (F.col("fidx") + 1).cast("int")).alias("feature"), "threshold", "gain")
 

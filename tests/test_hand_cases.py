@@ -118,8 +118,8 @@ def test_counter_irate_with_reset(spark):
 def test_entropy_and_best_split(spark):
     df = spark.createDataFrame([(1.0, "0"), (2.0, "0"), (3.0, "1"), (4.0, "1")], "x double, label string")
     assert P.label_entropy(df).first()["entropy"] == pytest.approx(1.0)
-    cand = T.split_candidates(df.withColumn("path", F.lit("")), ["path"], ["x"], "label", ["0", "1"])
-    best = T.best_of(cand, ["path"]).first()
+    cand = T.split_candidates(df, [], ["x"], "label", ["0", "1"])
+    best = T.best_of(cand, []).first()
     assert (best["threshold"], best["gain"]) == (2.0, 1.0)
 
 
