@@ -31,8 +31,10 @@ from fieldsense.llm.components import connected_components
 from fieldsense.llm.shingles import blocks, shingle_sets
 from fieldsense.session import ship_package
 
-#: Coordinates of a point.
-GROUPS = 64
+#: Coordinates of a point in the tree, of the same point for a second look at pairs, and of points of large sets.
+GROUPS, MORE_GROUPS, MOST_GROUPS = 64, 256, 1024
+#: Sets of so many shingles are large.
+LARGE = 3000
 #: Points in a leaf and boxes in a node of the tree.
 FANOUT = 16
 #: Larger groups of points are joined block by block, each pair of blocks in a task of its own.
@@ -74,7 +76,8 @@ def points(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> D
                     n = len(s)
                     often = np.isin(s, frequent, assume_unique=True) if len(frequent) else np.zeros(n, bool)
                     keys = np.concatenate((s[~often], s[often]))[:n - least_shared(n, percent) + 1] if n else s
-                    counts = np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype("<u2")
+                    groups = MORE_GROUPS if n < LARGE else MOST_GROUPS
+                    counts = np.bincount((s & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype("<u2")
                     rows.append((b["doc_id"][i].as_py(), b["row"][i].as_py(), n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(), counts.tobytes(), keys.view(np.int64)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -120,6 +123,24 @@ def close_pairs(sizes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np
     return a, b, shared / (sizes[a] + sizes[b] - shared)
 
 
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The same points with fewer coordinates."""
+    return counts.reshape(len(counts), -1, groups).sum(1, dtype=np.int64)
+
+
+def second_look(sizes: np.ndarray, counts: np.ndarray, large: dict[int, np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs still pass the bound with all coordinates; ``large`` has the points of large sets."""
+    least = -(-percent * (sizes[a] + sizes[b]) // (100 + percent))
+    fits = np.concatenate([np.minimum(counts[a[i:i + 65536]], counts[b[i:i + 65536]]).sum(1, dtype=np.int64) >= least[i:i + 65536]
+                           for i in range(0, len(a), 65536)] or [np.ones(0, bool)])
+    if large:
+        for k in np.flatnonzero(fits):
+            x, y = large.get(int(a[k])), large.get(int(b[k]))
+            if x is not None and y is not None:
+                fits[k] = np.minimum(x, y).sum(dtype=np.int64) >= least[k]
+    return fits
+
+
 def spanning(n: int, a: np.ndarray, b: np.ndarray, closeness: np.ndarray) -> np.ndarray:
     """Which pairs, the closest first, connect all that the pairs connect."""
     above = list(range(n))
@@ -161,7 +182,11 @@ def candidates(sets: DataFrame, percent: int, across: bool) -> DataFrame:
 
     def pairs_of(t: pa.Table):
         sizes = t["n_shingles"].to_numpy()
-        counts = np.frombuffer(b"".join(t["counts"].to_pylist()), "<u2").reshape(-1, GROUPS)
+        each = [np.frombuffer(c, "<u2") for c in t["counts"].to_pylist()]
+        fine = np.array([p if len(p) == MORE_GROUPS else folded(p[None], MORE_GROUPS)[0] for p in each])
+        fine = fine.astype(np.min_scalar_type(fine.max(initial=0)))
+        counts = folded(fine, GROUPS)
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
         node, component = t["node"].to_numpy(), t["component"].to_numpy()
         keys = np.column_stack([t[c].to_numpy() for c in ("key", "block_a", "block_b")])
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
@@ -170,6 +195,9 @@ def candidates(sets: DataFrame, percent: int, across: bool) -> DataFrame:
             if across and (component[lo:hi] == component[lo]).all():
                 continue
             a, b, close = close_pairs(sizes[lo:hi], counts[lo:hi], percent)
+            large = {i: p for i, p in enumerate(each[lo:hi]) if len(p) > MORE_GROUPS}
+            fits = second_look(sizes[lo:hi], fine[lo:hi], large, a, b, percent)
+            a, b, close = a[fits], b[fits], close[fits]
             if across:
                 pick = component[lo + a] != component[lo + b]
             else:
@@ -203,17 +231,20 @@ def candidates(sets: DataFrame, percent: int, across: bool) -> DataFrame:
     return met.mapInArrow(search, "a long, b long").distinct()
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough; ``texts``: node and text.
+def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough.
 
-    The text of ``a`` is read once for up to 256 partners, so a node may have any number of them.
+    ``docs``: doc_id, row and text; ``nodes``: node and the doc_id and row
+    that stand for it. The text of ``a`` is sent once for up to 256
+    partners, so a node may have any number of them.
     """
     degree = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / 256).alias("parts"))
-    dealt = pairs.join(degree, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
-    partner = dealt.join(texts, dealt["b"] == texts["node"]).select("a", "part", "b", "text")
-    centre = dealt.select("a", "part").distinct().join(texts, F.col("a") == texts["node"]).select(
-        "a", "part", F.lit(None).cast("long").alias("b"), "text")
-    rows = centre.union(partner).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+    dealt = reliable(pairs.join(degree, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part")))
+    sent = dealt.select(F.col("b").alias("node"), "a", "part", "b").union(
+        dealt.select(F.col("a").alias("node"), "a", "part", F.lit(None).cast("long")).distinct())
+    sent = reliable(sent.join(nodes.select("node", "doc_id", "row"), "node").drop("node"))
+    rows = join_small(docs, sent, ["doc_id", "row"]).select("a", "part", "b", text_or_empty().alias("text"))
+    rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
 
     def compare(batches):
         centre_set = None
@@ -249,16 +280,14 @@ def row_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets = nodes.select("node", "n_shingles", "counts", "keys", F.lit(0).cast("long").alias("component"))
     first = reliable(candidates(sets, percent, across=False))
 
-    met = first.select(F.col("a").alias("node")).union(first.select("b")).distinct()
-    met = reliable(met.join(nodes.select("node", "doc_id", "row"), "node"))
-    texts = reliable(join_small(docs, met, ["doc_id", "row"]).select("node", text_or_empty().alias("text")).dropDuplicates(["node"]))
-    links = reliable(verified(first, texts, width, percent))
+    links = reliable(verified(first, docs, nodes, width, percent))
 
+    met = first.select(F.col("a").alias("node")).union(first.select("b")).distinct()
     groups = connected_components(links)
-    sets = (sets.drop("component").join(met.select("node"), "node").join(groups, "node", "left")
+    sets = (sets.drop("component").join(met, "node").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     second = reliable(candidates(sets, percent, across=True).join(first, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(verified(second, texts, width, percent)))
+    groups = connected_components(links.union(verified(second, docs, nodes, width, percent)))
     named = nodes.select("node", "digest").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("group"))
     return own.select("doc_id", "row", "n_shingles", "digest").join(named, "digest", "left").drop("digest")
 
