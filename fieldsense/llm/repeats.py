@@ -25,6 +25,8 @@ from fieldsense.session import ship_package
 GRAM = 24
 #: Texts are hashed in stretches of so many string starts.
 STRETCH = 1 << 20
+#: Runs around one gram that a task compares string by string.
+SLICE_RUNS = 50_000
 _BASE = 0xD1342543DE82EF95
 
 
@@ -50,6 +52,11 @@ class Hashes:
     def of(self, start, end) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
+    def all_of(self, first: int, number: int, length: int) -> np.ndarray:
+        """Of the strings that start at ``number`` places from ``first`` on."""
+        end = first + number
+        return mix((self.sums[first + length:end + length] - self.sums[first:end]) * self.inverse[first:end])
+
     def all(self, length: int) -> np.ndarray:
         n = len(self.sums) - length
         return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
@@ -130,13 +137,14 @@ def _compared(runs: DataFrame) -> DataFrame:
                 differs[0] = False
             last_reported = bool(differs[-1]) or (len(heads) == 1 and carried and reported)
             part = heads[differs]
-            out = np.concatenate((np.column_stack([rows[whole, 2:], np.ones(whole.sum(), np.int64)]), np.column_stack([rows[part, 2:], np.zeros(len(part), np.int64)])))
+            out = np.concatenate((np.column_stack([np.delete(rows[whole], 1, 1), np.ones(whole.sum(), np.int64)]),
+                                  np.column_stack([np.delete(rows[part], 1, 1), np.zeros(len(part), np.int64)])))
             first, reported = rows[heads[-1]][None], last_reported
             if len(out):
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in out.T], ["place", "row", "start", "number", "whole"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in out.T], ["gram", "place", "row", "start", "number", "whole"])
 
     dealt = runs.repartition("gram").sortWithinPartitions("gram", "run", "place", "row", "start")
-    return dealt.mapInArrow(compare, "place long, row long, start long, number long, whole long")
+    return dealt.mapInArrow(compare, "gram long, place long, row long, start long, number long, whole long")
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
@@ -152,23 +160,71 @@ def _by_document(ranges: DataFrame) -> DataFrame:
     return lists.mapInArrow(join, "place long, row long, starts array<long>, numbers array<long>")
 
 
-def _strings(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
-    """Hash and place of every string that starts in the ranges."""
-    def make(batches):
+def _repeated_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Ranges of string starts within ``runs`` whose strings start earlier in another run around the same gram.
+
+    The hashes of a run travel in one row. Grams with very many runs are
+    dealt out by hash to several slices, so that no task holds all of them.
+    """
+    slices = runs.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / SLICE_RUNS).cast("long").alias("slices"))
+    wanted = reliable(runs.join(slices, "gram").groupBy("place", "row").agg(
+        F.collect_list(F.struct("start", "number", "gram", "slices")).alias("runs")))  # at most a document
+
+    def hashed(batches):
         for b in batches:
-            parts = []
-            for doc, row, text, starts, numbers in zip(*(b[c].to_pylist() for c in ("place", "row")), b["text"].cast(pa.binary()),
-                                                       *(b[c].to_pylist() for c in ("starts", "numbers"))):
-                wanted = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, numbers)])
+            rows = []
+            for place, row, text, runs_here in zip(b["place"].to_pylist(), b["row"].to_pylist(), b["text"].cast(pa.binary()), b["runs"].to_pylist()):
                 for at, hashes, n in stretches(text.as_py(), length):
-                    here = wanted[(wanted >= at) & (wanted < at + n)]
-                    if len(here):
-                        parts.append((hashes.of(here - at, here - at + length).view(np.int64), np.full(len(here), doc), np.full(len(here), row), here))
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["string", "place", "row", "start"])
+                    for r in runs_here:
+                        if at <= r["start"] < at + n:  # runs end with their stretch
+                            first = r["start"] - at
+                            h = hashes.all_of(first, r["number"], length)
+                            if r["slices"] == 1:
+                                rows.append((r["gram"], 0, place, row, r["start"], h.tobytes(), b""))
+                                continue
+                            for part in range(r["slices"]):
+                                here = np.flatnonzero(h % np.uint64(r["slices"]) == part)
+                                if len(here):
+                                    rows.append((r["gram"], part, place, row, r["start"], h[here].tobytes(), here.astype("<i8").tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return join_small(docs, ranges, ["place", "row"]).select("place", "row", "text", "starts", "numbers").mapInArrow(
-        make, "string long, place long, row long, start long")
+    def repeated(batches):
+        group, seen, before = None, np.zeros(0, np.uint64), None
+        for b in batches:
+            # a row that is there twice comes from a document that is there twice
+            whose = np.column_stack([b[c].to_numpy() for c in names[:5]])
+            new = np.append(before is None or (whose[:1] != before).any(), (whose[1:] != whose[:-1]).any(1))[:len(whose)]
+            b, before = b.filter(pa.array(new)), whose[-1:] if len(whose) else before
+            if not b.num_rows:
+                continue
+            parts = [np.frombuffer(x, np.uint64) for x in b["hashes"].to_pylist()]
+            h = np.concatenate(parts)
+            of_row = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+            at = np.concatenate([np.frombuffer(o, "<i8") if o else np.arange(len(x)) for o, x in zip(b["offsets"].to_pylist(), parts)])
+            keys = np.column_stack([b["gram"].to_numpy(), b["slice"].to_numpy()])
+            # equal strings have the same gram and slice, and rows come in order of their places
+            again = np.ones(len(h), bool)
+            again[np.unique(h, return_index=True)[1]] = False
+            if group == tuple(keys[0]):
+                same = (keys == keys[0]).all(1)[of_row]
+                again[same] |= np.isin(h[same], seen)
+            last = h[(keys == keys[-1]).all(1)[of_row]]
+            seen = np.unique(np.concatenate((seen, last)) if group == tuple(keys[-1]) else last)
+            group = tuple(keys[-1])
+            at, of_row = at[again], of_row[again]
+            if len(at):
+                first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1] + 1) | (of_row[1:] != of_row[:-1]))))
+                row = of_row[first]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (b["place"].to_numpy()[row], b["row"].to_numpy()[row], b["start"].to_numpy()[row] + at[first],
+                                                                        np.diff(np.append(first, len(at))))], ["place", "row", "start", "number"])
+
+    names = ["gram", "slice", "place", "row", "start", "hashes", "offsets"]
+    types = [pa.int64()] * 5 + [pa.binary()] * 2
+    strings = join_small(docs, wanted, ["place", "row"]).select("place", "row", "text", "runs").mapInArrow(
+        hashed, "gram long, slice long, place long, row long, start long, hashes binary, offsets binary")
+    dealt = strings.repartition("gram", "slice").sortWithinPartitions("gram", "slice", "place", "row", "start")
+    return dealt.mapInArrow(repeated, "place long, row long, start long, number long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -184,12 +240,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.select("doc_id", text_or_empty().alias("text"))
     docs = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("row", F.xxhash64("text"))
     found = reliable(_compared(_runs(docs, length)))
-    strings = reliable(_strings(docs, reliable(_by_document(found.where("whole = 0"))), length))
-    where = F.struct("place", "row", "start")
-    first = strings.groupBy("string").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first <> last")
-    again = strings.join(first.select("string", "first"), "string").where(where > F.col("first"))
-    spans = reliable(_by_document(found.where("whole = 1").select("place", "row", "start", "number").union(
-        again.select("place", "row", "start", F.lit(1).cast("long")))))
+    again = _repeated_strings(docs, found.where("whole = 0").drop("whole"), length)
+    spans = reliable(_by_document(found.where("whole = 1").select("place", "row", "start", "number").union(again)))
 
     def cut(batches):
         for b in batches:
