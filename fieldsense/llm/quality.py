@@ -38,14 +38,15 @@ def _pieces(text: str, size: int) -> list[bytes]:
     return [data[i:i + size] for i in range(0, max(len(data), 1), size)]
 
 
-def build_dictionary(texts: list[str]) -> bytes:
-    """A dictionary of at most ``DICTIONARY_BYTES`` of what recurs in ``texts``."""
+def build_dictionary(texts: list[str], size: int) -> bytes:
+    """A dictionary of at most ``size`` bytes of what recurs in ``texts``."""
     import zstandard
 
     examples = [p for t in texts for p in _pieces(t, EXAMPLE_BYTES)]
-    if sum(map(len, examples)) > 20 * DICTIONARY_BYTES:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, examples).as_bytes()
-    return b"".join(examples)[-DICTIONARY_BYTES:]  # too little to choose from: all of it
+    try:
+        return zstandard.train_dictionary(size, examples).as_bytes()
+    except zstandard.ZstdError:  # too little to choose from: all of it
+        return b"".join(examples)[-size:]
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,9 @@ def fit(examples: list[tuple[int, str, int]]) -> QualityModel | None:
     texts = {q: [t for i, t, label in examples if label == q and part[i]] or [t for _, t, label in examples if label == q] for q in (0, 1)}
     if not texts[0] or not texts[1]:
         return None
-    model = QualityModel(build_dictionary(texts[1]), build_dictionary(texts[0]))
+    # equally large ones, a quarter of the smaller class at most
+    size = min(DICTIONARY_BYTES, max(1024, min(sum(map(len, t)) for t in texts.values()) // 4))
+    model = QualityModel(build_dictionary(texts[1], size), build_dictionary(texts[0], size))
     score = model.scorer()
     rest = [(t, label) for i, t, label in examples if not part[i]]
     odds = [np.log(p / (1 - p)) for p in (score(t) for t, _ in rest)]

@@ -104,9 +104,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     ship_package(spark)
     vectors = reliable(vectors)
     total, width = vectors.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
-    some = vectors.orderBy(F.xxhash64("vec_id", "row")).limit(PIVOT_SAMPLE).select("v").toArrow()["v"].combine_chunks()
-    some = some.chunk(0) if isinstance(some, pa.ChunkedArray) else some
-    pivots = choose_pivots(matrix(some, width)) if total else np.zeros((0, 0), np.int64)
+    some = vectors.orderBy(F.xxhash64("vec_id", "row")).limit(PIVOT_SAMPLE).select("v").collect()
+    pivots = choose_pivots(matrix(pa.array([r[0] for r in some], pa.list_(pa.int64())), width))
 
     # every block of candidates gets a copy of the queries, the smaller side
     n_blocks = max(-(-total // BLOCK_ROWS), min(spark.sparkContext.defaultParallelism, -(-total // 2048)), 1)
