@@ -27,6 +27,8 @@ from fieldsense.session import ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
 SEQUENCE = 2048
+#: Documents or sequences whose tokens a task holds at once.
+ROWS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=2)
@@ -49,7 +51,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_i
 
     def cut(batches):
         encode = _tokenizer(vocabulary).encode_to_numpy
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.append(encode(text.as_py(), allowed_special="all"), end_id).astype("<u4")
@@ -155,10 +157,12 @@ def packed_sequences(docs: DataFrame, vocabulary: str | None = None, length: int
     rows = pack(pieces, length).groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
 
     def joined(batches):
-        for b in batches:
-            ids = [np.frombuffer(b"".join(p["ids"] for p in parts), "<u4").astype("i4") for parts in b["parts"].to_pylist()]
-            docs_of = pa.array([[p["doc_id"] for p in parts] for parts in b["parts"].to_pylist()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([b["sequence_id"], b["n_tokens"], docs_of, pa.array(ids, pa.list_(pa.int32()))],
+        for b in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            parts = b["parts"].to_pylist()
+            ends = np.cumsum([0, *b["n_tokens"].to_pylist()]).astype("i4")
+            ids = np.frombuffer(b"".join(p["ids"] for sequence in parts for p in sequence), "<i4")
+            docs_of = pa.array([[p["doc_id"] for p in sequence] for sequence in parts], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([b["sequence_id"], b["n_tokens"], docs_of, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
                                              ["sequence_id", "n_tokens", "doc_ids", "input_ids"])
 
     return rows.mapInArrow(joined, "sequence_id long, n_tokens long, doc_ids array<long>, input_ids array<int>")

@@ -75,12 +75,21 @@ class QualityModel:
 
 
 def calibrate(differences: list[float], labels: list[int]) -> tuple[float, float]:
-    """Offset and slope of the logistic curve, by Newton steps with a slight pull to the start values."""
+    """Offset and slope of the logistic curve that fits best, with a slight pull to slope 1; halved Newton steps where whole ones overshoot."""
     x, y = np.column_stack([np.ones(len(differences)), differences]), np.asarray(labels, float)
     prior = w = np.array([0.0, 1.0])
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.sum(np.logaddexp(0, z) - y * z) + 0.05 * np.sum((w - prior) ** 2))
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (y - p) - 0.01 * (w - prior))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (y - p) - 0.1 * (w - prior))
+        size = next((2.0 ** -k for k in range(30) if loss(w + 2.0 ** -k * step) < loss(w)), 0.0)
+        if not size:
+            break
+        w = w + size * step
     return float(w[0]), float(w[1])
 
 
