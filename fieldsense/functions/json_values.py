@@ -18,9 +18,31 @@ DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+# Epoch milliseconds of the years 1 to 9999.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def parse(payload: Column) -> Column:
-    """VARIANT of the payload, null when it is not valid JSON."""
-    return F.call_function("try_parse_json", payload)
+    """VARIANT of the payload, null when it is not one valid JSON value.
+
+    The parser ignores what follows a value; inside an array it can't.
+    """
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), payload, F.lit("]")))
+    alone = F.call_function("variant_get", listed, F.lit("$[1]")).isNull() & ~F.trim(payload, F.lit(WHITE_SPACE)).rlike(r"^\{.*\}\s*\][^}]*$")
+    return F.when(alone, F.call_function("variant_get", listed, F.lit("$[0]")))
+
+
+def trimmed(s: Column) -> Column:
+    """Text without white space at its ends."""
+    return F.trim(s, F.lit(WHITE_SPACE))
+
+
+def millis_instant(s: Column) -> Column:
+    """Epoch milliseconds, as text, as a timestamp; null outside the years 1 to 9999."""
+    n = s.try_cast("bigint")
+    return F.when(n.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(n))
 
 
 def is_object(v: Column) -> Column:
@@ -59,26 +81,11 @@ def text(v: Column, name: str) -> Column:
     return F.when(is_string(v, name), _get(v, name, "string"))
 
 
-def lenient_double(v: Column, name: str) -> Column:
-    """A finite double from a JSON number or a trimmed numeric string, else null."""
-    from_number = F.when(is_number(v, name), _get(v, name, "double"))
-    s = F.trim(text(v, name))
-    from_text = F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double"))
-    x = F.coalesce(from_number, from_text)
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
-
-
 def integer(v: Column, name: str) -> Column:
     """A JSON integer as a long, else null."""
     return F.when(is_integer(v, name), _get(v, name, "bigint"))
 
 
-def lenient_long(v: Column, name: str) -> Column:
-    """A JSON integer, or a string holding one, as a long."""
-    s = F.trim(text(v, name))
-    return F.coalesce(integer(v, name), F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint")))
-
-
 def raw_text(v: Column, name: str) -> Column:
     """The field rendered as text: a string's content, a number's digits, else JSON text."""
     return _get(v, name, "string")
@@ -91,7 +98,7 @@ def number_from_text(text: Column) -> Column:
     a decimal literal) and numeric strings alike, with one value extraction
     per field.
     """
-    s = F.trim(text)
+    s = trimmed(text)
     x = F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double"))
     return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
 
@@ -101,11 +108,6 @@ def is_integer_type(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | type_name.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
 
-def epoch_millis(v: Column, name: str) -> Column:
-    """A JSON integer of epoch milliseconds as a timestamp, else null."""
-    return F.timestamp_millis(integer(v, name))
-
-
 def iso_instant(s: Column) -> Column:
     """ISO-8601 text with a UTC offset as a timestamp, else null."""
     return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(s))

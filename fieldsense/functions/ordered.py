@@ -65,11 +65,10 @@ def running_sums(
             out = out.withColumn(k, F.sum(f"__v_{k}").over(w))
         return out.drop("__b", *[f"__v_{k}" for k in values])
 
-    width = (hi - lo) / slices
-    sliced = src.withColumn(
-        _BUCKET,
-        F.when(F.col("__b").isNull(), F.lit(-1)).otherwise(
-            F.least(F.floor((F.col("__b") - F.lit(lo)) / F.lit(width)), F.lit(slices - 1)).cast("int")))
+    # ranges end at quantiles, so that a few far values don't leave all others in one
+    cuts = src.agg(F.percentile_approx("__b", [i / slices for i in range(1, slices)], max(10_000, 20 * slices))).first()[0]
+    bounds = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))])
+    sliced = src.withColumn(_BUCKET, F.when(F.col("__b").isNull(), F.lit(-1)).otherwise(F.size(F.filter(bounds, lambda c: c < F.col("__b")))))
     w_in = (Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for k in values:
@@ -78,7 +77,10 @@ def running_sums(
     w_off = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _BUCKET, *[
         F.coalesce(F.sum(f"__t_{k}").over(w_off), F.lit(0)).alias(f"__o_{k}") for k in values])
-    joined = sliced.join(offsets, on=[*keys, _BUCKET], how="left") if keys else sliced.join(offsets, on=[_BUCKET], how="left")
+    # null keys are groups too
+    named = offsets.select(*[F.col(k).alias(f"__k_{i}") for i, k in enumerate([*keys, _BUCKET])], *[f"__o_{k}" for k in values])
+    same = [F.col(k).eqNullSafe(F.col(f"__k_{i}")) for i, k in enumerate([*keys, _BUCKET])]
+    joined = sliced.join(named, on=same, how="left").drop(*[f"__k_{i}" for i in range(len(same))])
     for k in values:
         joined = joined.withColumn(k, F.col(f"__c_{k}") + F.col(f"__o_{k}"))
     drop = ["__b", _BUCKET] + [f"__{p}_{k}" for k in values for p in ("v", "c", "o")]

@@ -11,9 +11,14 @@ def shortest_decimal(x: Column) -> Column:
 
     Spark's double-to-string cast already gives the shortest round-trip digits
     (``35.75``, ``42.0``); it switches to scientific notation only outside
-    ``[1e-3, 1e7)``, where the same digits are kept. Null prints as ``null``.
+    ``[1e-3, 1e7)``. Those digits are then written out, from 1e-13 up to
+    1e19. Null prints as ``null``.
     """
     s = x.cast("string")
+    size = F.abs(x)
+    plain = (F.when(size.between(1e-13, 1e-3), s.try_cast("decimal(38,30)").cast("string"))
+             .when((size >= 1e7) & (size < 1e19), s.try_cast("decimal(38,18)").cast("string")))
+    s = F.when(s.contains("E"), F.coalesce(F.regexp_replace(plain, r"(\.[0-9]+?)0*$", "$1"), s)).otherwise(s)
     return F.coalesce(
         F.when(s.rlike(r"^-?[0-9]+$"), F.concat(s, F.lit(".0"))).otherwise(s),
         F.lit("null"))

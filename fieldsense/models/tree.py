@@ -99,7 +99,7 @@ def best_of(candidates: DataFrame, keys: Sequence[str], require_two_sides: bool
     rounded = F.round(F.col("gain"), GAIN_DIGITS)
     return c.groupBy(*keys).agg(F.min_by(
         F.struct(F.col("fidx"), F.col("threshold"), rounded.alias("gain")),
-        F.struct((-rounded).alias("neg_gain"), F.col("fidx"), F.col("threshold"))).alias("__b")).select(
+        F.struct((-rounded).alias("neg_gain"), F.col("fidx"), F.col("threshold"))).alias("__b")).where("__b is not null").select(
         *keys, "__b.*")
 
 

@@ -45,9 +45,9 @@ def decode_command_messages(messages: DataFrame) -> DataFrame:
     obj = F.col("__obj")
     date_text = F.col("__activationDate")
     date = F.coalesce(
-        F.when(J.is_integer_type(F.col("__date_type")), F.timestamp_millis(date_text.cast("bigint"))),
+        F.when(J.is_integer_type(F.col("__date_type")), J.millis_instant(date_text)),
         F.when(F.col("__date_type") == "STRING", J.iso_instant(date_text)))
-    length_text = F.trim(F.col("__length"))
+    length_text = J.trimmed(F.col("__length"))
     length = F.when((J.is_integer_type(F.col("__length_type")) | (F.col("__length_type") == "STRING"))
                     & length_text.rlike(r"^[+-]?[0-9]+$"), length_text.try_cast("bigint"))
     out = fields.select(

@@ -42,7 +42,7 @@ def decode_sensor_messages(messages: DataFrame, distinct: bool = True) -> DataFr
         J.json_type(v, "sentAt").alias("__sent_type"), J.raw_text(v, "sentAt").alias("__sent"),
         *[J.raw_text(v, f).alias(f"__t_{c}") for c, f in zip(READING_COLUMNS, READING_FIELDS)])
     obj = F.col("__obj")
-    sent = F.when(J.is_integer_type(F.col("__sent_type")), F.timestamp_millis(F.col("__sent").cast("bigint")))
+    sent = F.when(J.is_integer_type(F.col("__sent_type")), J.millis_instant(F.col("__sent")))
     out = fields.select(
         "topic_offset", "received_at", "payload",
         device_from_topic(F.col("topic")).alias("device_id"),
