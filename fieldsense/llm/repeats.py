@@ -5,7 +5,8 @@ Each such string is filed under the least hash of the 24-byte grams in it, so
 equal strings meet wherever they stand. Neighbouring strings with the same
 least gram form a run. Whole runs are compared first: all but the first of
 equal runs are repeated throughout. Where runs around the same gram differ,
-as at the ends of a shared passage, their strings are compared one by one.
+as at the ends of a shared passage, a suffix array over them finds the strings
+that they share.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 
 from fieldsense.llm.common import documents, join_small, reliable, text_or_empty
 from fieldsense.llm.shingles import mix
+from fieldsense.llm.suffixes import suffix_array
 from fieldsense.session import ship_package
 
 GRAM = 24
+#: Bytes that count as one symbol of a suffix array.
+BLOCK = 16
 #: Texts are hashed in stretches of so many string starts.
 STRETCH = 1 << 20
-#: Runs around one gram that a task compares string by string.
+#: Runs around one gram that a task compares as a whole.
 SLICE_RUNS = 50_000
 _BASE = 0xD1342543DE82EF95
 
@@ -160,70 +164,128 @@ def _by_document(ranges: DataFrame) -> DataFrame:
     return lists.mapInArrow(join, "place long, row long, starts array<long>, numbers array<long>")
 
 
+def _pieces(text: bytes, runs: list[dict], length: int) -> Iterator[tuple]:
+    """gram, slice, start, shift and text of each run of a document.
+
+    The shift is where the first block starts. Blocks are aligned with the
+    run's gram, so equal strings around the same gram are cut alike. The
+    strings of a gram with several slices go one by one.
+    """
+    for at, hashes, n in stretches(text, length):
+        for r in runs:
+            start, number, slices = r["start"], r["number"], r["slices"]
+            if not at <= start < at + n:  # runs end with their stretch
+                continue
+            last = start - at + number - 1
+            found = hashes.all_of(last, length - GRAM + 2 - number, GRAM).view(np.int64) == r["gram"]
+            gram = at + last + int(np.argmax(found))
+            if slices == 1:
+                yield r["gram"], 0, start, (gram - start) % BLOCK, text[start:start + number + length - 1]
+                continue
+            dealt = hashes.all_of(start - at, number, length) % np.uint64(slices)
+            for i, part in enumerate(dealt.tolist(), start):
+                yield r["gram"], part, i, (gram - i) % BLOCK, text[i:i + length]
+
+
+def repeated_starts(texts: list[bytes], shifts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of ``length`` bytes that start earlier in ``texts`` too: number of the text, offset in it.
+
+    Each text is cut into blocks from its shift on, and a suffix array of all
+    the blocks is built. Wherever a string starts, it holds so many blocks in
+    full; the suffixes that agree in these are neighbours in the array. Among
+    them, the bytes before and behind those blocks decide. Only strings that
+    stand alike to the blocks are found equal.
+    """
+    full = (length - BLOCK + 1) // BLOCK
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins = np.cumsum(sizes) - sizes
+    blocks = (sizes - shifts) // BLOCK
+    heads = np.cumsum(blocks + 1) - blocks - 1  # a separator follows the blocks of each text
+
+    text = np.repeat(np.arange(len(texts)), blocks)
+    index = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    cut = np.lib.stride_tricks.sliding_window_view(data, BLOCK)[(begins + shifts)[text] + index * BLOCK]
+    symbols = np.ones(heads[-1] + blocks[-1] + 2, np.int64)
+    symbols[-1] = 0
+    symbols[heads[text] + index] = np.unique(cut.view(f"V{BLOCK}").ravel(), return_inverse=True)[1] + 2
+
+    long_enough = np.zeros(len(symbols), bool)
+    long_enough[heads[text] + index] = index + full <= blocks[text]
+    order = suffix_array(symbols)
+    order = order[long_enough[order]]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([symbols[order[1:] + i] != symbols[order[:-1] + i] for i in range(full)], axis=0)
+    alike = np.zeros(len(symbols), np.int64)
+    alike[order] = np.cumsum(new)
+    several = np.bincount(alike[order]) > 1
+
+    strings = sizes - length + 1
+    text = np.repeat(np.arange(len(texts)), strings)
+    offset = np.arange(len(text)) - np.repeat(np.cumsum(strings) - strings, strings)
+    first = (offset - shifts[text] + BLOCK - 1) // BLOCK
+    kind = alike[heads[text] + first]
+    some = np.flatnonzero(several[kind])
+    text, offset, first, kind = text[some], offset[some], first[some], kind[some]
+    before = shifts[text] + first * BLOCK - offset
+    around = np.arange(length - full * BLOCK)
+    places = (begins[text] + offset)[:, None] + around + (around >= before[:, None]) * (full * BLOCK)
+    keys = np.hstack((np.column_stack((kind, before)).view(np.uint8), data[places]))
+    again = np.ones(len(keys), bool)
+    again[np.unique(keys.view(f"V{keys.shape[1]}").ravel(), return_index=True)[1]] = False
+    return text[again], offset[again]
+
+
 def _repeated_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Ranges of string starts within ``runs`` whose strings start earlier in another run around the same gram.
 
-    The hashes of a run travel in one row. Grams with very many runs are
-    dealt out by hash to several slices, so that no task holds all of them.
+    Grams with very many runs are dealt out to several slices by a hash of the
+    strings, so that no task holds all of them.
     """
     slices = runs.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / SLICE_RUNS).cast("long").alias("slices"))
     wanted = reliable(runs.join(slices, "gram").groupBy("place", "row").agg(
         F.collect_list(F.struct("start", "number", "gram", "slices")).alias("runs")))  # at most a document
 
-    def hashed(batches):
+    def cut(batches):
         for b in batches:
-            rows = []
-            for place, row, text, runs_here in zip(b["place"].to_pylist(), b["row"].to_pylist(), b["text"].cast(pa.binary()), b["runs"].to_pylist()):
-                for at, hashes, n in stretches(text.as_py(), length):
-                    for r in runs_here:
-                        if at <= r["start"] < at + n:  # runs end with their stretch
-                            first = r["start"] - at
-                            h = hashes.all_of(first, r["number"], length)
-                            if r["slices"] == 1:
-                                rows.append((r["gram"], 0, place, row, r["start"], h.tobytes(), b""))
-                                continue
-                            for part in range(r["slices"]):
-                                here = np.flatnonzero(h % np.uint64(r["slices"]) == part)
-                                if len(here):
-                                    rows.append((r["gram"], part, place, row, r["start"], h[here].tobytes(), here.astype("<i8").tobytes()))
+            rows = [(place, row, *piece) for place, row, text, runs_here in zip(b["place"].to_pylist(), b["row"].to_pylist(), b["text"].cast(pa.binary()), b["runs"].to_pylist())
+                    for piece in _pieces(text.as_py(), runs_here, length)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def repeated(batches):
-        group, seen, before = None, np.zeros(0, np.uint64), None
+        known = np.zeros((0, 6), np.int64)  # runs of the last gram and slice with strings that later ones may repeat
+        known_texts: list[bytes] = []
         for b in batches:
+            rows = np.concatenate((known, np.column_stack([b[c].to_numpy() for c in order])))
+            texts = known_texts + b["text"].to_pylist()
             # a row that is there twice comes from a document that is there twice
-            whose = np.column_stack([b[c].to_numpy() for c in names[:5]])
-            new = np.append(before is None or (whose[:1] != before).any(), (whose[1:] != whose[:-1]).any(1))[:len(whose)]
-            b, before = b.filter(pa.array(new)), whose[-1:] if len(whose) else before
-            if not b.num_rows:
+            new = np.append(True, (rows[1:] != rows[:-1]).any(1))[:len(rows)]
+            old = len(known)
+            new[:old] = True
+            rows, texts = rows[new], [t for t, keep in zip(texts, new) if keep]
+            if not texts:
                 continue
-            parts = [np.frombuffer(x, np.uint64) for x in b["hashes"].to_pylist()]
-            h = np.concatenate(parts)
-            of_row = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-            at = np.concatenate([np.frombuffer(o, "<i8") if o else np.arange(len(x)) for o, x in zip(b["offsets"].to_pylist(), parts)])
-            keys = np.column_stack([b["gram"].to_numpy(), b["slice"].to_numpy()])
-            # equal strings have the same gram and slice, and rows come in order of their places
-            again = np.ones(len(h), bool)
-            again[np.unique(h, return_index=True)[1]] = False
-            if group == tuple(keys[0]):
-                same = (keys == keys[0]).all(1)[of_row]
-                again[same] |= np.isin(h[same], seen)
-            last = h[(keys == keys[-1]).all(1)[of_row]]
-            seen = np.unique(np.concatenate((seen, last)) if group == tuple(keys[-1]) else last)
-            group = tuple(keys[-1])
-            at, of_row = at[again], of_row[again]
+            # rows come in order of their places, and equal strings have the same gram and slice
+            text, at = repeated_starts(texts, rows[:, 5], length)
+            times = np.bincount(text, minlength=len(texts))
+            stay = (rows[:, :2] == rows[-1, :2]).all(1) & (times < [len(t) - length + 1 for t in texts])
+            stay[-1] = True  # to recognise its copy
+            found = text >= old
+            text, at = text[found], at[found]
             if len(at):
-                first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1] + 1) | (of_row[1:] != of_row[:-1]))))
-                row = of_row[first]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (b["place"].to_numpy()[row], b["row"].to_numpy()[row], b["start"].to_numpy()[row] + at[first],
-                                                                        np.diff(np.append(first, len(at))))], ["place", "row", "start", "number"])
-
-    names = ["gram", "slice", "place", "row", "start", "hashes", "offsets"]
-    types = [pa.int64()] * 5 + [pa.binary()] * 2
-    strings = join_small(docs, wanted, ["place", "row"]).select("place", "row", "text", "runs").mapInArrow(
-        hashed, "gram long, slice long, place long, row long, start long, hashes binary, offsets binary")
-    dealt = strings.repartition("gram", "slice").sortWithinPartitions("gram", "slice", "place", "row", "start")
+                first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1] + 1) | (text[1:] != text[:-1]))))
+                row = rows[text[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (row[:, 2].copy(), row[:, 3].copy(), row[:, 4] + at[first], np.diff(np.append(first, len(at))))],
+                                                 ["place", "row", "start", "number"])
+            known, known_texts = rows[stay], [t for t, keep in zip(texts, stay) if keep]
+
+    names = ["place", "row", "gram", "slice", "start", "shift", "text"]
+    types = [pa.int64()] * 6 + [pa.binary()]
+    order = ["gram", "slice", "place", "row", "start", "shift"]
+    pieces = join_small(docs, wanted, ["place", "row"]).select("place", "row", "text", "runs").mapInArrow(
+        cut, "place long, row long, gram long, slice long, start long, shift long, text binary")
+    dealt = pieces.repartition("gram", "slice").sortWithinPartitions("gram", "slice", "place", "row", "start")
     return dealt.mapInArrow(repeated, "place long, row long, start long, number long")
 
 
@@ -235,6 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     one. A null doc_id is smaller than all others. Rows that repeat an id are
     ordered by a hash of their texts; if the texts are equal too, they count
     as one document. Null texts are empty; shorter texts stay as they are.
+    ``length`` is at least 31.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", text_or_empty().alias("text"))
