@@ -15,6 +15,11 @@ def feature_vector(cols: Sequence[str] = READING_COLUMNS) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
+def scaled_features(cols: Sequence[str] = READING_COLUMNS, divisor: float = 255.0) -> Column:
+    """The feature vector with every value divided by ``divisor``."""
+    return F.array(*[F.col(c).cast("double") / F.lit(float(divisor)) for c in cols])
+
+
 def all_present(cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:

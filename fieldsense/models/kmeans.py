@@ -31,22 +31,13 @@ def assign_expr(features: Sequence[str], centroids: np.ndarray) -> Column:
 def first_distinct_points(df: DataFrame, features: Sequence[str], order: Sequence[str], k: int) -> np.ndarray:
     """The first ``k`` points in ``order`` whose vectors are pairwise different.
 
-    Reads ordered prefixes (a per-task top-n, then a merge) of growing length
-    until k different vectors are found.
+    Equal vectors are aggregated to their first place; k rows reach the driver.
     """
-    take = max(4 * k, 16)
-    while True:
-        rows = df.orderBy(*order).select(*features).limit(take).collect()
-        found: list[tuple] = []
-        for r in rows:
-            v = tuple(float(x) for x in r)
-            if v not in found:
-                found.append(v)
-            if len(found) == k:
-                return np.array(found)
-        if len(rows) < take:
-            raise ValueError(f"fewer than {k} distinct points")
-        take *= 4
+    vectors = df.groupBy(*[F.col(f).cast("double").alias(f) for f in features]).agg(F.min(F.struct(*order)).alias("__first"))
+    found = vectors.orderBy("__first").select(*features).limit(k).collect()
+    if len(found) < k:
+        raise ValueError(f"fewer than {k} distinct points")
+    return np.array([tuple(r) for r in found])
 
 
 def lloyd(points: DataFrame, features: Sequence[str], start: np.ndarray, max_iter: int = 150,

@@ -71,13 +71,14 @@ def drop_resends(decoded: DataFrame) -> DataFrame:
     """Drop topic commands whose ``requestId`` already appeared at a smaller offset.
 
     The first offset of every request id is one partial aggregation; no
-    window over a hot request id is needed.
+    window over a hot request id is needed. Commands without an id and those of
+    other channels are never joined.
     """
     first = decoded.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
         F.min("msg_offset").alias("__first"))
-    joined = decoded.join(first, on="request_id", how="left")
-    resend = (F.col("channel") == "topic") & F.col("__first").isNotNull() & (F.col("msg_offset") > F.col("__first"))
-    return joined.where(~resend).drop("__first")
+    may_repeat = F.coalesce(F.col("channel") == "topic", F.lit(False)) & F.col("request_id").isNotNull()
+    once = decoded.where(may_repeat).join(first, on="request_id").where("msg_offset <= __first")
+    return decoded.where(~may_repeat).unionByName(once.drop("__first"))
 
 
 def assign_ids(rows: DataFrame, start_after: int, order_col: str = "msg_offset", id_col: str = "id") -> DataFrame:

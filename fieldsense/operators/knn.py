@@ -5,9 +5,8 @@ to the tasks as broadcast blocks of a checked size. Inside a task the
 distances of a chunk of queries to a whole block are computed with NumPy
 (Arrow batches in and out, no per-row Python), and the k best are kept by
 (distance, sample_id). When the training set is larger than one block it is
-cut into blocks by a hash of its id; each block yields its own k candidates
-per query and the candidates are merged per query, which is exact because
-the true k nearest are among the union of per-block k nearest. No pair
+cut into blocks by a hash of its id. A task goes through them one by one and
+keeps the k best so far of each query, so repeated queries stay apart. No pair
 table of queries x training rows is ever materialised or shuffled.
 """
 
@@ -64,32 +63,37 @@ def _top_k(dist: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def _search_fn(bc, features: list[str], k: int, passthrough: list[str]):
+def _nearest(q: np.ndarray, block: dict, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distances, ids and labels of the k nearest rows of one block to each query."""
+    dist, idx = [], []
+    step = max(1, _CHUNK_CELLS // max(len(block["ids"]), 1))
+    for s in range(0, max(len(q), 1), step):
+        d2 = np.zeros((len(q[s:s + step]), len(block["ids"])))
+        for j in range(q.shape[1]):
+            diff = q[s:s + step, j][:, None] - block["x"][:, j][None, :]
+            d2 += diff * diff
+        d = np.sqrt(d2)
+        idx.append(_top_k(d, k))
+        dist.append(np.take_along_axis(d, idx[-1], axis=1))
+    idx = np.concatenate(idx)
+    return np.concatenate(dist), block["ids"][idx], block["labels"][idx]
+
+
+def _search_fn(blocks: list, features: list[str], k: int, passthrough: list[str]):
     def search(batches):
-        block = bc.value
-        ids, labels, tx = block["ids"], block["labels"], block["x"]
-        n_train = len(ids)
-        step = max(1, _CHUNK_CELLS // max(n_train, 1))
         for pdf in batches:
             q = pdf[features].to_numpy(dtype="float64")
-            idx_parts, dist_parts = [], []
-            for s in range(0, len(pdf), step):
-                qs = q[s:s + step]
-                d2 = np.zeros((len(qs), n_train))
-                for j in range(len(features)):
-                    diff = qs[:, j][:, None] - tx[:, j][None, :]
-                    d2 += diff * diff
-                dist = np.sqrt(d2)
-                idx = _top_k(dist, k)
-                idx_parts.append(idx)
-                dist_parts.append(np.take_along_axis(dist, idx, axis=1))
-            idx = np.concatenate(idx_parts) if idx_parts else np.zeros((0, 0), dtype="int64")
-            dd = np.concatenate(dist_parts) if dist_parts else np.zeros((0, 0))
+            best = None
+            for bc in blocks:
+                found = _nearest(q, bc.value, k)
+                if best is not None:
+                    both = [np.concatenate(x, axis=1) for x in zip(best, found)]
+                    order = np.lexsort((both[1], both[0]), axis=1)[:, :k]
+                    found = tuple(np.take_along_axis(x, order, axis=1) for x in both)
+                best = found
             out = pdf[passthrough].copy()
-            out["__ids"] = list(ids[idx])
-            out["__labels"] = list(labels[idx])
-            out["__dist"] = list(dd)
-            yield out
+            out["__dist"], out["__ids"], out["__labels"] = (list(x) for x in best)
+            yield out[[*passthrough, "__ids", "__labels", "__dist"]]
     return search
 
 
@@ -146,20 +150,8 @@ def knn_search(queries: DataFrame, train: DataFrame | None, k: int = 5, features
     queries = queries.repartition(slots, *[F.col(c) for c in passthrough])
     if blocks is None:
         blocks = training_blocks(train, features, block_rows)
-    parts = []
-    for bc in blocks:
-        found = queries.mapInPandas(_search_fn(bc, features, k, passthrough), out_schema)
-        parts.append(found.select(*passthrough, F.arrays_zip("__ids", "__labels", "__dist")
-                                  .cast(T.ArrayType(NEIGHBOUR)).alias("neighbours")))
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    merged = merged.groupBy(*passthrough).agg(F.flatten(F.collect_list("neighbours")).alias("neighbours"))
-    return merged.withColumn("neighbours", F.slice(F.array_sort(
-        "neighbours", lambda a, b: F.when(a.distance < b.distance, -1).when(a.distance > b.distance, 1)
-        .when(a.sample_id < b.sample_id, -1).when(a.sample_id > b.sample_id, 1).otherwise(0)), 1, k))
+    found = queries.mapInPandas(_search_fn(blocks, features, k, passthrough), out_schema)
+    return found.select(*passthrough, F.arrays_zip("__ids", "__labels", "__dist").cast(T.ArrayType(NEIGHBOUR)).alias("neighbours"))
 
 
 def majority_label(labels: Column) -> Column:

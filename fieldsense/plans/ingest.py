@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsense.operators.readings import retention_filter
 from fieldsense.schemas import READING_COLUMNS
-from fieldsense.session import job_dir, read_parquet_or_none, run_dir
+from fieldsense.session import job_dir
 from fieldsense.sources import messages as M
-from fieldsense.sources.store import append_new
+from fieldsense.sources.store import Snapshots, append_new
 from fieldsense.sources.tables import read_table
 
 STORE_COLUMNS = ["topic_offset", "request_id", "time", "date", "device_id", *READING_COLUMNS]
 
+QUARANTINE = "topic_offset long, received_at timestamp, payload string, reason string"
+
 
 def sensor_message_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings of every distinct sensor message, with a validity flag."""
@@ -31,7 +31,7 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, store: str, quaran
     append_new(spark, M.stored_readings(decoded), store, "topic_offset", partition_by="date")
     append_new(spark, M.quarantined(decoded), quarantine, "topic_offset")
     decoded.unpersist()
-    return spark.read.parquet(store).select(*STORE_COLUMNS)
+    return spark.read.schema(M.stored_readings(decoded).schema).parquet(store).select(*STORE_COLUMNS)
 
 
 def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,42 +41,24 @@ def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
                            f"{root}/store", f"{root}/quarantine")
 
 
-def _parse_instant(x) -> dt.datetime:
-    if isinstance(x, dt.datetime):
-        return x if x.tzinfo else x.replace(tzinfo=dt.timezone.utc)
-    return dt.datetime.fromisoformat(str(x).replace("Z", "+00:00"))
-
-
 def retention_expire(spark: SparkSession, folder: str, as_of="2025-07-10T00:00:00Z", keep_days: float = 30) -> DataFrame:
-    """Apply the retention policy to the date-partitioned reading store.
+    """Drop expired readings from the store and return those that stay.
 
-    The store is laid out by ``date`` once per input folder. Expiry writes a
-    new store folder that keeps only live rows: expired date partitions are
-    pruned from the scan, the boundary day is filtered by ``time``.
+    The readings are read anew on every run. The live ones become the store's
+    next version, which later readers follow; it may be empty.
     """
-    root = job_dir(spark, "reading_store", folder)
-    store = f"{root}/store"
-    if read_parquet_or_none(spark, store) is None:
-        rows = read_table(spark, folder, "readings").withColumn("date", F.to_date("time"))
-        rows.repartitionByRange("date", "time").write.mode("errorifexists").partitionBy("date").parquet(store)
-    bound = _parse_instant(as_of) - dt.timedelta(days=keep_days)
-    kept = retention_filter(spark.read.parquet(store).where(F.col("date") >= F.lit(bound.date())), as_of, keep_days)
-    out = run_dir(spark, "retention_expire")
-    kept.write.mode("errorifexists").partitionBy("date").parquet(out)
-    cols = ["request_id", "time", "device_id", *READING_COLUMNS]
-    return spark.read.parquet(out).select(*cols)
+    store = Snapshots(spark, job_dir(spark, "live_readings", folder))
+    kept = retention_filter(read_table(spark, folder, "readings"), as_of, keep_days)
+    return store.commit(kept).select("request_id", "time", "device_id", *READING_COLUMNS)
 
 
 def sensor_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected sensor messages per UTC day and reason, with their first and last offsets.
 
-    Reads the quarantine the batch ingest writes for this input folder
-    (ingesting first when it has not run yet).
+    The topic is ingested first, so messages that came since the last run count.
     """
-    root = job_dir(spark, "sensor_ingest", folder)
-    if read_parquet_or_none(spark, f"{root}/quarantine") is None:
-        sensor_ingest(spark, folder)
-    q = spark.read.parquet(f"{root}/quarantine")
+    sensor_ingest(spark, folder)
+    q = spark.read.schema(QUARANTINE).parquet(f"{job_dir(spark, 'sensor_ingest', folder)}/quarantine")
     return q.groupBy(F.to_date("received_at").alias("date"), "reason").agg(
         F.count(F.lit(1)).alias("messages"), F.min("topic_offset").alias("first_offset"),
         F.max("topic_offset").alias("last_offset"))

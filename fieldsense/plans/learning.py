@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsense.functions.vectors import all_present, feature_vector
+from fieldsense.functions.vectors import all_present, feature_vector, scaled_features
 from fieldsense.models import gradient as G
 from fieldsense.models import kmeans as KM
 from fieldsense.models import linear as L
@@ -68,6 +68,11 @@ def pairwise_density(spark: SparkSession, folder: str, bins: int = 10) -> DataFr
     return P.pairwise_density(read_table(spark, folder, "readings"), READING_COLUMNS, bins)
 
 
+def scale_features(spark: SparkSession, folder: str, divisor: float = 255.0) -> DataFrame:
+    """Feature vector of every training row divided by a constant; nulls stay in their places."""
+    return read_table(spark, folder, "training_readings").select("sample_id", scaled_features(FEATURES, divisor).alias("features"), "label")
+
+
 def head_training_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first rows of the training file by sample id, as stored (a per-task top-n)."""
     return read_table(spark, folder, "training_readings").orderBy("sample_id").limit(n)
@@ -114,7 +119,8 @@ def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Information gain of every candidate split of the training file."""
-    cand = T.split_candidates(_split_rows(spark, folder), [], FEATURES, "label", CLASSES)
+    rows = _split_rows(spark, folder)
+    cand = T.split_candidates(rows, [], FEATURES, "label", T.classes_of(rows) or CLASSES)
     names = F.array(*[F.lit(f) for f in FEATURES])
     return cand.select(F.element_at(names, (F.col("fidx") + 1).cast("int")).alias("feature"), "threshold",
                        "n_left", "gain")
@@ -122,7 +128,8 @@ def split_gain(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_split(spark: SparkSession, folder: str) -> DataFrame:
     """The best split of the whole training file by rounded information gain."""
-    cand = T.split_candidates(_split_rows(spark, folder), [], FEATURES, "label", CLASSES)
+    rows = _split_rows(spark, folder)
+    cand = T.split_candidates(rows, [], FEATURES, "label", T.classes_of(rows) or CLASSES)
     best = T.best_of(cand, [], require_two_sides=False)
     names = F.array(*[F.lit(f) for f in FEATURES])
     return best.select(F.element_at(names, (F.col("fidx") + 1).cast("int")).alias("feature"), "threshold", "gain")
@@ -130,14 +137,14 @@ def best_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def decision_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Exact entropy tree on the training file, saved; one row per node."""
-    tree = T.fit(training_rows(spark, folder), FEATURES, "label", classes=CLASSES)
+    tree = T.fit(training_rows(spark, folder), FEATURES, "label")
     return _save(tree, spark, "decision_tree_fit")
 
 
 def decision_tree_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Tree fitted on the training part, predictions for the held-out part."""
     rows = _holdout(spark, folder)
-    tree = T.fit(rows.where(F.col("part") == "train"), FEATURES, "label", classes=CLASSES)
+    tree = T.fit(rows.where(F.col("part") == "train"), FEATURES, "label")
     pred = T.predict(rows.where(F.col("part") == "test"), tree, FEATURES)
     return pred.select("sample_id", "label", "predicted")
 
@@ -148,7 +155,7 @@ def _fold_models(spark: SparkSession, folder: str, k: int = 3) -> tuple[DataFram
     # each row trains the k - 1 models of the other folds
     train = rows.select("*", F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda m: m != F.col("fold")))
                         .alias("model"))
-    trees = T.fit(train, FEATURES, "label", model_col="model", classes=CLASSES)
+    trees = T.fit(train, FEATURES, "label", model_col="model")
     return rows, trees
 
 
@@ -349,7 +356,7 @@ def softmax_class_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- neural networks --------------------------------------------------------
 
-def mlp_multiclass(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16, 8), max_iter: int = 100) -> DataFrame:
+def mlp_multiclass(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16, 8), max_iter: int = 300) -> DataFrame:
     """Dense network with a softmax output: train on the training part, classify the held-out part."""
     from fieldsense.models import mlp
 
@@ -361,7 +368,7 @@ def mlp_multiclass(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (
     return pred.select("sample_id", "label", F.element_at(names, F.col("class_index") + 1).alias("predicted"))
 
 
-def mlp_binary(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16,), max_iter: int = 150) -> DataFrame:
+def mlp_binary(spark: SparkSession, folder: str, hidden: tuple[int, ...] = (16,), max_iter: int = 1000) -> DataFrame:
     """Dense network for Bad versus the rest: train on the training part, classify the held-out part."""
     from fieldsense.models import mlp
 

@@ -45,7 +45,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partit
         new = rows.join(existing.select(key), on=key, how="left_anti")
     new = new.cache()
     n = new.count()
-    if n:
+    if n or existing is None:
         writer = new
         if partition_by:
             writer = writer.repartitionByRange(partition_by, key)
@@ -56,19 +56,6 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partit
     return n
 
 
-def retention_rewrite(spark: SparkSession, store: str, out: str, as_of: dt.datetime, keep: dt.timedelta) -> DataFrame:
-    """Write the store without expired rows into ``out`` and return it.
-
-    Whole date partitions older than the bound are never read (partition
-    pruning on ``date``); the boundary day is filtered row by row.
-    """
-    bound = as_of - keep
-    df = spark.read.parquet(store)
-    kept = df.where(F.col("date") >= F.lit(bound.date())).where(F.col("time") >= F.lit(bound))
-    kept.write.mode("errorifexists").partitionBy("date").parquet(out)
-    return spark.read.parquet(out)
-
-
 class Snapshots:
     """Numbered snapshots of one table under ``root`` with a commit log.
 

@@ -109,12 +109,11 @@ class Lifecycle:
         self.meta.commit(logged.agg(F.lit(None).cast("timestamp").alias("clock"),
                                     F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("max_id")), version=0)
 
-    def _recorded_request_ids(self, upto: int) -> DataFrame | None:
+    def _recorded(self, upto: int) -> DataFrame | None:
         paths = self._versions("commands", upto, first=1)
         if not paths:
             return None
-        return self.spark.read.schema(self._log_schema).parquet(*paths).where(
-            F.col("request_id").isNotNull()).select("request_id")
+        return self.spark.read.schema(self._log_schema).parquet(*paths).select("msg_offset", "request_id")
 
     def _record(self, batch: DataFrame, version: int, max_id: int) -> DataFrame:
         """New commands of a batch (written once to the command log)."""
@@ -126,9 +125,12 @@ class Lifecycle:
             self._write_once(decoded.where(~F.col("valid")).select(
                 "msg_offset", "channel", "received_at", "payload", "reason"), "quarantine", version)
             ok = A.drop_resends(decoded.where("valid"))
-            seen = self._recorded_request_ids(version - 1)
+            seen = self._recorded(version - 1)
             if seen is not None:
-                ok = ok.join(seen, on="request_id", how="left_anti")
+                # a message delivered again keeps its offset; a topic command sent again keeps its request id
+                ids = seen.where("request_id is not null").select(F.col("request_id").alias("__seen"))
+                ok = ok.join(seen.select("msg_offset"), on="msg_offset", how="left_anti").join(
+                    ids, (F.col("channel") == "topic") & (F.col("request_id") == F.col("__seen")), "left_anti")
             new = A.assign_ids(ok, max_id).select(
                 "id", "activation_date", "length", "pin_to_activate",
                 F.when(F.col("channel") == "rest", F.lit(None).cast("string")).otherwise(F.col("device_id"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fieldsense.functions.ordered import running_sums
 from fieldsense.functions.text import shortest_decimal
-from fieldsense.operators.actuation import decode_command_messages
+from fieldsense.operators.actuation import decode_command_messages, drop_resends
+from fieldsense.plans.ingest import ingest_messages
 from fieldsense.sources.messages import decode_sensor_messages
 
 READINGS = '"lightIntensity":"\\t5.5 ","groundMoisture":1,"windIntensity":2,"soilHumidity":3'
@@ -39,3 +40,14 @@ def test_running_sums_with_null_keys_and_a_far_value(spark, rows_per_slice):
 def test_numbers_print_without_exponents(spark):
     df = spark.createDataFrame([(x,) for x in (0.0005, 12345678.5, 1e7, -2.5e-7, 35.75, 42.0)], "x double")
     assert [r[0] for r in df.select(shortest_decimal(F.col("x"))).collect()] == ["0.0005", "12345678.5", "10000000.0", "-0.00000025", "35.75", "42.0"]
+
+
+def test_only_topic_commands_with_a_known_request_id_are_resends(spark):
+    sent = [(1, "topic", "a"), (2, "topic", "a"), (3, "rest", "a"), (4, "topic", None), (5, "topic", None), (6, None, "a")]  # made up for the test
+    kept = drop_resends(spark.createDataFrame(sent, "msg_offset long, channel string, request_id string"))
+    assert sorted(r["msg_offset"] for r in kept.collect()) == [1, 3, 4, 5, 6]
+
+
+def test_a_run_without_readable_messages_leaves_an_empty_store(spark, tmp_path):
+    bad = spark.createDataFrame([(1, "sensors/d/measurement", None, "no json")], "topic_offset long, topic string, received_at timestamp, payload string")
+    assert ingest_messages(spark, bad, f"{tmp_path}/store", f"{tmp_path}/quarantine").count() == 0

@@ -151,6 +151,15 @@ def test_linear_gram_equals_row_steps(spark, data_root):
     assert gb == pytest.approx(b, rel=1e-7)
 
 
+@pytest.mark.parametrize("block_rows", [1000, 4])
+def test_repeated_queries_keep_their_own_neighbours(spark, block_rows):
+    cols = "light_intensity double, ground_moisture double, soil_humidity double, wind_intensity double"
+    train = spark.createDataFrame([(i, float(i), 0.0, 0.0, 0.0, "Good") for i in range(20)], f"sample_id long, {cols}, label string")
+    queries = spark.createDataFrame([(2.0, 0.0, 0.0, 0.0)] * 3, cols)
+    got = knn.knn_search(queries, knn.training_set(train), 5, block_rows=block_rows).collect()
+    assert [[n["sample_id"] for n in r["neighbours"]] for r in got] == [[2, 1, 3, 0, 4]] * 3
+
+
 def test_kmeans_matches_numpy_lloyd(spark, training):
     x = training[FEATURES].to_numpy(dtype=float)
     start = x[:3].copy()
