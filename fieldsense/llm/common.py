@@ -34,15 +34,19 @@ def reliable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = 200_000) -> DataFrame:
+def join_small(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = 200_000,
+               max_entries: int = 4_000_000) -> DataFrame:
     """Join a stored per-group table to wide rows, null-safe on ``on``.
 
-    The table's rows are counted; up to ``max_rows`` it is broadcast, so the
-    wide rows don't move. Beyond that it is an ordinary join, whose hot keys
-    adaptive execution splits. ``on`` columns of ``table`` are dropped.
+    The table's rows and the entries of its arrays are counted. Up to
+    ``max_rows`` and ``max_entries`` it is broadcast, so the wide rows don't
+    move. Beyond that it is an ordinary join, whose hot keys adaptive execution
+    splits. ``on`` columns of ``table`` are dropped.
     """
     renamed = table.select(*[F.col(c).alias(f"__on_{c}") for c in on], *[c for c in table.columns if c not in on])
-    if table.count() <= max_rows:
+    arrays = [F.coalesce(F.size(c), F.lit(0)) for c, kind in table.dtypes if kind.startswith("array")]
+    n, entries = table.agg(F.count(F.lit(1)), F.sum(sum(arrays, F.lit(0)))).first()
+    if n <= max_rows and (entries or 0) <= max_entries:
         renamed = F.broadcast(renamed)
     match = F.lit(True)
     for c in on:
