@@ -4,9 +4,10 @@ A fingerprint is an invertible Bloom lookup table: every paragraph digest is
 added to three cells, which keep the number of digests and their XOR.
 Subtracting two tables cancels common paragraphs. A cell that is left with a
 single digest gives it away; taking that one out frees others, until all
-differing digests are known. If that fails, larger tables are tried, in
-parts that each take a share of the digests. Everything runs in built-in
-functions.
+differing digests are known. If that fails, the digests are dealt to parts
+with a table each. A part that fails is tried again in larger tables, with its
+digests in other cells, and at last its digests are compared one by one.
+Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from fieldsense.llm.common import documents, text_or_empty
 PARAGRAPH = r"[^\n]{250,}?[.!?] |[^\n]+"
 #: Cells in each third of a table.
 THIRD = 8
-#: Digests that a part of a larger table takes on average, by attempt; each deals them out anew.
-PART_LOADS = (8, 4, 2, 1)
-#: Peeling a table of this size never needs more rounds, but when it fails.
+#: Digests that a part takes on average.
+PART_LOAD = 8
+#: Cells in each third of a part's table, by attempt (powers of two).
+PART_THIRDS = (THIRD, 2 * THIRD, 4 * THIRD)
+#: Peeling tables of these sizes hardly ever needs more rounds, but when it fails.
 ROUNDS = 8
 #: Documents in one range of ids.
 RANGE_ROWS = 20_000
@@ -40,45 +43,46 @@ def _check(digest: Column) -> Column:
     return F.shiftleft(F.xxhash64(digest.bitwiseAND(F.lit((1 << 52) - 1))), 52)
 
 
-def _slot(digest: Column, third: Column) -> Column:
-    """Cell of the digest within a third (0, 1, 2) of the table."""
-    return F.call_function("shiftrightunsigned", digest, F.lit(16) + third * 3).bitwiseAND(F.lit(THIRD - 1))
+def _slot(digest: Column, third: Column, cells: int, attempt: int) -> Column:
+    """Cell of the digest within a third (0, 1, 2) of the table; every attempt places digests anew."""
+    bits = F.xxhash64(digest, F.lit(attempt)) if attempt else digest
+    return F.call_function("shiftrightunsigned", bits, F.lit(16) + third * (cells.bit_length() - 1)).bitwiseAND(F.lit(cells - 1))
 
 
 def _empty() -> Column:
     return F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"))
 
 
-def _positions() -> Column:
-    return F.array(*[F.struct(F.lit(t).alias("third"), F.lit(i).cast("long").alias("slot")) for t in range(3) for i in range(THIRD)])
+def _positions(cells: int) -> Column:
+    return F.array(*[F.struct(F.lit(t).alias("third"), F.lit(i).cast("long").alias("slot")) for t in range(3) for i in range(cells)])
 
 
-def table(digests: Column) -> Column:
-    """Cells (n, x) of the digests."""
-    return F.transform(_positions(), lambda p: F.aggregate(digests, _empty(), lambda c, d: F.when(
-        _slot(d, p["third"]) == p["slot"], F.struct((c["n"] + 1).alias("n"), c["x"].bitwiseXOR(d).alias("x"))).otherwise(c)))
+def table(digests: Column, third: int = THIRD, attempt: int = 0) -> Column:
+    """Cells (n, x) of the digests, ``third`` of them in each third."""
+    return F.transform(_positions(third), lambda p: F.aggregate(digests, _empty(), lambda c, d: F.when(
+        _slot(d, p["third"], third, attempt) == p["slot"], F.struct((c["n"] + 1).alias("n"), c["x"].bitwiseXOR(d).alias("x"))).otherwise(c)))
 
 
 def subtract(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["x"].bitwiseXOR(y["x"]).alias("x")))
 
 
-def peel(cells: Column) -> Column:
+def peel(cells: Column, third: int = THIRD, attempt: int = 0) -> Column:
     """Digests that a difference of tables holds; null if it can't be resolved."""
-    at = _positions()
+    at = _positions(third)
     none = F.array().cast("array<struct<n:int,x:bigint>>")
 
     def look(cells: Column, found: Column) -> Column:
         """Collect the digests that are alone in a cell."""
         single = F.zip_with(cells, at, lambda c, p: F.when(
-            (F.abs(c["n"]) == 1) & (_slot(c["x"], p["third"]) == p["slot"]) & (_check(c["x"]) == c["x"].bitwiseAND(F.lit(-1 << 52))), c))
+            (F.abs(c["n"]) == 1) & (_slot(c["x"], p["third"], third, attempt) == p["slot"]) & (_check(c["x"]) == c["x"].bitwiseAND(F.lit(-1 << 52))), c))
         return F.struct(cells.alias("cells"), found.alias("found"), F.array_distinct(F.filter(single, lambda c: c.isNotNull())).alias("new"),
                         F.lit(True).alias("on"))
 
     def take_out(state: Column) -> Column:
         """Subtract the collected digests from all their cells."""
         rest = F.zip_with(state["cells"], at, lambda c, p: F.aggregate(state["new"], c, lambda left, d: F.when(
-            _slot(d["x"], p["third"]) == p["slot"],
+            _slot(d["x"], p["third"], third, attempt) == p["slot"],
             F.struct((left["n"] - d["n"]).alias("n"), left["x"].bitwiseXOR(d["x"]).alias("x"))).otherwise(left)))
         return F.struct(rest.alias("cells"), F.concat(state["found"], state["new"]).alias("found"), none.alias("new"), F.lit(True).alias("on"))
 
@@ -97,16 +101,29 @@ def peel(cells: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(2 * ROUNDS - 1)), start, step, resolved)
 
 
-def peel_in_parts(a: Column, b: Column, load: int) -> Column:
-    """Differing digests by a larger table, in parts of about ``load`` digests; null if a part can't be resolved."""
+def _deal(a: Column, b: Column, load: Column, seed: int) -> Column:
+    """Pairs (a, b) of shares that hold about ``load`` digests together; equal digests meet in one pair."""
     parts = F.greatest(F.ceil((F.size(a) + F.size(b)) / load), F.lit(1)).cast("long")
 
     def share(digests: Column, part: Column) -> Column:
-        return F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(load)), parts) == part)
+        return F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(seed)), parts) == part)
 
-    shares = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda i: F.struct(share(a, i).alias("a"), share(b, i).alias("b")))
-    found = F.transform(shares, lambda s: peel(subtract(table(s["a"]), table(s["b"]))))
-    return F.aggregate(found, F.array().cast("array<bigint>"), lambda all_, f: F.concat(all_, f))
+    return F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda i: F.struct(share(a, i).alias("a"), share(b, i).alias("b")))
+
+
+def peel_in_parts(a: Column, b: Column) -> Column:
+    """Differing digests, in parts of about ``PART_LOAD`` digests that are resolved independently.
+
+    Digests are dealt to groups first and to parts within them, so that not
+    every part has to look at all digests.
+    """
+    def differing(s: Column) -> Column:
+        peeled = [peel(subtract(table(s["a"], third, i), table(s["b"], third, i)), third, i) for i, third in enumerate(PART_THIRDS)]
+        return F.coalesce(*peeled, F.concat(F.array_except(s["a"], s["b"]), F.array_except(s["b"], s["a"])))
+
+    groups = _deal(a, b, F.sqrt(PART_LOAD * (F.size(a) + F.size(b))), 101)
+    parts = F.flatten(F.transform(groups, lambda g: _deal(g["a"], g["b"], F.lit(PART_LOAD), 102)))
+    return F.flatten(F.transform(parts, differing))
 
 
 def _chars(digests: Column) -> Column:
@@ -116,13 +133,11 @@ def _chars(digests: Column) -> Column:
 def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
     """Share of both texts' characters in common paragraphs, from the digests that differ.
 
-    Without paragraphs on both sides it is 1. If even the largest tables
-    can't be resolved, which takes digests that agree in all cells, the
-    texts count as different.
+    Without paragraphs on both sides it is 1.
     """
     total = _chars(a) + _chars(b)
-    differing = F.coalesce(peel(subtract(table_a, table_b)), *[peel_in_parts(a, b, load) for load in PART_LOADS])
-    return F.when(total == 0, 1.0).otherwise(F.coalesce(1 - _chars(differing) / total, F.lit(0.0)))
+    differing = F.coalesce(peel(subtract(table_a, table_b)), peel_in_parts(a, b))
+    return F.when(total == 0, 1.0).otherwise(1 - _chars(differing) / total)
 
 
 def as_text(cells: Column) -> Column:
