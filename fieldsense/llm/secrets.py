@@ -35,9 +35,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key through its END line. Without one it ends with its last line of base64, of which only the last may be
+#: short. Lines can be quoted, indented or joined by spaces or escapes. Possessive repetitions keep long texts off the stack.
+_KEY_GAP = r"""(?:[\s>#*|"',;]|\\[nrt])*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----(?:BEGIN|END)\x20))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info):\x20*+[A-Za-z0-9,-]++)*+(?:{_KEY_GAP}[A-Za-z0-9+/]{{32,}}+={{0,2}}+)*+"
+    rf"""(?:{_KEY_GAP}(?:[A-Za-z0-9+/]++={{1,2}}+|[A-Za-z]*+[0-9+/][A-Za-z0-9+/]*+|[A-Za-z]++(?=[\x20\t\r]*+(?:[\n"'\\]|\Z))))?+)""")
 #: Formats of well-known credentials.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
