@@ -34,6 +34,11 @@ _ASIDE = frozenset("nav footer aside form button select menu dialog head object
 _ASIDE_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|
     hidden|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|recommended|related|replies|search|share|sharing|
     sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+#: Those of them that mark text of its own, which can be longer than the article.
+_OWN_TEXT = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|consent|cookies?|disqus|footer|modal|newsletter|notices?|popup|promo\w*|
+    recommended|related|replies|sponsor\w*|subscribe)(?:$|[\s_-])""", re.I | re.X)
+#: Names that tell how an element is laid out, like has-sidebar or overflow-hidden.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without|overflow)-\S*", re.I)
 _ARTICLE = ("article", "main")
 
 
@@ -42,7 +47,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.parents, self.aside, self.texts = ["html"], [-1], [False], []
-        open_, at, block = [0], 0, 0
+        open_, at, block, named = [0], 0, 0, {}
         for m in iter(lambda: _MARKUP.search(html, at), None):
             if m.start() > at:
                 self.texts.append((open_[-1], block, html[at:m.start()]))
@@ -72,20 +77,62 @@ class Page:
                         break
             self.tags.append(name)
             self.parents.append(open_[-1])
-            self.aside.append(self.aside[open_[-1]] or self.set_aside(name, m[3], open_))
+            self.aside.append(self.aside[open_[-1]] or self.set_aside(name, open_))
+            if name not in ("html", "body", "main", "header") and (names := self.aside_names(m[3])):
+                named[len(self.tags) - 1] = names
             if name not in _VOID and not m[3].endswith("/"):
                 open_.append(len(self.tags) - 1)
         if at < len(html):
             self.texts.append((open_[-1], block, html[at:]))
-
-    def set_aside(self, name: str, attributes: str, open_: list[int]) -> bool:
-        if name in _ASIDE:
-            return True
-        if name == "header":
-            return not any(self.tags[i] in _ARTICLE for i in open_)
-        if name in ("html", "body", *_ARTICLE) or not attributes:
-            return False
-        return any(_ASIDE_NAME.search(n.strip("\"'")) for n in _NAMES.findall(attributes))
+        if named:
+            self.set_named_aside(named)
+
+    def set_aside(self, name: str, open_: list[int]) -> bool:
+        return name in _ASIDE or name == "header" and not any(self.tags[i] in _ARTICLE for i in open_)
+
+    @staticmethod
+    def aside_names(attributes: str) -> str:
+        """Class, id and role with a word that marks menus, notices and the like; empty if there is none."""
+        names = (_LAYOUT.sub("", n.strip("\"'")) for n in _NAMES.findall(attributes))
+        return " ".join(n for n in names if _ASIDE_NAME.search(n))
+
+    def set_named_aside(self, named: dict[int, str]) -> None:
+        """Set aside the elements with such names, but not those around the article.
+
+        These hold the main element, an article that is long next to the text
+        outside all such elements, or most of the page's text. Text in links
+        doesn't count. Comments, adverts and other text of its own can be most
+        of a page; their elements stay only if there is hardly anything else.
+        """
+        n = len(self.tags)
+        chars, longest, linked, marked, own = [0] * n, [0.0] * n, [False] * n, [False] * n, [False] * n
+        for i, up in enumerate(self.parents):
+            linked[i] = self.tags[i] == "a" or up >= 0 and linked[up]
+            marked[i] = i in named and self.tags[i] != "article" or up >= 0 and marked[up]
+            own[i] = i in named and bool(_OWN_TEXT.search(named[i])) or up >= 0 and own[up]
+        for node, _, text in self.texts:
+            if not self.aside[node] and not linked[node]:
+                chars[node] += len(text) - text.count(" ")
+        total = sum(chars)
+        page = sum(c for c, o in zip(chars, own) if not o) or total
+        outside = sum(c for c, m in zip(chars, marked) if not m)
+        for i in range(n - 1, 0, -1):
+            if self.aside[i]:
+                continue
+            if self.tags[i] == "main" and chars[i]:
+                longest[i] = float("inf")
+            elif self.tags[i] == "article" and i not in named:
+                longest[i] = max(longest[i], chars[i])
+            elif i in named and self.tags[i] != "article":
+                most = chars[i] > (total if own[i] else page) / 2 and (not _OWN_TEXT.search(named[i]) or chars[i] > 19 * outside)
+                if not most and longest[i] <= max(outside, page / 2) / 2:
+                    self.aside[i] = True
+                    continue
+            up = self.parents[i]
+            chars[up] += chars[i]
+            longest[up] = max(longest[up], longest[i])
+        for i in range(1, n):
+            self.aside[i] = self.aside[i] or self.aside[self.parents[i]]
 
     def densities(self) -> tuple[list[float], list[float]]:
         """Composite density of every element, and the sum over its children."""
