@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -31,13 +32,30 @@ SEQUENCE = 2048
 ROWS_AT_ONCE = 256
 
 
+#: The splitting expression can't take in longer runs of white space; they are encoded by themselves.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    """Function from a text to the array of its ids."""
     import tiktoken
 
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    split = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    whole = tiktoken.Encoding("byte_bpe_unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # its last character belongs to the word that follows, if any
+            end = space.end() - (space.end() < len(text))
+            parts += [split.encode_to_numpy(text[at:space.start()], allowed_special="all"), whole.encode_to_numpy(text[space.start():end])]
+            at = end
+        return np.concatenate([*parts, split.encode_to_numpy(text[at:], allowed_special="all")])
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
@@ -50,11 +68,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_i
     ship_package(docs.sparkSession)
 
     def cut(batches):
-        encode = _tokenizer(vocabulary).encode_to_numpy
+        encode = _tokenizer(vocabulary)
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py()), end_id).astype("<u4")
                 for at in range(0, len(ids), length):
                     piece = ids[at:at + length]
                     data = piece.tobytes()
@@ -152,9 +170,10 @@ def default_vocabulary() -> str:
 
 def packed_sequences(docs: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE) -> DataFrame:
     """Training sequences of ``docs``: sequence_id, n_tokens, doc_ids and input_ids, in order of the offsets."""
-    pieces = reliable(token_pieces(docs, vocabulary or default_vocabulary(), length, keep_ids=True))
+    pieces = reliable(token_pieces(docs, vocabulary or default_vocabulary(), length, keep_ids=True)).withColumn("piece", F.monotonically_increasing_id())
+    placed = pack(pieces.drop("ids"), length).select("piece", "sequence_id", "offset")  # places are found without moving tokens
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))  # at most ``length`` tokens
-    rows = pack(pieces, length).groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    rows = pieces.join(placed, "piece").groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
 
     def joined(batches):
         for b in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):

@@ -51,14 +51,13 @@ def least_shared(n, percent: int):
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Hashes of the shingles found in the most documents, sorted; counted over all documents.
 
-    Each batch reports those in at least one of 400 of its documents, so the
-    counts that are added up stay few.
+    Each block of a few MB reports those in at least eight, or one of 400, of
+    its documents, so the counts that are added up stay few.
     """
     def count(batches):
-        for b in batches:
-            sets = [s for _, block in blocks(b) for s in shingle_sets(block, width)]
-            found, number = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            keep = number >= max(8, len(sets) // 400)
+        for _, block in (block for b in batches for block in blocks(b)):
+            found, number = np.unique(np.concatenate(list(shingle_sets(block, width))), return_counts=True)
+            keep = number >= max(8, len(block) // 400)
             yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(number[keep])], ["shingle", "n"])
 
     counts = docs.select(text_or_empty().alias("text")).mapInArrow(count, "shingle long, n long")
