@@ -27,11 +27,14 @@ FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 def parse(payload: Column) -> Column:
     """VARIANT of the payload, null when it is not one valid JSON value.
 
-    The parser ignores what follows a value; inside an array it can't.
+    The parser ignores what follows a value. So the payload is read as the
+    first element of an array whose second one is the payload's own digest:
+    whatever closes the array early, or adds an element, hides the digest.
     """
-    listed = F.call_function("try_parse_json", F.concat(F.lit("["), payload, F.lit("]")))
-    alone = F.call_function("variant_get", listed, F.lit("$[1]")).isNull() & ~F.trim(payload, F.lit(WHITE_SPACE)).rlike(r"^\{.*\}\s*\][^}]*$")
-    return F.when(alone, F.call_function("variant_get", listed, F.lit("$[0]")))
+    digest = F.sha2(payload.cast("binary"), 256)
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]')))
+    second = F.call_function("try_variant_get", listed, F.lit("$[1]"), F.lit("string"))
+    return F.when(second == digest, F.call_function("variant_get", listed, F.lit("$[0]")))
 
 
 def trimmed(s: Column) -> Column:

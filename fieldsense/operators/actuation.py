@@ -22,8 +22,8 @@ from fieldsense.schemas import STATUS_FINISHED, STATUS_NEW, STATUS_RUNNING
 ACTUATION_COLUMNS = ["id", "activation_date", "length", "pin_to_activate", "device_id", "status"]
 
 
-def decode_command_messages(messages: DataFrame) -> DataFrame:
-    """Typed command messages, one row per distinct ``msg_offset``.
+def decode_command_messages(messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Typed command messages, one row per distinct ``msg_offset`` (or per message, without ``distinct``).
 
     Valid when the payload is a JSON object with ``activationDate`` (epoch
     milliseconds as a JSON integer, or ISO-8601 text with an offset),
@@ -33,7 +33,7 @@ def decode_command_messages(messages: DataFrame) -> DataFrame:
     # one pass extracts every field once (as text, or its JSON type);
     # the typed values are then cheap string work on those columns
     # redelivered copies are identical rows: a plain distinct keeps one per offset
-    parsed = messages.distinct().select(
+    parsed = (messages.distinct() if distinct else messages).select(
         "msg_offset", "channel", "received_at", "payload", J.parse(F.col("payload")).alias("__v"))
     v = F.col("__v")
     fields = parsed.select(

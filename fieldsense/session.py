@@ -99,15 +99,6 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFra
         return None
 
 
-def text_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder of text files (a message outbox) has been written."""
-    try:
-        spark.read.text(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
 

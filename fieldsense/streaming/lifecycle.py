@@ -1,238 +1,159 @@
-"""Command lifecycle on streams of command messages and device acks.
-
-The two topics are read as one stream of envelopes. The lifecycle is kept
-event-sourced, so a micro-batch costs work in proportion to the batch and
-to the commands still waiting, not to the whole command table:
-
-* an append-only **command log** (the starting table, then every recorded
-  command with its id);
-* an append-only **event log** of status changes: NEW when a command is
-  recorded, RUNNING when it is dispatched, FINISHED with the ack time;
-* a small **state**: the open commands (status NEW, not yet dispatched),
-  acks whose time lies beyond the horizon, and the clock and largest id.
-
-Every micro-batch records new commands (validated, first-seen request ids,
-ids after the largest so far), advances the event-time clock to the latest
-arrival or ack time seen (capped at the horizon ``until``), turns due acks
-into FINISHED events, and dispatches open commands due by the clock
-(RUNNING events, published once). Finished and dispatched commands leave
-the state; acks for unknown ids are kept only as events and ignored when
-the table is read. Each batch writes its log and outbox folders under its
-batch id and commits the state last, so a replayed batch finds its version
-committed and repeats nothing.
-
-The command table at any time is the command log joined with the
-aggregated events (:meth:`Lifecycle.current`).
+"""Command lifecycle on streams: wait in keyed state until due, then run, then finish.
+
+Command messages, device acks, the starting table and a clock are read as
+one stream. Spark keeps one state per command. A command that is not due yet
+sets an event-time timer on its activation date and waits; when the clock
+passes it, the command is dispatched. An ack finishes a command of the
+starting table, due or not. States are dropped some time after their command
+was dispatched or finished.
+
+Event time is that of the clock and of arriving command messages. It is read
+from copies of the rows, which are dropped again, so a message or an ack is
+never discarded for being late. Rows of the clock are all that is needed to go
+on when no messages come.
+
+Every change of status is one row of the event log, written by Spark's file
+sink exactly once. A second stream reads what the first has committed and
+sends the dispatched commands to the devices, so a restart between the two
+neither loses nor repeats a message. New commands are numbered when the
+table is read, in order of their messages.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fieldsense.functions.times import instant
 from fieldsense.operators import actuation as A
 from fieldsense.schemas import STATUS_FINISHED, STATUS_NEW, STATUS_RUNNING
-from fieldsense.session import read_parquet_or_none, text_exists
+from fieldsense.session import read_parquet_or_none, ship_package
 from fieldsense.sources import messages as M
-from fieldsense.sources.store import Snapshots
-from fieldsense.streaming.runner import foreach_batch
-
-LOG_COLUMNS = [*A.ACTUATION_COLUMNS, "known", "msg_offset", "request_id"]
-_ACKS = T.StructType([T.StructField("id", T.LongType()), T.StructField("finished_at", T.TimestampType())])
-_META = T.StructType([T.StructField("clock", T.TimestampType()), T.StructField("max_id", T.LongType())])
-_EVENTS = T.StructType([T.StructField("id", T.LongType()), T.StructField("status", T.StringType()),
-                        T.StructField("at", T.TimestampType())])
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def _utc(x):
-    """An aware UTC datetime from ISO text or a datetime (naive ones are UTC, as the session is)."""
-    if x is None:
-        return None
-    if not isinstance(x, dt.datetime):
-        x = dt.datetime.fromisoformat(str(x).replace("Z", "+00:00"))
-    return x.replace(tzinfo=dt.timezone.utc) if x.tzinfo is None else x.astimezone(dt.timezone.utc)
-
-
-def envelopes(commands: DataFrame, acks: DataFrame) -> DataFrame:
-    """One stream of command messages and acks with a common shape."""
-    c = commands.select(F.lit("cmd").alias("kind"), F.col("msg_offset").alias("offset"), "channel", "received_at",
-                        "payload", F.lit(None).cast("long").alias("actuation_id"),
-                        F.lit(None).cast("timestamp").alias("finished_at"))
-    a = acks.select(F.lit("ack").alias("kind"), F.col("ack_offset").alias("offset"),
-                    F.lit(None).cast("string").alias("channel"), F.lit(None).cast("timestamp").alias("received_at"),
-                    F.lit(None).cast("string").alias("payload"), "actuation_id", "finished_at")
-    return c.unionByName(a)
-
-
-class Lifecycle:
-    def __init__(self, spark: SparkSession, root: str, until):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.until = _utc(until)
-        self.open = Snapshots(spark, f"{self.root}/state/open")
-        self.pending = Snapshots(spark, f"{self.root}/state/pending_acks")
-        self.meta = Snapshots(spark, f"{self.root}/state/meta")
-        self._log_schema = T.StructType(
-            [T.StructField(c, t) for c, t in (("id", T.LongType()), ("activation_date", T.TimestampType()),
-                                              ("length", T.LongType()), ("pin_to_activate", T.StringType()),
-                                              ("device_id", T.StringType()), ("status", T.StringType()),
-                                              ("known", T.BooleanType()), ("msg_offset", T.LongType()),
-                                              ("request_id", T.StringType()), ("recorded_at", T.TimestampType()))])
-
-    def _path(self, log: str, version: int) -> str:
-        return f"{self.root}/{log}/v{version:08d}"
-
-    def _write_once(self, df: DataFrame, log: str, version: int) -> DataFrame:
-        """Write a log folder of one version unless an earlier attempt already did."""
-        path = self._path(log, version)
-        done = read_parquet_or_none(self.spark, path, df.schema)
-        if done is None:
-            df.write.mode("errorifexists").parquet(path)
-            done = self.spark.read.schema(df.schema).parquet(path)
-        return done
-
-    def initialise(self, actuations: DataFrame) -> None:
-        """Version 0: the starting table in the command log; its NEW rows are open."""
-        if self.meta.latest_version() is not None:
+from fieldsense.streaming.runner import trigger
+
+#: What is kept of a command; times are epoch milliseconds.
+_FIELDS = {"id": "long", "msg_offset": "long", "due": "long", "length": "long", "pin": "string", "device": "string", "status": "string"}
+_COMMAND = ", ".join(f"{c} {kind}" for c, kind in _FIELDS.items())
+#: Kinds of rows in the order in which one batch applies them.
+TABLE, MESSAGE, ACK = 0, 1, 2
+#: Days for which a dispatched or finished command still recognises late acks and repeated messages.
+KEEP_DAYS = 30
+_DAY = 86_400_000
+
+
+def with_clock(rows: DataFrame, time: str, only_time: bool = False) -> DataFrame:
+    """``rows`` with a null ``tick``, beside copies whose ``tick`` is ``time``; with ``only_time`` just the copies."""
+    ticks = [F.col(time)] if only_time else [F.lit(None).cast("timestamp"), F.col(time)]
+    return rows.withColumn("tick", F.explode(F.array(*ticks)))
+
+
+def envelopes(table: DataFrame, commands: DataFrame, acks: DataFrame, clock: DataFrame) -> DataFrame:
+    """One stream of all that happens to commands, by key, whose watermark is the clock.
+
+    A topic command is known by its request id, so a message sent again meets the first one.
+    """
+    decoded = A.decode_command_messages(commands, distinct=False).where("valid")
+    from_topic = (F.col("channel") == "topic") & F.col("request_id").isNotNull()
+    device = F.when(F.col("channel") == "rest", F.lit(None)).otherwise(F.col("device_id"))
+    none = F.lit(None).cast("timestamp")
+    parts = [
+        table.select(F.concat(F.lit("id "), "id").alias("key"), F.lit(TABLE).alias("kind"), "id", "activation_date", "length",
+                     F.col("pin_to_activate").alias("pin"), F.col("device_id").alias("device"), "status", none.alias("at"), none.alias("tick")),
+        with_clock(decoded, "received_at").select(
+            F.when(from_topic, F.concat(F.lit("request "), "request_id")).otherwise(F.concat(F.lit("message "), "msg_offset")).alias("key"),
+            F.lit(MESSAGE).alias("kind"), "msg_offset", "activation_date", "length", F.col("pin_to_activate").alias("pin"),
+            device.alias("device"), F.lit(STATUS_NEW).alias("status"), F.col("received_at").alias("at"), "tick"),
+        acks.select(F.concat(F.lit("id "), "actuation_id").alias("key"), F.lit(ACK).alias("kind"), F.col("finished_at").alias("at"), none.alias("tick")),
+        with_clock(clock, "at", only_time=True).select("at", "tick"),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p, allowMissingColumns=True)
+    # reading the event time keeps this filter behind the watermark
+    return rows.withWatermark("tick", "0 seconds").where("tick is null").withColumns(
+        {"due": F.unix_millis("activation_date"), "at": F.unix_millis("at")}).select("key", "kind", *_FIELDS, "at", "tick")
+
+
+def _step(keep_days: int):
+    """What one batch, or a timer, does to one command."""
+    fields = [*_FIELDS, "finished"]
+
+    def step(key, batches, state):
+        s = dict(zip(fields, state.get)) if state.exists else dict.fromkeys(fields)
+        if state.hasTimedOut and s["status"] != STATUS_NEW:
+            state.remove()
             return
-        start = actuations.select(*A.ACTUATION_COLUMNS, F.lit(True).alias("known"),
-                                  F.lit(None).cast("long").alias("msg_offset"),
-                                  F.lit(None).cast("string").alias("request_id"))
-        logged = self._write_once(start.withColumn("recorded_at", F.lit(None).cast("timestamp")), "commands", 0)
-        self._write_once(self.spark.createDataFrame([], _EVENTS), "events", 0)
-        self.open.commit(logged.where(F.col("status") == STATUS_NEW), version=0)
-        self.pending.commit(self.spark.createDataFrame([], _ACKS), version=0)
-        self.meta.commit(logged.agg(F.lit(None).cast("timestamp").alias("clock"),
-                                    F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("max_id")), version=0)
-
-    def _recorded(self, upto: int) -> DataFrame | None:
-        paths = self._versions("commands", upto, first=1)
-        if not paths:
-            return None
-        return self.spark.read.schema(self._log_schema).parquet(*paths).select("msg_offset", "request_id")
-
-    def _record(self, batch: DataFrame, version: int, max_id: int) -> DataFrame:
-        """New commands of a batch (written once to the command log)."""
-        msgs = batch.where(F.col("kind") == "cmd").select(
-            F.col("offset").alias("msg_offset"), "channel", "received_at", "payload")
-        # decoded once and cached for the batch; both filters below read cached rows
-        decoded = A.decode_command_messages(msgs).persist()
-        try:
-            self._write_once(decoded.where(~F.col("valid")).select(
-                "msg_offset", "channel", "received_at", "payload", "reason"), "quarantine", version)
-            ok = A.drop_resends(decoded.where("valid"))
-            seen = self._recorded(version - 1)
-            if seen is not None:
-                # a message delivered again keeps its offset; a topic command sent again keeps its request id
-                ids = seen.where("request_id is not null").select(F.col("request_id").alias("__seen"))
-                ok = ok.join(seen.select("msg_offset"), on="msg_offset", how="left_anti").join(
-                    ids, (F.col("channel") == "topic") & (F.col("request_id") == F.col("__seen")), "left_anti")
-            new = A.assign_ids(ok, max_id).select(
-                "id", "activation_date", "length", "pin_to_activate",
-                F.when(F.col("channel") == "rest", F.lit(None).cast("string")).otherwise(F.col("device_id"))
-                .alias("device_id"), F.lit(STATUS_NEW).alias("status"), F.lit(False).alias("known"),
-                "msg_offset", "request_id", F.col("received_at").alias("recorded_at"))
-            logged = self._write_once(new, "commands", version)
-        finally:
-            decoded.unpersist()
-        return logged
-
-    def _advance(self, version: int, clock, max_id: int, new: DataFrame | None, acks: DataFrame | None) -> None:
-        prev = version - 1
-        t = F.lit(clock)
-        pending = self.pending.read(prev)
-        if acks is not None:
-            pending = pending.unionByName(acks)
-        due = pending.where(F.col("finished_at") <= t).groupBy("id").agg(F.min("finished_at").alias("__ack"))
-        open_rows = self.open.read(prev).select(*LOG_COLUMNS)
-        events = [due.select("id", F.lit(STATUS_FINISHED).alias("status"), F.col("__ack").alias("at"))]
-        if new is not None:
-            open_rows = open_rows.unionByName(new.select(*LOG_COLUMNS))
-            events.append(new.select("id", F.lit(STATUS_NEW).alias("status"), F.col("recorded_at").alias("at")))
-        # acks finish known commands only; new commands cannot have been acknowledged
-        acked = due.select("id", F.lit(True).alias("__acked"))
-        rows = open_rows.join(acked, on="id", how="left").withColumn(
-            "__acked", F.coalesce(F.col("__acked") & F.col("known"), F.lit(False)))
-        rows = rows.withColumn("__dispatch", ~F.col("__acked") & (F.col("activation_date") <= t)).persist()
-        try:
-            sent = rows.where("__dispatch")
-            events.append(sent.select("id", F.lit(STATUS_RUNNING).alias("status"), t.alias("at")))
-            outbox = self._path("outbox", version)
-            if not text_exists(self.spark, outbox):
-                M.publish(M.to_json_messages(sent, M.command_payload_fields(sent), F.col("id")), outbox)
-            all_events = events[0]
-            for e in events[1:]:
-                all_events = all_events.unionByName(e)
-            self._write_once(all_events, "events", version)
-            self.pending.commit(pending.where(F.col("finished_at") > t), version=version)
-            self.open.commit(rows.where(~F.col("__acked") & ~F.col("__dispatch")).select(*LOG_COLUMNS),
-                             version=version)
-            self.meta.commit(self.spark.createDataFrame([(clock, max_id)], _META), version=version)
-        finally:
-            rows.unpersist()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if self.meta.read(version) is not None:
+        now, events = state.getCurrentWatermarkMs(), []
+
+        def event(status: str, at: int) -> None:
+            s["status"] = status
+            events.append([*(s[c] for c in _FIELDS), at])
+
+        rows = [r for b in batches for r in b.astype(object).where(b.notna(), None).to_dict("records")]
+        for r in sorted(rows, key=lambda r: (r["kind"], r["msg_offset"] or 0)):
+            if r["kind"] == ACK:
+                if s["id"] is not None and (s["finished"] is None or r["at"] < s["finished"]):
+                    s["finished"] = int(r["at"])
+                    event(STATUS_FINISHED, s["finished"])
+            elif s["status"] is None:
+                s.update({c: int(r[c]) if kind == "long" and r[c] is not None else r[c] for c, kind in _FIELDS.items()})
+                if r["kind"] == MESSAGE:
+                    event(STATUS_NEW, int(r["at"]))
+        if s["status"] is None:  # an ack for a command that doesn't exist
             return
-        meta = self.meta.read(version - 1).first()
-        old_clock, max_id = _utc(meta["clock"]), meta["max_id"]
-        batch = batch.persist()
-        try:
-            seen = _utc(batch.agg(F.max(F.coalesce("received_at", "finished_at"))).first()[0])
-            stamps = [x for x in (old_clock, seen) if x is not None]
-            clock = min(max(stamps), self.until) if stamps else _EPOCH
-            new = self._record(batch, version, max_id)
-            top = new.agg(F.max("id")).first()[0]
-            acks = batch.where(F.col("kind") == "ack").select(F.col("actuation_id").alias("id"), "finished_at")
-            self._advance(version, clock, top if top is not None else max_id, new, acks)
-        finally:
-            batch.unpersist()
-
-    def tick(self, at=None) -> DataFrame:
-        """Advance event time to ``at`` (default: the horizon) with no new input."""
-        latest = self.meta.latest_version()
-        meta = self.meta.read(latest).first()
-        clock = min(_utc(at or self.until), self.until)
-        old = _utc(meta["clock"])
-        self._advance(latest + 1, max(clock, old) if old else clock, meta["max_id"], None, None)
-        return self.current()
-
-    def _versions(self, log: str, upto: int | None = None, first: int = 0) -> list[str]:
-        """Folders of committed versions of a log that hold data (listing only, no job)."""
-        upto = self.meta.latest_version() if upto is None else upto
-        schema = self._log_schema if log == "commands" else _EVENTS
-        return [p for v in range(first, upto + 1)
-                if read_parquet_or_none(self.spark, p := self._path(log, v), schema) is not None]
-
-    def current(self) -> DataFrame:
-        """The command table: the command log joined with its aggregated events."""
-        cmds = self.spark.read.schema(self._log_schema).parquet(*self._versions("commands")).select(*LOG_COLUMNS)
-        agg = self.events().groupBy("id").agg(
-            F.min(F.when(F.col("status") == STATUS_FINISHED, F.col("at"))).alias("__fin"),
-            F.count_if(F.col("status") == STATUS_RUNNING).alias("__ran"))
-        j = cmds.join(agg, on="id", how="left")
-        fin = F.when(F.col("known"), F.col("__fin"))
-        status = (F.when((F.col("status") == STATUS_FINISHED) | fin.isNotNull(), F.lit(STATUS_FINISHED))
-                  .when((F.col("status") == STATUS_RUNNING) | (F.coalesce(F.col("__ran"), F.lit(0)) > 0),
-                        F.lit(STATUS_RUNNING))
-                  .otherwise(F.lit(STATUS_NEW)))
-        return j.select("id", "activation_date", "length", "pin_to_activate", "device_id", status.alias("status"),
-                        fin.alias("finished_at"))
-
-    def events(self) -> DataFrame:
-        """Every status change so far (NEW, RUNNING, FINISHED)."""
-        return self.spark.read.schema(_EVENTS).parquet(*self._versions("events"))
-
-
-def start_lifecycle(spark: SparkSession, commands: DataFrame, acks: DataFrame, actuations: DataFrame, root: str,
-                    until, available_now: bool = True) -> tuple[Lifecycle, object]:
-    """Start the lifecycle stream; returns the state handle and the streaming query."""
-    lc = Lifecycle(spark, root, until)
-    lc.initialise(actuations)
-    q = foreach_batch(envelopes(commands, acks), lc.process, f"{root}/_checkpoint", None, available_now)
-    return lc, q
+        if s["status"] == STATUS_NEW and s["due"] <= now:
+            event(STATUS_RUNNING, s["due"])
+        state.update(tuple(s[c] for c in fields))
+        waits = s["status"] == STATUS_NEW
+        state.setTimeoutTimestamp(s["due"] if waits else max(now, s["due"], s["finished"] or 0) + keep_days * _DAY)
+        if events:
+            out = pd.DataFrame(events, columns=[*_FIELDS, "at"])
+            yield out.astype({c: "Int64" for c, kind in _FIELDS.items() if kind == "long"})
+    return step
+
+
+def start_lifecycle(spark: SparkSession, table: DataFrame, commands: DataFrame, acks: DataFrame, clock: DataFrame, root: str,
+                    keep_days: int = KEEP_DAYS, available_now: bool = True) -> StreamingQuery:
+    """Track every command of the streams ``table``, ``commands`` and ``acks``; ``clock`` has the event times reached (``at``).
+
+    Status changes go to ``root``/events. The whole table must come with the first batch.
+    """
+    ship_package(spark)
+    changes = envelopes(table, commands, acks, clock).groupBy("key").applyInPandasWithState(
+        _step(keep_days), f"{_COMMAND}, at long", f"{_COMMAND}, finished long", "append", GroupStateTimeout.EventTimeTimeout)
+    changes = changes.withColumn("at", F.timestamp_millis("at"))
+    return trigger(changes.writeStream.format("parquet").option("path", f"{root}/events")
+                   .option("checkpointLocation", f"{root}/_tracking").outputMode("append"), available_now).start()
+
+
+def start_sending(spark: SparkSession, root: str, available_now: bool = True) -> StreamingQuery:
+    """Send every dispatched command that the lifecycle has committed, once, as a JSON message in ``root``/outbox."""
+    sent = spark.readStream.schema(f"{_COMMAND}, at timestamp").parquet(f"{root}/events").where(F.col("status") == STATUS_RUNNING)
+    sent = sent.select(F.timestamp_millis("due").alias("activation_date"), "length", F.col("pin").alias("pin_to_activate"), F.col("device").alias("device_id"))
+    return trigger(M.to_json_messages(sent, M.command_payload_fields(sent)).select("value").writeStream.format("text")
+                   .option("path", f"{root}/outbox").option("checkpointLocation", f"{root}/_sending").outputMode("append"), available_now).start()
+
+
+def events(spark: SparkSession, root: str) -> DataFrame:
+    """Every status change so far."""
+    schema = f"{_COMMAND}, at timestamp"
+    found = read_parquet_or_none(spark, f"{root}/events", schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def command_table(spark: SparkSession, root: str, table: DataFrame, as_of) -> DataFrame:
+    """The commands at ``as_of``: those of the starting ``table``, and new ones with ids after its largest."""
+    log = events(spark, root)
+    new = log.where((F.col("status") == STATUS_NEW) & F.col("msg_offset").isNotNull()).select(
+        "msg_offset", F.timestamp_millis("due").alias("activation_date"), "length", F.col("pin").alias("pin_to_activate"), F.col("device").alias("device_id"), "status")
+    both = table.select(*A.ACTUATION_COLUMNS).unionByName(A.assign_ids(new, A.max_id(table)), allowMissingColumns=True)
+    reached = log.where(F.col("at") <= instant(as_of)).groupBy(F.col("id").alias("__id"), F.col("msg_offset").alias("__offset")).agg(
+        F.min(F.when(F.col("status") == STATUS_FINISHED, F.col("at"))).alias("finished_at"), F.count_if(F.col("status") == STATUS_RUNNING).alias("ran"))
+    known = F.when(F.col("msg_offset").isNull(), F.col("id"))
+    state = both.join(reached, known.eqNullSafe(F.col("__id")) & F.col("msg_offset").eqNullSafe(F.col("__offset")), "left")
+    status = (F.when(F.col("finished_at").isNotNull(), F.lit(STATUS_FINISHED))
+              .when((F.col("status") == STATUS_NEW) & (F.col("ran") > 0), F.lit(STATUS_RUNNING)).otherwise(F.col("status")))
+    return state.select("id", "activation_date", "length", "pin_to_activate", "device_id", status.alias("status"), "finished_at")

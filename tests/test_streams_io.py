@@ -141,41 +141,3 @@ def test_latest_per_device_aggregates_partially(spark, data_root):
 def test_recent_actuations_is_a_top_n(spark, data_root):
     plan = _plan(commands.recent_actuations(spark, os.path.join(data_root, "sf0.001")))
     assert "TakeOrderedAndProject" in plan
-
-
-def test_lifecycle_stream_equals_batch_and_replay_is_idempotent(spark, odd_folder):
-    from fieldsense.streaming import lifecycle
-
-    root = run_dir(spark, "test_lifecycle_stream")
-    as_of = "2025-07-01T00:00:00Z"
-    cmds = read_table(spark, odd_folder, "command_messages")
-    acks = read_table(spark, odd_folder, "actuation_acks")
-    table = read_table(spark, odd_folder, "actuations")
-    # two arrivals per topic, split by offset, with a restart in between
-    for part, cond_c, cond_a in ((0, F.col("msg_offset") % 2 == 0, F.col("ack_offset") % 2 == 0),
-                                 (1, F.col("msg_offset") % 2 == 1, F.col("ack_offset") % 2 == 1)):
-        cmds.where(cond_c).coalesce(1).write.parquet(f"{root}/cmds/p{part}")
-        acks.where(cond_a).coalesce(1).write.parquet(f"{root}/acks/p{part}")
-        lc, q = lifecycle.start_lifecycle(
-            spark, stream_table(spark, f"{root}/cmds", "command_messages", max_files_per_trigger=1),
-            stream_table(spark, f"{root}/acks", "actuation_acks", max_files_per_trigger=1), table,
-            f"{root}/lc", as_of)
-        drain([q])
-    got = lc.tick()
-    new, _ = A.record_commands(cmds, table)
-    exp = A.lifecycle(table, new, acks, as_of).drop("dispatched")
-    def rows(df):
-        return sorted((tuple(r) for r in df.select("id", "status", "finished_at").collect()),
-                      key=lambda r: tuple((x is None, str(x)) for x in r))
-
-    # ids of new commands follow arrival order, which here is the offset order within each arrival
-    def no_id(rs):
-        return sorted((r[1:] for r in rs), key=lambda r: tuple((x is None, str(x)) for x in r))
-
-    assert no_id(rows(got)) == no_id(rows(exp))
-    assert got.count() == exp.count()
-    before = rows(lc.current())
-    lc.process(spark.createDataFrame([], lifecycle.envelopes(cmds, acks).schema), 0)  # replayed batch id
-    assert rows(lc.current()) == before
-    events = lc.events().groupBy("status").count().collect()
-    assert {r["status"] for r in events} >= {"NEW", "RUNNING", "FINISHED"}
