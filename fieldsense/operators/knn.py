@@ -1,34 +1,36 @@
-"""Exact k-nearest-neighbour search and classification.
-
-Queries stay partitioned where they are; the labelled training rows travel
-to the tasks as broadcast blocks of a checked size. Inside a task the
-distances of a chunk of queries to a whole block are computed with NumPy
-(Arrow batches in and out, no per-row Python), and the k best are kept by
-(distance, sample_id). When the training set is larger than one block it is
-cut into blocks by a hash of its id. A task goes through them one by one and
-keeps the k best so far of each query, so repeated queries stay apart. No pair
-table of queries x training rows is ever materialised or shuffled.
+"""Exact k-nearest-neighbour search and classification with a search tree.
+
+The labelled training rows are cut into packs of near rows by a k-d tree,
+which is fitted on a bounded sample. They stay on the executors; only the
+boxes around the packs, at most ``MAX_PACKS``, and the sample travel. The k-th
+nearest row of the sample bounds how far a query has to look. Packs whose box
+lies farther away are ruled out, so most training rows are never compared.
+
+A task puts the queries that need the same pack together, and these groups are
+joined with the packs. Neither a frequent query nor a crowded pack ends up in
+one task, and no table of queries x training rows exists.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldsense.functions.vectors import all_present
 from fieldsense.schemas import READING_COLUMNS
-from fieldsense.session import ship_package
+from fieldsense.session import cut_lineage, ship_package
 
-# Most training rows broadcast at once (rows x (features + id + label)).
-# 500k rows of 4 features is about 25 MB in NumPy form.
-DEFAULT_BLOCK_ROWS = 500_000
-
-# Distance-matrix cells computed at once inside a task.
+#: Training rows that the tree is fitted on, and that bound the distance of neighbours.
+SAMPLE_ROWS = 4096
+#: Rows of a pack, and the most packs; beyond that packs grow.
+PACK_ROWS, MAX_PACKS = 64, 1 << 15
+#: Distances computed at once inside a task.
 _CHUNK_CELLS = 2_000_000
 
 NEIGHBOUR = T.StructType([
@@ -63,95 +65,141 @@ def _top_k(dist: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def _nearest(q: np.ndarray, block: dict, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distances, ids and labels of the k nearest rows of one block to each query."""
-    dist, idx = [], []
-    step = max(1, _CHUNK_CELLS // max(len(block["ids"]), 1))
-    for s in range(0, max(len(q), 1), step):
-        d2 = np.zeros((len(q[s:s + step]), len(block["ids"])))
-        for j in range(q.shape[1]):
-            diff = q[s:s + step, j][:, None] - block["x"][:, j][None, :]
-            d2 += diff * diff
-        d = np.sqrt(d2)
-        idx.append(_top_k(d, k))
-        dist.append(np.take_along_axis(d, idx[-1], axis=1))
-    idx = np.concatenate(idx)
-    return np.concatenate(dist), block["ids"][idx], block["labels"][idx]
-
-
-def _search_fn(blocks: list, features: list[str], k: int, passthrough: list[str]):
-    def search(batches):
-        for pdf in batches:
-            q = pdf[features].to_numpy(dtype="float64")
-            best = None
-            for bc in blocks:
-                found = _nearest(q, bc.value, k)
-                if best is not None:
-                    both = [np.concatenate(x, axis=1) for x in zip(best, found)]
-                    order = np.lexsort((both[1], both[0]), axis=1)[:, :k]
-                    found = tuple(np.take_along_axis(x, order, axis=1) for x in both)
-                best = found
-            out = pdf[passthrough].copy()
-            out["__dist"], out["__ids"], out["__labels"] = (list(x) for x in best)
-            yield out[[*passthrough, "__ids", "__labels", "__dist"]]
-    return search
-
-
-def _block_arrays(block: DataFrame, features: Sequence[str]) -> dict:
-    pdf = block.orderBy("sample_id").toPandas()
-    return {"ids": pdf["sample_id"].to_numpy(dtype="int64"),
-            "labels": pdf["label"].astype(object).to_numpy(),
-            "x": pdf[list(features)].to_numpy(dtype="float64")}
-
-
-def training_blocks(train: DataFrame, features: Sequence[str] = READING_COLUMNS,
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> list:
-    """Broadcast the training set in blocks of at most ``block_rows`` rows.
-
-    The row count is checked first; each block (cut by a hash of the sample
-    id) is fetched and broadcast on its own, so no broadcast exceeds the
-    bound. The result can be reused by many searches (every micro-batch of a
-    stream).
-    """
-    spark = train.sparkSession
-    ship_package(spark)
-    n = train.count()
-    nblocks = max(1, math.ceil(n / block_rows))
-    blocked = train.withColumn("__block", F.pmod(F.xxhash64("sample_id"), F.lit(nblocks)))
-    out = []
-    for b in range(nblocks):
-        block = blocked.where(F.col("__block") == b) if nblocks > 1 else blocked
-        out.append(spark.sparkContext.broadcast(_block_arrays(block, features)))
+def _distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Squared distance of every query to every row, summed feature by feature."""
+    out = np.zeros((len(q), len(x)))
+    for j in range(q.shape[1]):
+        diff = q[:, j][:, None] - x[:, j][None, :]
+        out += diff * diff
     return out
 
 
-def knn_search(queries: DataFrame, train: DataFrame | None, k: int = 5, features: Sequence[str] = READING_COLUMNS,
-               block_rows: int = DEFAULT_BLOCK_ROWS, blocks: list | None = None) -> DataFrame:
+def _chunks(n: int, width: int):
+    step = max(1, _CHUNK_CELLS // max(width, 1))
+    return ((at, min(at + step, n)) for at in range(0, n, step))
+
+
+@dataclass
+class SearchTree:
+    """Packs of training rows (pack, ids, labels, x), the boxes around them, and a sample of the rows."""
+
+    packs: DataFrame
+    features: list[str]
+    names: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    sample: np.ndarray
+
+    def packs_within_reach(self, q: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (place in ``q``, pack) of every pack that may hold one of the k nearest rows."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for lo, hi in _chunks(len(q), max(len(self.sample), len(self.names))):
+            part = q[lo:hi]
+            reach = np.full(len(part), np.inf)
+            if len(self.sample) >= k:
+                reach = np.partition(_distances(part, self.sample), k - 1, axis=1)[:, k - 1]
+            nearest = np.zeros((len(part), len(self.names)))
+            for j in range(q.shape[1]):
+                x = part[:, j][:, None]
+                diff = x - np.clip(x, self.low[:, j], self.high[:, j])
+                nearest += diff * diff
+            # roots, as neighbours are ranked by them: different squares may have the same one
+            at, pack = np.nonzero(~(np.sqrt(nearest) > np.sqrt(reach)[:, None]))
+            found.append((lo + at, self.names[pack]))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _splits(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Feature and threshold of every node of a tree that halves the sample at its widest feature, level by level."""
+    feature, threshold = np.zeros(2 ** depth, np.int64), np.full(2 ** depth, np.inf)
+    groups = [sample]
+    for level in range(depth):
+        halves = []
+        for i, rows in enumerate(groups, 2 ** level):
+            if len(rows) > 1:
+                feature[i] = np.argmax(rows.max(0) - rows.min(0))
+                threshold[i] = np.median(rows[:, feature[i]])
+            left = rows[:, feature[i]] <= threshold[i]
+            halves += [rows[left], rows[~left]]
+        groups = halves
+    return feature, threshold
+
+
+def search_tree(train: DataFrame, features: Sequence[str] = READING_COLUMNS, pack_rows: int = PACK_ROWS) -> SearchTree:
+    """Cut ``train`` (see :func:`training_set`) into packs; the tree may serve many searches, as every batch of a stream."""
+    ship_package(train.sparkSession)
+    features = list(features)
+    n = train.count()
+    rows = max(pack_rows, -(-n // MAX_PACKS))
+    drawn = train.select(*features).orderBy(F.xxhash64("sample_id"), "sample_id").limit(SAMPLE_ROWS).toPandas().to_numpy(dtype="float64")
+    depth = max(0, int(np.ceil(np.log2(max(1, n / rows)))))
+    feature, threshold = _splits(drawn, depth)
+
+    def place(batches):
+        for pdf in batches:
+            x, node = pdf[features].to_numpy(dtype="float64"), np.ones(len(pdf), np.int64)
+            for _ in range(depth):
+                node = 2 * node + ~(x[np.arange(len(x)), feature[node]] <= threshold[node])
+            yield pdf.assign(leaf=node)
+
+    placed = cut_lineage(train.mapInPandas(place, T.StructType([*train.schema.fields, T.StructField("leaf", T.LongType())])))
+    # leaves with many equal rows become several packs
+    parts = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / (4 * rows)).alias("parts"))
+    placed = placed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("sample_id"), "parts"))
+    packs = placed.groupBy("leaf", "part").agg(
+        F.collect_list(F.struct("sample_id", "label", F.array(*features).alias("x"))).alias("rows"),
+        F.array(*[F.min(c) for c in features]).alias("low"), F.array(*[F.max(c) for c in features]).alias("high"))
+    packs = cut_lineage(packs).withColumn("pack", F.monotonically_increasing_id())
+    boxes = packs.select("pack", "low", "high").toPandas()  # at most a few times MAX_PACKS
+    edges = [np.array(boxes[c].tolist(), dtype="float64").reshape(-1, len(features)) for c in ("low", "high")]
+    packs = packs.select("pack", F.col("rows.sample_id").alias("ids"), F.col("rows.label").alias("labels"), F.flatten("rows.x").alias("x"))
+    return SearchTree(packs, features, boxes["pack"].to_numpy(dtype="int64"), *edges, drawn)
+
+
+def knn_search(queries: DataFrame, train: DataFrame | SearchTree, k: int = 5, features: Sequence[str] = READING_COLUMNS,
+               pack_rows: int = PACK_ROWS) -> DataFrame:
     """Add ``neighbours``: the k nearest training rows of each query, nearest first.
 
     ``train`` must have ``sample_id``, the feature columns and ``label``
-    (see :func:`training_set`), or pass ``blocks`` from
-    :func:`training_blocks`; queries must have the feature columns, all
-    non-null. Distance is Euclidean; ties go to the lower ``sample_id``.
-    The result keeps every query column.
+    (see :func:`training_set`), or be a tree from :func:`search_tree`;
+    queries must have the feature columns, all non-null. Distance is
+    Euclidean; ties go to the lower ``sample_id``. The result keeps every
+    query column, and repeated queries each get their row.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    features = list(features)
-    passthrough = list(queries.columns)
-    out_schema = T.StructType(list(queries.schema.fields) + [
-        T.StructField("__ids", T.ArrayType(T.LongType())),
-        T.StructField("__labels", T.ArrayType(T.StringType())),
-        T.StructField("__dist", T.ArrayType(T.DoubleType()))])
-    # The search is compute-bound (every query meets every training row), so
-    # queries are spread over all task slots by a hash of their columns;
-    # shuffling them is cheap next to the distance work.
-    slots = max(spark.sparkContext.defaultParallelism, 1)
-    queries = queries.repartition(slots, *[F.col(c) for c in passthrough])
-    if blocks is None:
-        blocks = training_blocks(train, features, block_rows)
-    found = queries.mapInPandas(_search_fn(blocks, features, k, passthrough), out_schema)
-    return found.select(*passthrough, F.arrays_zip("__ids", "__labels", "__dist").cast(T.ArrayType(NEIGHBOUR)).alias("neighbours"))
+    tree = train if isinstance(train, SearchTree) else search_tree(train, features, pack_rows)
+    ship_package(queries.sparkSession)
+    stored = cut_lineage(queries).withColumn("__query", F.monotonically_increasing_id())
+    packs, within, width = tree.packs, SearchTree(None, tree.features, tree.names, tree.low, tree.high, tree.sample).packs_within_reach, len(tree.features)
+    features = tree.features
+
+    def spread(batches):
+        for pdf in batches:
+            x, ids = pdf[features].to_numpy(dtype="float64"), pdf["__query"].to_numpy()
+            at, pack = within(x, k)
+            order = np.argsort(pack, kind="stable")
+            at, pack = at[order], pack[order]
+            cuts = np.flatnonzero(pack[1:] != pack[:-1]) + 1
+            groups = [g for g in np.split(at, cuts) if len(g)]
+            yield pd.DataFrame({"pack": pack[np.concatenate(([0], cuts))] if groups else [], "queries": [ids[g] for g in groups], "at": [x[g].ravel() for g in groups]})
+
+    def compare(batches):
+        for pdf in batches:
+            for queries_, at, ids, labels, x in pdf[["queries", "at", "ids", "labels", "x"]].itertuples(index=False):
+                order = np.argsort(ids, kind="stable")
+                ids, labels, x, at = ids[order], labels[order], x.reshape(-1, width)[order], at.reshape(-1, width)
+                for lo, hi in _chunks(len(at), len(ids)):
+                    distance = np.sqrt(_distances(at[lo:hi], x))
+                    best = _top_k(distance, k)
+                    yield pd.DataFrame({"__query": queries_[lo:hi], "distance": list(np.take_along_axis(distance, best, axis=1)),
+                                        "sample_id": list(ids[best]), "label": list(labels[best])})
+
+    asked = stored.select("__query", *features).mapInPandas(spread, "pack long, queries array<long>, at array<double>")
+    found = asked.join(packs, "pack").mapInPandas(compare, "__query long, distance array<double>, sample_id array<long>, label array<string>")
+    best = F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip("distance", "sample_id", "label")))), 1, k)
+    nearest = F.transform(best, lambda n: F.struct(n["sample_id"].alias("sample_id"), n["label"].alias("label"), n["distance"].alias("distance")))
+    merged = found.groupBy("__query").agg(nearest.alias("neighbours"))
+    none = F.array().cast(T.ArrayType(NEIGHBOUR))
+    return stored.join(merged, "__query", "left").withColumn("neighbours", F.coalesce(F.col("neighbours").cast(T.ArrayType(NEIGHBOUR)), none)).drop("__query")
 
 
 def majority_label(labels: Column) -> Column:
@@ -170,14 +218,14 @@ def explode_neighbours(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def knn_classify(df: DataFrame, train: DataFrame, k: int = 5, features: Sequence[str] = READING_COLUMNS,
-                 out_col: str = "predicted_class", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 out_col: str = "predicted_class", pack_rows: int = PACK_ROWS) -> DataFrame:
     """Unweighted k-NN vote for every row; rows with a missing feature get null.
 
     Rows with missing features are not searched at all (they skip the
-    ``mapInPandas`` stage), then rejoin the result by union.
+    search), then rejoin the result by union.
     """
     complete = all_present(features)
-    scored = knn_search(df.where(complete), train, k, features, block_rows)
+    scored = knn_search(df.where(complete), train, k, features, pack_rows)
     scored = scored.withColumn(out_col, majority_label(F.col("neighbours.label"))).drop("neighbours")
     unscored = df.where(~complete).withColumn(out_col, F.lit(None).cast("string"))
     return scored.unionByName(unscored)

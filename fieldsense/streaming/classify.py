@@ -1,66 +1,61 @@
 """Stream classification: a command for every incoming reading classified Bad.
 
-Each micro-batch of sensor messages is decoded, searched against the
-broadcast training blocks (the same exact k-NN as the batch job) and voted.
-Commands are keyed by the message offset; offsets already in the command
-table are skipped, so a redelivered message or a replayed batch issues no
-second command. The JSON messages of newly issued commands are written to
-the command topic folder of their batch.
+Two streams are chained. The first decodes each micro-batch of sensor
+messages, classifies it with the same search tree as the batch job and
+appends the commands to the command table. The second reads what the first
+has written and publishes it as JSON messages.
+
+The first may write a batch twice, after a failure or when a message is
+delivered again. Commands are known by their message offset, which the
+second stream keeps in its state, so each is published once; readers of the
+table use :func:`issued_commands`, which takes each offset once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fieldsense.operators import knn
 from fieldsense.schemas import READING_COLUMNS
-from fieldsense.session import read_parquet_or_none
 from fieldsense.sources import messages as M
-from fieldsense.streaming.runner import foreach_batch
+from fieldsense.streaming.runner import foreach_batch, trigger
 
-COMMAND_COLUMNS = ["topic_offset", "request_id", "device_id", "activation_date", "length", "pin_to_activate"]
+COMMAND_SCHEMA = "topic_offset long, request_id string, device_id string, activation_date timestamp, length long, pin_to_activate string"
+COMMAND_COLUMNS = [c.split()[0] for c in COMMAND_SCHEMA.split(", ")]
+#: How far behind the newest command a repeated one is still recognised, and a late one still published.
+REMEMBERED = "30 days"
 
 
-def commands_of_readings(readings: DataFrame, blocks: list, k: int = 5, trigger: str = "Bad", length: int = 5000,
+def commands_of_readings(readings: DataFrame, tree: knn.SearchTree, k: int = 5, trigger: str = "Bad", length: int = 5000,
                          pin: str = "GPIO_01") -> DataFrame:
     """Commands for decoded, valid readings classified as ``trigger``."""
     queries = readings.select("topic_offset", "request_id", "device_id", "received_at", *READING_COLUMNS)
-    voted = knn.knn_search(queries, None, k, blocks=blocks).withColumn(
-        "predicted_class", knn.majority_label(F.col("neighbours.label")))
+    voted = knn.knn_search(queries, tree, k).withColumn("predicted_class", knn.majority_label(F.col("neighbours.label")))
     return voted.where(F.col("predicted_class") == trigger).select(
         "topic_offset", "request_id", "device_id", F.col("received_at").alias("activation_date"),
         F.lit(length).cast("long").alias("length"), F.lit(pin).alias("pin_to_activate"))
 
 
-def issue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: list, table: str,
-                topic: str) -> None:
-    """Classify one micro-batch and append (and publish) its new commands."""
-    # decoded once and kept for the batch: the validity filter then reads cached rows
-    decoded = M.decode_sensor_messages(batch).persist()
-    try:
-        cmds = commands_of_readings(decoded.where("valid"), blocks)
-        existing = read_parquet_or_none(spark, table)
-        if existing is not None:
-            cmds = cmds.join(existing.select("topic_offset"), on="topic_offset", how="left_anti")
-        cmds = cmds.persist()
-        try:
-            cmds.write.mode("append").parquet(table)
-            M.publish(M.to_json_messages(cmds, M.command_payload_fields(cmds), F.col("device_id")),
-                      f"{topic}/batch={batch_id}")
-        finally:
-            cmds.unpersist()
-    finally:
-        decoded.unpersist()
-
-
-def start_classify_actuate(spark: SparkSession, messages: DataFrame, train: DataFrame, table: str, topic: str,
-                           checkpoint: str, available_now: bool = True):
-    """Start the classify-and-command stream; ``train`` is the training table.
-
-    The training set is broadcast once (in checked blocks) and reused by
-    every micro-batch.
-    """
-    blocks = knn.training_blocks(knn.training_set(train))
-    return foreach_batch(messages, lambda b, i: issue_batch(spark, b, i, blocks, table, topic), checkpoint,
-                         None, available_now)
+def start_classifying(messages: DataFrame, train: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Classify a stream of sensor messages; ``train`` is the training table, whose tree serves every batch."""
+    tree = knn.search_tree(knn.training_set(train))
+
+    def issue(batch: DataFrame, batch_id: int) -> None:
+        commands_of_readings(M.decode_sensor_messages(batch).where("valid"), tree).write.mode("append").parquet(table)
+
+    return foreach_batch(messages, issue, checkpoint, None, available_now)
+
+
+def start_publishing(spark: SparkSession, table: str, topic: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Publish every command of the table once, as a JSON message."""
+    new = spark.readStream.schema(COMMAND_SCHEMA).parquet(table)
+    once = new.withWatermark("activation_date", REMEMBERED).dropDuplicatesWithinWatermark(["topic_offset"])
+    return trigger(M.to_json_messages(once, M.command_payload_fields(once)).select("value").writeStream.format("text").option("path", topic)
+                   .option("checkpointLocation", checkpoint).outputMode("append"), available_now).start()
+
+
+def issued_commands(spark: SparkSession, table: str) -> DataFrame:
+    """The commands issued so far, one per message offset."""
+    return spark.read.schema(COMMAND_SCHEMA).parquet(table).dropDuplicates(["topic_offset"])

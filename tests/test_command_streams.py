@@ -1,4 +1,4 @@
-"""The command lifecycle on streams: waiting, restarts, a clock ahead of its messages, sending once. All messages are made up for the tests."""
+"""Streams that issue, track and send commands: waiting, restarts, a clock ahead of its messages, sending once. All messages are made up for the tests."""
 
 import json
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldsense.operators import actuation as A
 from fieldsense.session import run_dir
 from fieldsense.sources.tables import read_table, stream_table
-from fieldsense.streaming import lifecycle
+from fieldsense.streaming import classify, lifecycle
 from fieldsense.streaming.runner import drain
 
 AS_OF = "2025-07-01T00:00:00Z"
@@ -93,3 +93,24 @@ def test_a_stop_before_sending_neither_loses_nor_repeats_a_message(few):
     assert sorted(m["pinToActivate"] for m in few.send()) == ["GPIO_01", "GPIO_02"]
     few.track()
     assert len(few.send()) == 2
+
+
+def test_a_batch_written_twice_publishes_each_command_once(spark, odd):
+    root, train = run_dir(spark, "test_classify"), read_table(spark, odd, "training_readings")
+    messages = read_table(spark, odd, "sensor_messages").where("topic_offset % 20 = 0")
+    messages.where("topic_offset % 40 = 0").coalesce(1).write.parquet(f"{root}/topic")
+
+    def run():
+        stream = stream_table(spark, f"{root}/topic", "sensor_messages")
+        drain([classify.start_classifying(stream, train, f"{root}/commands", f"{root}/_classifying")])
+
+    run()
+    first = spark.read.parquet(f"{root}/commands").collect()
+    # as after a crash between writing the table and noting that the batch is done
+    spark.createDataFrame(first, classify.COMMAND_SCHEMA).write.mode("append").parquet(f"{root}/commands")
+    messages.coalesce(1).write.mode("append").parquet(f"{root}/topic")  # half of them are delivered again
+    run()
+    for _ in range(2):
+        drain([classify.start_publishing(spark, f"{root}/commands", f"{root}/out", f"{root}/_publishing")])
+    issued = classify.issued_commands(spark, f"{root}/commands")
+    assert len(first) > 0 and spark.read.text(f"{root}/out").count() == issued.count() == issued.select("topic_offset").distinct().count()

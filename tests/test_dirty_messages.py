@@ -18,7 +18,7 @@ def test_bad_sensor_messages_beside_a_good_one(spark):
                 f'{{{READINGS}}}] {{"b":2}}', f"{{{READINGS}}}\n] x", f'{{{READINGS}}},"x"', f" \n{{{READINGS}}}\t "]
     df = spark.createDataFrame([(i, "sensors/d/measurement", p) for i, p in enumerate(payloads)], "topic_offset long, topic string, payload string")
     got = {r["topic_offset"]: r for r in decode_sensor_messages(df.withColumn("received_at", F.current_timestamp())).collect()}
-    assert [i for i in range(11) if got[i]["valid"]] == [0, 1, 2, 10] and len(got) == 11
+    assert sorted(i for i in got if got[i]["valid"]) == [0, 1, 2, 11] and len(got) == 12
     assert got[0]["light_intensity"] == 5.5 and got[0]["sent_at"] is not None and got[1]["sent_at"] is None and got[2]["sent_at"] is None
 
 

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,8 +97,8 @@ def _knn_brute(q, t_ids, t_x, t_lab, k):
     return out
 
 
-@pytest.mark.parametrize("block_rows", [1_000_000, 7])
-def test_knn_matches_brute_force_with_ties(spark, block_rows):
+@pytest.mark.parametrize("pack_rows", [1_000_000, 7])
+def test_knn_matches_brute_force_with_ties(spark, pack_rows):
     # duplicated training vectors force distance ties, resolved by the lower id
     train = [(i, float(i % 5), float(i % 3), 0.0, 0.0, "Good" if i % 2 else "Bad") for i in range(1, 31)]
     tdf = spark.createDataFrame(train, "sample_id long, light_intensity double, ground_moisture double, "
@@ -105,7 +106,7 @@ def test_knn_matches_brute_force_with_ties(spark, block_rows):
     queries = [(f"q{i}", float(i % 7) / 2, float(i % 4), 0.5, 0.0) for i in range(20)]
     qdf = spark.createDataFrame(queries, "request_id string, light_intensity double, ground_moisture double, "
                                          "wind_intensity double, soil_humidity double")
-    got = knn.knn_search(qdf, knn.training_set(tdf), 5, block_rows=block_rows).collect()
+    got = knn.knn_search(qdf, knn.training_set(tdf), 5, pack_rows=pack_rows).collect()
     got = {r["request_id"]: [(n["sample_id"], n["label"]) for n in r["neighbours"]] for r in got}
     t_ids = np.array([r[0] for r in train])
     t_x = np.array([r[1:5] for r in train])
@@ -151,12 +152,12 @@ def test_linear_gram_equals_row_steps(spark, data_root):
     assert gb == pytest.approx(b, rel=1e-7)
 
 
-@pytest.mark.parametrize("block_rows", [1000, 4])
-def test_repeated_queries_keep_their_own_neighbours(spark, block_rows):
+@pytest.mark.parametrize("pack_rows", [1000, 4])
+def test_repeated_queries_keep_their_own_neighbours(spark, pack_rows):
     cols = "light_intensity double, ground_moisture double, soil_humidity double, wind_intensity double"
     train = spark.createDataFrame([(i, float(i), 0.0, 0.0, 0.0, "Good") for i in range(20)], f"sample_id long, {cols}, label string")
     queries = spark.createDataFrame([(2.0, 0.0, 0.0, 0.0)] * 3, cols)
-    got = knn.knn_search(queries, knn.training_set(train), 5, block_rows=block_rows).collect()
+    got = knn.knn_search(queries, knn.training_set(train), 5, pack_rows=pack_rows).collect()
     assert [[n["sample_id"] for n in r["neighbours"]] for r in got] == [[2, 1, 3, 0, 4]] * 3
 
 
@@ -200,3 +201,21 @@ def test_mlp_learns_the_classes(spark, data_root):
     assert (binary["actual"] == binary["predicted"]).mean() >= 0.90
     pos = binary[binary["actual"] == 1]
     assert (pos["predicted"] == 1).mean() >= 0.80
+
+
+def test_search_tree_rules_out_most_packs_and_loses_no_neighbour(spark):
+    draw = np.random.default_rng(5)
+    x = np.concatenate([draw.normal(c, 1, (4000, 4)) for c in (0, 8)] + [np.full((3000, 4), 3.0)])  # the last are all alike
+    train = pd.DataFrame(x, columns=FEATURES).assign(sample_id=draw.permutation(len(x)), label="Good")
+    tree = knn.search_tree(spark.createDataFrame(train), FEATURES)
+    q = np.concatenate([x[::500], draw.normal(4, 4, (30, 4)), [[np.nan, 0, 0, 0]]])
+    at, pack = tree.packs_within_reach(q, 5)
+    ids = {r["pack"]: set(r["ids"]) for r in tree.packs.collect()}
+    assert sum(map(len, ids.values())) == len(x) and max(map(len, ids.values())) < 1000
+    ranked = train.sort_values("sample_id")
+    for i in range(len(q) - 1):
+        near = set(ranked["sample_id"].to_numpy()[np.argsort(np.sqrt(((ranked[FEATURES].to_numpy() - q[i]) ** 2).sum(1)), kind="stable")[:5]])
+        assert near <= set().union(*(ids[p] for p in pack[at == i]))
+    assert (at == len(q) - 1).sum() == len(ids)  # nothing is known of a distance that isn't a number
+    seen = [sum(len(ids[p]) for p in pack[at == i]) for i in range(22)]
+    assert np.median(seen) < len(x) / 3
