@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsense.operators import hierarchy as H
+from fieldsense.operators import intervals
 from fieldsense.operators import series as S
 from fieldsense.sources.tables import read_table
 
@@ -48,6 +49,11 @@ def counter_irate(spark: SparkSession, folder: str, step_seconds: float = 10.0,
                            lookback_seconds)
 
 
+def service_requests_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests served per hour by each service and response class, from counters that start again."""
+    return intervals.hourly_increase(read_table(spark, folder, "counter_samples"), COUNTER_SERIES).withColumnRenamed("increase", "requests")
+
+
 def board_running_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Running count, sum and mean of each board's temperature."""
     out = S.running_mean(read_table(spark, folder, "board_samples"), "temp1", ["board_id"])

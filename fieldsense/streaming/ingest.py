@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fieldsense.session import read_parquet_or_none
 from fieldsense.sources import messages as M
-from fieldsense.streaming.runner import foreach_batch
+from fieldsense.streaming.runner import foreach_batch, trigger
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, store: str, quarantine: str) -> None:
@@ -50,3 +51,16 @@ def start_three_stores(spark: SparkSession, messages: DataFrame, root: str, avai
     return [start_ingest(spark, messages, f"{root}/{s}/store", f"{root}/{s}/quarantine", f"{root}/{s}/_checkpoint",
                          None, available_now)
             for s in ("ingest", "query", "analytics")]
+
+
+def start_rejections(messages: DataFrame, rejected: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log the offset, arrival and reason of every unreadable message as it streams in."""
+    bad = M.quarantined(M.decode_sensor_messages(messages, distinct=False)).select("topic_offset", "received_at", "reason")
+    return trigger(bad.writeStream.format("parquet").option("path", rejected).option("checkpointLocation", checkpoint)
+                   .outputMode("append"), available_now).start()
+
+
+def rejections_per_minute(spark: SparkSession, rejected: str) -> DataFrame:
+    """Messages rejected per minute of arrival; one delivered several times counts once, a late one in its own minute."""
+    rows = spark.read.schema("topic_offset long, received_at timestamp, reason string").parquet(rejected).dropDuplicates(["topic_offset"])
+    return rows.groupBy(F.date_trunc("minute", "received_at").alias("window_start")).agg(F.count(F.lit(1)).alias("rejected"))

@@ -1,45 +1,44 @@
-"""Per-minute latency metrics kept current on a stream.
+"""Per-minute latency metrics kept current on a stream, however late a point comes.
 
-A watermark on the point time bounds the window state; windows are
-aggregated in the state store and every micro-batch upserts the windows it
-changed into the snapshot of its batch id (update mode), so the snapshot
-always holds the current value of every window seen.
+Counts, sums and maxima of a window can be added up at any time, so every
+micro-batch appends those of its own points, with its batch number. Readers
+merge them. A batch that is repeated after a failure has the same points and
+writes the same rows again, which count once. No window has to be kept open, so
+no point is ever too late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fieldsense.operators.keyed import latest_by_key
 from fieldsense.operators.series import is_error
-from fieldsense.sources.store import Snapshots
 from fieldsense.streaming.runner import foreach_batch
 
-METRIC_COLUMNS = ["window_start", "window_end", "requests", "errors", "mean_ms", "max_ms"]
+PARTS = "batch long, window_start timestamp, window_end timestamp, requests long, errors long, total_ms double, max_ms double"
 
 
-def window_metrics(points: DataFrame, every: str = "1 minute", delay: str = "30 days", ok: str = "200") -> DataFrame:
-    """Streaming per-window requests, errors, mean and max. ``delay`` is how late a point may arrive."""
+def window_parts(points: DataFrame, every: str = "1 minute", ok: str = "200") -> DataFrame:
+    """What ``points`` add to each window."""
     err = is_error(F.col("response"), ok) & F.col("value").isNotNull()
-    return points.withWatermark("time", delay).groupBy(F.window("time", every)).agg(
-        F.count("value").alias("requests"), F.count_if(err).alias("errors"),
-        F.avg("value").alias("mean_ms"), F.max("value").alias("max_ms")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "requests", "errors", "mean_ms", "max_ms")
-
-
-def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, snaps: Snapshots) -> None:
-    prev = snaps.read()
-    rows = batch.select(*METRIC_COLUMNS).withColumn("__v", F.lit(batch_id))
-    if prev is not None:
-        rows = rows.unionByName(prev.select(*METRIC_COLUMNS).withColumn("__v", F.lit(-1)))
-    snaps.commit(latest_by_key(rows, "window_start", "__v", METRIC_COLUMNS[1:]).select(*METRIC_COLUMNS),
-                 version=batch_id)
-
-
-def start_window_metrics(spark: SparkSession, points: DataFrame, root: str, checkpoint: str,
-                         every: str = "1 minute", delay: str = "30 days", available_now: bool = True):
-    snaps = Snapshots(spark, root)
-    return foreach_batch(window_metrics(points, every, delay), lambda b, i: _upsert(spark, b, i, snaps), checkpoint,
-                         None, available_now, output_mode="update")
+    return points.groupBy(F.window("time", every).alias("w")).agg(
+        F.count("value").alias("requests"), F.count_if(err).alias("errors"), F.sum("value").alias("total_ms"), F.max("value").alias("max_ms")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests", "errors", "total_ms", "max_ms")
+
+
+def start_window_metrics(points: DataFrame, parts: str, checkpoint: str, every: str = "1 minute", available_now: bool = True) -> StreamingQuery:
+    """Append every batch's share of the windows to the table at ``parts``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = window_parts(batch, every).select(F.lit(batch_id).cast("long").alias("batch"), "*")
+        rows.write.mode("append").parquet(parts)
+
+    return foreach_batch(points, add, checkpoint, None, available_now)
+
+
+def window_metrics(spark: SparkSession, parts: str) -> DataFrame:
+    """Requests, errors, mean and maximum of every window so far."""
+    each = spark.read.schema(PARTS).parquet(parts).dropDuplicates(["batch", "window_start"])
+    return each.groupBy("window_start", "window_end").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
+        F.try_divide(F.sum("total_ms"), F.sum("requests")).alias("mean_ms"), F.max("max_ms").alias("max_ms"))

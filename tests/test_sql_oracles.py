@@ -12,7 +12,7 @@ import pytest
 
 from compare import SQL_DIR, assert_same_rows, expected_sql, rows_of
 
-PLAN_MODULES = ["sensor_queries", "ingest", "classifier", "commands", "monitoring", "parameters", "learning"]
+PLAN_MODULES = ["sensor_queries", "ingest", "classifier", "commands", "devices", "monitoring", "parameters", "learning"]
 
 
 def _jobs():
