@@ -37,6 +37,15 @@ def parse(payload: Column) -> Column:
     return F.when(second == digest, F.call_function("variant_get", listed, F.lit("$[0]")))
 
 
+def parsed_once(payload: Column) -> Column:
+    """:func:`parse` as a column of its own, also for filters on the fields.
+
+    Filters move below a plain column and repeat its expression for every
+    field they read; they stay above an exploded one.
+    """
+    return F.explode(F.array(parse(payload)))
+
+
 def trimmed(s: Column) -> Column:
     """Text without white space at its ends."""
     return F.trim(s, F.lit(WHITE_SPACE))

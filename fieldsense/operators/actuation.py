@@ -34,7 +34,7 @@ def decode_command_messages(messages: DataFrame, distinct: bool = True) -> DataF
     # the typed values are then cheap string work on those columns
     # redelivered copies are identical rows: a plain distinct keeps one per offset
     parsed = (messages.distinct() if distinct else messages).select(
-        "msg_offset", "channel", "received_at", "payload", J.parse(F.col("payload")).alias("__v"))
+        "msg_offset", "channel", "received_at", "payload", J.parsed_once(F.col("payload")).alias("__v"))
     v = F.col("__v")
     fields = parsed.select(
         "msg_offset", "channel", "received_at", "payload", v.isNull().alias("__not_json"),

@@ -34,7 +34,7 @@ def decode_sensor_messages(messages: DataFrame, distinct: bool = True) -> DataFr
     src = messages.distinct() if distinct else messages
     # one pass extracts every field once (as text, or its JSON type);
     # the typed values are then cheap string work on those columns
-    parsed = src.select("topic_offset", "received_at", "payload", "topic", J.parse(F.col("payload")).alias("__v"))
+    parsed = src.select("topic_offset", "received_at", "payload", "topic", J.parsed_once(F.col("payload")).alias("__v"))
     v = F.col("__v")
     fields = parsed.select(
         "topic_offset", "received_at", "payload", "topic", v.isNull().alias("__not_json"),
