@@ -37,6 +37,8 @@ GROUPS, MORE_GROUPS, MOST_GROUPS = 64, 256, 1024
 LARGE = 3000
 #: Points in a leaf and boxes in a node of the tree.
 FANOUT = 16
+#: So many pairs of boxes are split at a time, and so many pairs of points are held, to bound memory.
+BOX_PAIRS, HELD_PAIRS = 256, 500_000
 #: Larger groups of points are joined block by block, each pair of blocks in a task of its own.
 BLOCK_POINTS = 4096
 #: So many of the most frequent shingles are tried last.
@@ -87,39 +89,39 @@ def points(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> D
         make, "doc_id long, row long, n_shingles long, digest binary, counts binary, keys array<long>")
 
 
-def close_pairs(sizes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def close_pairs(sizes: np.ndarray, counts: np.ndarray, percent: int):
     """Pairs of points (i, j) that may be similar enough, and how much of the union they can share at most.
 
     ``sizes`` must ascend. The tree packs neighbours in size, then in their
     first coordinates, into boxes; pairs of boxes are split until they fail
-    the bound or are leaves.
+    the bound or are leaves. The pairs come in parts, as a group of similar
+    points has too many to hold at once.
     """
-    def may_link(low_a, high_a, top_a, low_b, high_b, top_b):
-        shared = np.minimum(top_a, top_b).sum(-1, dtype=np.int64)
-        return (100 * high_a >= percent * low_b) & (100 * high_b >= percent * low_a) & ((100 + percent) * shared >= percent * (low_a + low_b))
-
     levels = [(sizes, sizes, counts)]
     while len(levels[-1][0]) > 1:
         low, high, top = levels[-1]
         cuts = np.arange(0, len(low), FANOUT)
         levels.append((np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts), np.maximum.reduceat(top, cuts)))
-    a = b = np.zeros(1, np.int64)
-    for level in range(len(levels) - 2, -1, -1):
+    step = np.arange(FANOUT)
+
+    def split(level: int, a: np.ndarray, b: np.ndarray):
         low, high, top = levels[level]
-        step = np.arange(FANOUT)
-        kept = []
-        for at in range(0, len(a), 512):  # so many pairs of boxes at a time, to bound memory
-            x = np.repeat(a[at:at + 512, None] * FANOUT + step, FANOUT, axis=1).ravel()
-            y = np.tile(b[at:at + 512, None] * FANOUT + step, FANOUT).ravel()
+        for at in range(0, len(a), BOX_PAIRS):
+            x = np.repeat(a[at:at + BOX_PAIRS, None] * FANOUT + step, FANOUT, axis=1).ravel()
+            y = np.tile(b[at:at + BOX_PAIRS, None] * FANOUT + step, FANOUT).ravel()
             fit = (x < len(low)) & (y < len(low)) & ((x < y) if level == 0 else (x <= y))
             x, y = x[fit], y[fit]
-            fit = may_link(low[x], high[x], top[x], low[y], high[y], top[y])
-            kept.append((x[fit], y[fit]))
-        a, b = (np.concatenate(c) for c in zip(*kept)) if kept else (a[:0], b[:0])
-    if len(sizes) < 2:
-        return a[:0], b[:0], np.zeros(0)
-    shared = np.minimum(counts[a], counts[b]).sum(-1, dtype=np.int64)
-    return a, b, shared / (sizes[a] + sizes[b] - shared)
+            shared = np.minimum(top[x], top[y]).sum(-1, dtype=np.int64)
+            fit = ((100 * high[x] >= percent * low[y]) & (100 * high[y] >= percent * low[x])
+                   & ((100 + percent) * shared >= percent * (low[x] + low[y])))
+            x, y, shared = x[fit], y[fit], shared[fit]
+            if level:
+                yield from split(level - 1, x, y)
+            elif len(x):
+                yield x, y, shared / (sizes[x] + sizes[y] - shared)
+
+    if len(levels) > 1:
+        yield from split(len(levels) - 2, np.zeros(1, np.int64), np.zeros(1, np.int64))
 
 
 def folded(counts: np.ndarray, groups: int) -> np.ndarray:
@@ -130,8 +132,8 @@ def folded(counts: np.ndarray, groups: int) -> np.ndarray:
 def second_look(sizes: np.ndarray, counts: np.ndarray, large: dict[int, np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether pairs still pass the bound with all coordinates; ``large`` has the points of large sets."""
     least = -(-percent * (sizes[a] + sizes[b]) // (100 + percent))
-    fits = np.concatenate([np.minimum(counts[a[i:i + 65536]], counts[b[i:i + 65536]]).sum(1, dtype=np.int64) >= least[i:i + 65536]
-                           for i in range(0, len(a), 65536)] or [np.ones(0, bool)])
+    fits = np.concatenate([np.minimum(counts[a[i:i + 16384]], counts[b[i:i + 16384]]).sum(1, dtype=np.int64) >= least[i:i + 16384]
+                           for i in range(0, len(a), 16384)] or [np.ones(0, bool)])
     if large:
         for k in np.flatnonzero(fits):
             x, y = large.get(int(a[k])), large.get(int(b[k]))
@@ -160,6 +162,24 @@ def spanning(n: int, a: np.ndarray, b: np.ndarray, closeness: np.ndarray) -> np.
     return np.array(chosen, np.int64)
 
 
+def closest_spanning(n: int, parts) -> tuple[np.ndarray, np.ndarray]:
+    """What ``spanning`` chooses from all ``parts`` (a, b, closeness): a pair that some of them can spare isn't needed later."""
+    held, size = [], 0
+
+    def reduced():
+        a, b, close = (np.concatenate(c) for c in zip(*held))
+        pick = spanning(n, a, b, close)
+        return a[pick], b[pick], close[pick]
+
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > HELD_PAIRS + n:
+            held = [reduced()]
+            size = len(held[0][0])
+    return reduced()[:2] if held else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
 def candidates(sets: DataFrame, percent: int, across: bool) -> DataFrame:
     """Distinct pairs of nodes that share a rare shingle and pass the bound.
 
@@ -193,17 +213,23 @@ def candidates(sets: DataFrame, percent: int, across: bool) -> DataFrame:
         for lo, hi in zip(cuts[:-1], cuts[1:]):
             if across and (component[lo:hi] == component[lo]).all():
                 continue
-            a, b, close = close_pairs(sizes[lo:hi], counts[lo:hi], percent)
             large = {i: p for i, p in enumerate(each[lo:hi]) if len(p) > MORE_GROUPS}
-            fits = second_look(sizes[lo:hi], fine[lo:hi], large, a, b, percent)
-            a, b, close = a[fits], b[fits], close[fits]
-            if across:
-                pick = component[lo + a] != component[lo + b]
-            else:
-                pick = spanning(hi - lo, a, b, close)
-            x, y = node[lo + a[pick]], node[lo + b[pick]]
-            found.update(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist()))
-        return found
+
+            def fitting():
+                for a, b, close in close_pairs(sizes[lo:hi], counts[lo:hi], percent):
+                    if across:
+                        apart = component[lo + a] != component[lo + b]
+                        a, b, close = a[apart], b[apart], close[apart]
+                    fits = second_look(sizes[lo:hi], fine[lo:hi], large, a, b, percent)
+                    yield a[fits], b[fits], close[fits]
+
+            for a, b in (part[:2] for part in fitting()) if across else [closest_spanning(hi - lo, fitting())]:
+                x, y = node[lo + a], node[lo + b]
+                found.update(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist()))
+                if len(found) > HELD_PAIRS:
+                    yield found
+                    found = set()
+        yield found
 
     def search(batches):
         rest = None
@@ -222,9 +248,8 @@ def candidates(sets: DataFrame, percent: int, across: bool) -> DataFrame:
         if rest is not None:
             yield from as_batches(pairs_of(rest))
 
-    def as_batches(found):
-        if found:
-            a, b = zip(*found)
+    def as_batches(parts):
+        for a, b in (zip(*found) for found in parts if found):
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return met.mapInArrow(search, "a long, b long").distinct()
