@@ -4,7 +4,7 @@ Each step needs a pass over the rows (the gradient is not a function of a
 fixed sufficient statistic). Two execution paths give the same steps:
 
 * distributed: every step is one Spark aggregation of the gradient sums over
-  the cached rows, with the current weights as constants in the plan;
+  the cached rows, with the current weights as one literal in the plan;
 * in-memory: when the training set is below a stated row bound, its feature
   matrix (at most ``max_local_rows`` x d doubles) is fetched once through
   Arrow and the steps run in NumPy. A fixed 2000-step schedule would
@@ -66,40 +66,63 @@ def _linear(features: Sequence[str], w: np.ndarray, b: float) -> Column:
     return z
 
 
-def descend_distributed(df: DataFrame, features: Sequence[str], y_col: str, k: int, rate: float,
-                        steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Same steps with one Spark aggregation per step over cached rows."""
+def _softmax_terms(zs: Sequence[Column]) -> list[Column]:
+    zmax = F.greatest(*zs) if len(zs) > 1 else zs[0]
+    es = [F.exp(z - zmax) for z in zs]
+    total = sum(es[1:], es[0])
+    return [e / total for e in es]
+
+
+def descend_groups(df: DataFrame, features: Sequence[str], y_col: str, k: int, rate: float, steps: int,
+                   group: str) -> dict:
+    """Same steps with one Spark aggregation per step over cached rows, for every value of ``group`` at once.
+
+    All weights are one literal, so that Spark compiles the step only once.
+    """
     d = len(features)
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(y_col).alias("__y")).persist()
-    n = rows.count()
+    rows = df.select(F.col(group).alias("__g"), F.col(y_col).alias("__y"), *[F.col(c).cast("double").alias(c) for c in features]).persist()
     try:
-        if k == 1:
-            w, b = np.zeros(d), 0.0
-            for _ in range(steps if n else 0):
-                r = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(features, w, b))) - F.col("__y")
-                s = rows.agg(*[F.sum(r * F.col(c)) for c in features], F.sum(r)).first()
-                w = w - rate * np.array(s[:d]) / n
-                b = b - rate * s[d] / n
-            return w, np.array([b])
-        w, b = np.zeros((k, d)), np.zeros(k)
-        for _ in range(steps if n else 0):
-            zs = [_linear(features, w[j], b[j]) for j in range(k)]
-            zmax = F.greatest(*zs) if k > 1 else zs[0]
-            es = [F.exp(z - zmax) for z in zs]
-            tot = sum(es[1:], es[0])
-            aggs = []
+        sizes = {r["__g"]: r["count"] for r in rows.groupBy("__g").count().collect()}
+        weights = {g: np.zeros((k, d + 1)) for g in sizes}
+        for _ in range(steps if sizes else 0):
+            table = F.create_map(*[c for g, w in weights.items() for c in (F.lit(g), F.lit(w.ravel().tolist()))])
+            own = F.element_at(table, F.col("__g"))
+            zs = []
             for j in range(k):
-                r = es[j] / tot - F.when(F.col("__y") == j, 1.0).otherwise(0.0)
-                aggs += [F.sum(r * F.col(c)) for c in features] + [F.sum(r)]
-            s = rows.agg(*aggs).first()
-            g = np.array(s).reshape(k, d + 1)
-            w = w - rate * g[:, :d] / n
-            b = b - rate * g[:, d] / n
-        return w, b
+                z = own[j * (d + 1) + d]
+                for i, c in enumerate(features):
+                    z = z + F.col(c) * own[j * (d + 1) + i]
+                zs.append(z)
+            if k == 1:
+                errors = [F.lit(1.0) / (F.lit(1.0) + F.exp(-zs[0])) - F.col("__y")]
+            else:
+                errors = [p - F.when(F.col("__y") == j, 1.0).otherwise(0.0) for j, p in enumerate(_softmax_terms(zs))]
+            sums = rows.groupBy("__g").agg(*[F.sum(s) for r in errors for s in (*[r * F.col(c) for c in features], r)])
+            for r in sums.collect():
+                weights[r[0]] = weights[r[0]] - rate * np.array(r[1:]).reshape(k, d + 1) / sizes[r[0]]
+        return {g: (w[0, :d] if k == 1 else w[:, :d], w[:, d]) for g, w in weights.items()}
     finally:
         rows.unpersist()
 
 
+def descend_distributed(df: DataFrame, features: Sequence[str], y_col: str, k: int, rate: float,
+                        steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`descend_groups` for a single model."""
+    found = descend_groups(df.withColumn("__one", F.lit(1)), features, y_col, k, rate, steps, "__one")
+    return found.get(1, (np.zeros(len(features) if k == 1 else (k, len(features))), np.zeros(k)))
+
+
+def fit_groups(df: DataFrame, features: Sequence[str], y_col: str, group: str, k: int = 1, rate: float = 0.0005,
+               steps: int = 2000, max_local_rows: int = MAX_LOCAL_ROWS) -> dict:
+    """:func:`fit` for every value of ``group`` in the same jobs: ``{value: (weights, biases)}``."""
+    if df.count() > max_local_rows:
+        return descend_groups(df, features, y_col, k, rate, steps, group)
+    pdf = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(y_col).alias("__y"),
+                    F.col(group).alias("__g")).toPandas()
+    return {g: descend_local(part[list(features)].to_numpy(dtype="float64"), part["__y"].to_numpy(dtype="float64"), k, rate, steps)
+            for g, part in pdf.groupby("__g")}
+
+
 def fit(df: DataFrame, features: Sequence[str], y_col: str, k: int = 1, rate: float = 0.0005, steps: int = 2000,
         max_local_rows: int = MAX_LOCAL_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """Weights and biases after ``steps`` full-batch steps from zero.
@@ -107,13 +130,8 @@ def fit(df: DataFrame, features: Sequence[str], y_col: str, k: int = 1, rate: fl
     ``k == 1`` fits a logistic model on a 0/1 target; ``k > 1`` a softmax
     model on class indices ``0..k-1``.
     """
-    n = df.count()
-    if n <= max_local_rows:
-        pdf = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(y_col).alias("__y")).toPandas()
-        x = pdf[list(features)].to_numpy(dtype="float64")
-        y = pdf["__y"].to_numpy(dtype="float64")
-        return descend_local(x, y, k, rate, steps)
-    return descend_distributed(df, features, y_col, k, rate, steps)
+    found = fit_groups(df.withColumn("__one", F.lit(1)), features, y_col, "__one", k, rate, steps, max_local_rows)
+    return found.get(1, (np.zeros(len(features) if k == 1 else (k, len(features))), np.zeros(k)))
 
 
 def logistic_probability(features: Sequence[str], w: np.ndarray, b: float) -> Column:
@@ -121,11 +139,7 @@ def logistic_probability(features: Sequence[str], w: np.ndarray, b: float) -> Co
 
 
 def softmax_probabilities(features: Sequence[str], w: np.ndarray, b: np.ndarray) -> list[Column]:
-    zs = [_linear(features, w[j], b[j]) for j in range(len(b))]
-    zmax = F.greatest(*zs) if len(zs) > 1 else zs[0]
-    es = [F.exp(z - zmax) for z in zs]
-    tot = sum(es[1:], es[0])
-    return [e / tot for e in es]
+    return _softmax_terms([_linear(features, w[j], b[j]) for j in range(len(b))])
 
 
 def argmax_index(ps: Sequence[Column]) -> Column:

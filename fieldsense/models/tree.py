@@ -9,6 +9,10 @@ places, then the earlier feature, then the lower threshold). Only the
 level's node decisions are materialised; rows then move to their child
 node by one join. Several trees (cross-validation folds) grow in the same
 passes, keyed by a model column.
+
+A split already tells the class counts of both children, so one pass per
+level also settles which children are leaves; their rows are dropped. No
+node, however small or large, is grown by a single task.
 """
 
 from __future__ import annotations
@@ -17,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fieldsense.functions.ordered import running_sums
 from fieldsense.functions.vectors import entropy_bits
@@ -28,11 +31,6 @@ GAIN_DIGITS = 12
 # Levels between reliable checkpoints of the rows being routed down the tree.
 CHECKPOINT_EVERY = 8
 
-# Nodes with at most this many rows grow their whole subtree inside one task.
-LOCAL_NODE_ROWS = 200_000
-
-NODE_COLUMNS = ["path", "depth", "is_leaf", "feature", "threshold", "label", "n"]
-
 
 def classes_of(df: DataFrame, label: str = "label", limit: int = 10_000) -> list[str]:
     """Sorted distinct labels (a classification target has few of them)."""
@@ -42,37 +40,53 @@ def classes_of(df: DataFrame, label: str = "label", limit: int = 10_000) -> list
     return sorted(vals)
 
 
+def drawn_features(node: Sequence[str], n_feats: int, n: int, seed: int) -> Column:
+    """``n_feats`` of the features 0..n-1 in ascending order, drawn anew for every node.
+
+    The draw is ranked by a hash of the seed and the node, so it is repeatable
+    and every choice is equally likely.
+    """
+    ranked = F.array_sort(F.array(*[F.struct(F.xxhash64(F.lit(seed), *node, F.lit(i)).alias("h"), F.lit(i).alias("i"))
+                                    for i in range(n)]))
+    return F.array_sort(F.transform(F.slice(ranked, 1, n_feats), lambda r: r["i"]))
+
+
 def _counts(classes: Sequence[str], label: str) -> list[Column]:
     return [F.count_if(F.col(label) == F.lit(c)).alias(f"c{i}") for i, c in enumerate(classes)]
 
 
-def _majority(classes: Sequence[str], prefix: str = "c") -> Column:
+def _majority(classes: Sequence[str], counts: Column) -> Column:
     """Label with the largest count; ties to the lowest label (classes are sorted)."""
-    best = F.array_max(F.array(*[F.struct(F.col(f"{prefix}{i}").alias("c"), F.lit(-i).alias("neg_i"))
-                                 for i in range(len(classes))]))
-    return F.element_at(F.array(*[F.lit(c) for c in classes]), (-best["neg_i"] + 1).cast("int"))
+    return F.element_at(F.array(*[F.lit(c) for c in classes]), F.array_position(counts, F.array_max(counts)).cast("int"))
 
 
 def split_candidates(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
-                     classes: Sequence[str], max_rows: int | None = None) -> DataFrame:
+                     classes: Sequence[str], max_rows: int | None = None, drawn: Column | None = None,
+                     counts: str | None = None) -> DataFrame:
     """Every candidate ``feature <= value`` of every node with its left size and gain.
 
     ``rows`` has ``keys`` (tree and node identifiers), the features and the
-    label. Output: keys, ``fidx``, ``threshold``, ``n``, ``n_left`` and
-    ``gain`` (0 when a side is empty).
+    label. Output: keys, ``fidx``, ``threshold``, ``n``, ``n_left``, ``gain``
+    (0 when a side is empty) and ``left`` and ``right``, the class counts of both sides.
+    ``drawn``, an array of feature numbers, restricts each node to its own choice.
+    With ``keys``, the column ``counts`` holds the class counts of the row's node;
+    without, all rows are one node and are counted here.
     """
     keys = list(keys)
     k = len(classes)
-    long = rows.select(*keys, F.col(label).alias("__y"), F.posexplode(
-        F.array(*[F.col(f).cast("double") for f in features])).alias("fidx", "threshold"))
-    per_value = long.groupBy(*keys, "fidx", "threshold").agg(*_counts(classes, "__y"))
+    known = [counts] if counts else []
+    values = F.array(*[F.col(f).cast("double") for f in features])
+    if drawn is None:
+        long = rows.select(*keys, F.col(label).alias("__y"), *known, F.posexplode(values).alias("fidx", "threshold"))
+    else:
+        long = rows.select(*keys, F.col(label).alias("__y"), *known, F.inline(F.transform(drawn, lambda i: F.struct(
+            i.alias("fidx"), F.element_at(values, i + 1).alias("threshold")))))
+    per_value = long.groupBy(*keys, "fidx", "threshold").agg(*_counts(classes, "__y"), *[F.first(c).alias(c) for c in known])
     cum = running_sums(per_value, [*keys, "fidx"], [F.col("threshold").asc()], F.col("threshold"),
                        {f"l{i}": F.col(f"c{i}") for i in range(k)},
                        max_rows=None if max_rows is None else max_rows * len(features))
-    if keys:
-        totals = per_value.where(F.col("fidx") == 0).groupBy(*keys).agg(
-            *[F.sum(f"c{i}").alias(f"t{i}") for i in range(k)])
-        j = cum.join(totals, on=keys)
+    if counts:
+        j = cum.select("*", *[F.col(counts)[i].alias(f"t{i}") for i in range(k)])
     else:
         # a single node: its class totals are k numbers, used as constants
         t = per_value.where(F.col("fidx") == 0).agg(*[F.sum(f"c{i}").alias(f"t{i}") for i in range(k)]).first()
@@ -88,7 +102,8 @@ def split_candidates(rows: DataFrame, keys: Sequence[str], features: Sequence[st
     h_r = entropy_bits([F.col(f"r{i}") for i in range(k)], nr)
     gain = h_all - (F.col("n_left") / F.col("n")) * h_l - (nr / F.col("n")) * F.when(nr > 0, h_r).otherwise(0.0)
     return j.select(*keys, "fidx", "threshold", "n", "n_left",
-                    F.when((F.col("n_left") > 0) & (nr > 0), gain).otherwise(F.lit(0.0)).alias("gain"))
+                    F.when((F.col("n_left") > 0) & (nr > 0), gain).otherwise(F.lit(0.0)).alias("gain"),
+                    *[F.array(*[F.col(f"{side[0]}{i}") for i in range(k)]).alias(side) for side in ("left", "right")])
 
 
 def best_of(candidates: DataFrame, keys: Sequence[str], require_two_sides: bool = True) -> DataFrame:
@@ -98,39 +113,14 @@ def best_of(candidates: DataFrame, keys: Sequence[str], require_two_sides: bool
         c = c.where(F.col("n_left") < F.col("n"))
     rounded = F.round(F.col("gain"), GAIN_DIGITS)
     return c.groupBy(*keys).agg(F.min_by(
-        F.struct(F.col("fidx"), F.col("threshold"), rounded.alias("gain")),
+        F.struct(F.col("fidx"), F.col("threshold"), rounded.alias("gain"), F.col("left"), F.col("right")),
         F.struct((-rounded).alias("neg_gain"), F.col("fidx"), F.col("threshold"))).alias("__b")).where("__b is not null").select(
         *keys, "__b.*")
 
 
-def _finish_small_nodes(rows: DataFrame, small: DataFrame, features: list[str], label: str, classes: list[str],
-                        mkeys: list[str], max_depth: int, min_samples_split: int) -> DataFrame:
-    """Grow the subtrees of the given small nodes, one pandas group per node."""
-    from fieldsense.models import tree_local
-    from fieldsense.session import ship_package
-
-    ship_package(rows.sparkSession)
-    keys = [*mkeys, "path"]
-    sub = rows.join(small.select(*keys, F.col("depth").alias("__depth")), on=keys).select(
-        *mkeys, "path", "__depth", *[F.col(f).cast("double").alias(f) for f in features],
-        F.col(label).alias("__label"))
-    schema = T.StructType(
-        [rows.schema[c] for c in mkeys]
-        + [T.StructField("path", T.StringType()), T.StructField("depth", T.IntegerType()),
-           T.StructField("is_leaf", T.BooleanType()), T.StructField("fidx", T.IntegerType()),
-           T.StructField("threshold", T.DoubleType()), T.StructField("majority", T.StringType()),
-           T.StructField("n", T.LongType())])
-
-    def grow(pdf):
-        out = tree_local.grow_group(pdf, features, classes, mkeys, max_depth, min_samples_split)
-        return out[[f.name for f in schema.fields]]
-
-    return sub.groupBy(*keys).applyInPandas(grow, schema)
-
-
 def fit(df: DataFrame, features: Sequence[str], label: str = "label", model_col: str | None = None,
         max_depth: int = 100, min_samples_split: int = 2, classes: Sequence[str] | None = None,
-        local_node_rows: int | None = None) -> DataFrame:
+        n_feats: int | None = None, seed: int = 1234) -> DataFrame:
     """Grow entropy trees; returns one row per node.
 
     ``df`` holds complete training rows (features and label present). With
@@ -139,75 +129,71 @@ def fit(df: DataFrame, features: Sequence[str], label: str = "label", model_col:
     ``min_samples_split`` rows, or when no split leaves both sides non-empty;
     a leaf takes the majority label, ties to the lowest.
 
-    Nodes with at most ``local_node_rows`` rows (a bound on one task's
-    input) are finished in one ``applyInPandas`` pass grouped by node; the
-    levels above them are grown with distributed aggregations.
+    With ``n_feats`` every node looks at that many features only, drawn at
+    random (see :func:`drawn_features`), and the result has the column
+    ``drawn`` with their names (null for nodes that drew none).
     """
-    local_node_rows = LOCAL_NODE_ROWS if local_node_rows is None else local_node_rows
     features = list(features)
     classes = list(classes) if classes is not None else classes_of(df, label)
-    k = len(classes)
     mkeys = [model_col] if model_col else []
     keys = [*mkeys, "path"]
-    n_rows = df.count()
-    rows = df.select(*mkeys, *features, label).withColumn("path", F.lit("")).persist()
-    levels, finished = [], []
-    previous = None
-    depth = 0
+    values = F.array(*features)
+    drawn = None if n_feats is None else drawn_features(keys, n_feats, len(features), seed)
+
+    def open_at(depth: int, counts: Column) -> Column:
+        total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, c: a + c)
+        mixed = F.size(F.filter(counts, lambda c: c > 0)) > 1
+        return F.lit(depth < max_depth) & mixed & (total >= min_samples_split)
+
+    every = df.select(*mkeys, *[F.col(f).cast("double").alias(f) for f in features], label, F.lit("").alias("path")).persist()
+    n_rows = every.count()
+    roots = cut_lineage(every.groupBy(*keys).agg(F.array(*_counts(classes, label)).alias("counts")))
+    # every row carries the class counts of its node
+    rows = every.join(roots.where(open_at(0, F.col("counts"))), on=keys).persist()
+    held, levels, depth = [every, rows], [], 0
     try:
         while True:
-            stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *_counts(classes, label))
-            nonzero = sum((F.when(F.col(f"c{i}") > 0, 1).otherwise(0) for i in range(k)), F.lit(0))
-            stats = stats.withColumn("majority", _majority(classes)).withColumn(
-                "stop", (F.lit(depth) >= F.lit(max_depth)) | (nonzero <= 1) | (F.col("n") < F.lit(min_samples_split)))
-            if local_node_rows > 0:
-                # every small open node (and its whole subtree) is finished in one task
-                small = stats.where(~F.col("stop") & (F.col("n") <= F.lit(local_node_rows))).select(
-                    *keys, F.lit(depth).cast("int").alias("depth"))
-                small = cut_lineage(small)
-                if not small.isEmpty():
-                    finished.append(cut_lineage(_finish_small_nodes(
-                        rows, small, features, label, classes, mkeys, max_depth, min_samples_split)))
-                    stats = stats.join(small.select(*keys), on=keys, how="left_anti")
-            open_nodes = stats.where(~F.col("stop")).select(*keys)
-            cand_rows = rows.join(open_nodes, on=keys, how="left_semi")
-            best = best_of(split_candidates(cand_rows, keys, features, label, classes, max_rows=n_rows), keys)
-            level = stats.join(best, on=keys, how="left").select(
-                *mkeys, "path", F.lit(depth).cast("int").alias("depth"),
-                (F.col("stop") | F.col("fidx").isNull()).alias("is_leaf"),
-                "fidx", "threshold", "majority", F.col("n").cast("long").alias("n"))
-            # the level table (one row per node) is stored, so the next level's
-            # plan starts from it instead of repeating this level's lineage
-            level = cut_lineage(level)
-            levels.append(level)
-            splits = level.where(~F.col("is_leaf")).select(*keys, "fidx", "threshold")
-            done = splits.isEmpty()
+            best = best_of(split_candidates(rows, keys, features, label, classes, n_rows, drawn, "counts"), keys)
+            # the level's splits are stored, so the next level's plan starts
+            # from them instead of repeating this level's lineage
+            splits = cut_lineage(best.drop("gain"))
+            levels.append(splits)
             # this level's pass has read ``rows``; the level above them is no longer needed
-            if previous is not None:
-                previous.unpersist()
-            if done:
-                break
-            previous = rows
-            value = F.element_at(F.array(*[F.col(f).cast("double") for f in features]),
-                                 (F.col("fidx") + 1).cast("int"))
-            rows = rows.join(splits, on=keys).withColumn(
-                "path", F.concat(F.col("path"), F.when(value <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R")))
-            ).drop("fidx", "threshold")
+            while len(held) > 1:
+                held.pop(0).unpersist()
             depth += 1
-            # rows move down one level per pass; cut their lineage every few levels
+            goes_left = F.element_at(values, F.col("fidx") + 1) <= F.col("threshold")
+            # rows move down one level per pass; those that reach a leaf are done
+            rows = rows.drop("counts").join(splits, on=keys).select(
+                *mkeys, *features, label, F.concat("path", F.when(goes_left, F.lit("L")).otherwise(F.lit("R"))).alias("path"),
+                F.when(goes_left, F.col("left")).otherwise(F.col("right")).alias("counts")).where(open_at(depth, F.col("counts")))
+            # their lineage is cut every few levels
             rows = cut_lineage(rows) if depth % CHECKPOINT_EVERY == 0 else rows.persist()
-        out = levels[0]
-        for lv in [*levels[1:], *finished]:
-            out = out.unionByName(lv)
-        out = cut_lineage(out)
+            held.append(rows)
+            if rows.isEmpty():
+                break
+        splits = levels[0]
+        for level in levels[1:]:
+            splits = splits.unionByName(level)
+        # every node is a root or one side of a split
+        sides = splits.select(*mkeys, F.inline(F.array(*[
+            F.struct(F.concat("path", F.lit(step)).alias("path"), F.col(side).alias("counts"))
+            for step, side in (("L", "left"), ("R", "right"))])))
+        out = cut_lineage(roots.unionByName(sides).join(splits.drop("left", "right"), on=keys, how="left").withColumn(
+            "depth", F.length("path")))
     finally:
-        rows.unpersist()
+        for table in held:
+            table.unpersist()
     names = F.array(*[F.lit(f) for f in features])
+    leaf = F.col("fidx").isNull()
+    asked = [] if drawn is None else [F.when(
+        (F.col("depth") < max_depth) & open_at(0, F.col("counts")),
+        F.transform(drawn, lambda i: F.element_at(names, i + 1))).alias("drawn")]
     return out.select(
-        *mkeys, "path", "depth", "is_leaf",
-        F.when(~F.col("is_leaf"), F.element_at(names, (F.col("fidx") + 1).cast("int"))).alias("feature"),
-        F.when(~F.col("is_leaf"), F.col("threshold")).alias("threshold"),
-        F.when(F.col("is_leaf"), F.col("majority")).alias("label"), "n")
+        *keys, "depth", leaf.alias("is_leaf"), *asked,
+        F.when(~leaf, F.element_at(names, F.col("fidx") + 1)).alias("feature"), "threshold",
+        F.when(leaf, _majority(classes, F.col("counts"))).alias("label"),
+        F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c).alias("n"))
 
 
 def predict(df: DataFrame, tree: DataFrame, features: Sequence[str], model_col: str | None = None,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsense.functions.vectors import all_present, feature_vector, scaled_features
+from fieldsense.models import classifiers as C
 from fieldsense.models import gradient as G
 from fieldsense.models import kmeans as KM
 from fieldsense.models import linear as L
@@ -21,7 +22,7 @@ from fieldsense.operators import knn
 from fieldsense.operators import profile as P
 from fieldsense.operators import sampling as S
 from fieldsense.schemas import MACHINE_FEATURES, MACHINE_TARGET, READING_COLUMNS
-from fieldsense.session import run_dir
+from fieldsense.session import cut_lineage, run_dir
 from fieldsense.sources.tables import read_table
 
 FEATURES = READING_COLUMNS
@@ -149,29 +150,41 @@ def decision_tree_predict(spark: SparkSession, folder: str) -> DataFrame:
     return pred.select("sample_id", "label", "predicted")
 
 
-def _fold_models(spark: SparkSession, folder: str, k: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Folded rows and one tree per fold, all folds grown in the same passes."""
-    rows = S.stratified_folds(training_rows(spark, folder), k=k)
-    # each row trains the k - 1 models of the other folds
-    train = rows.select("*", F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda m: m != F.col("fold")))
-                        .alias("model"))
-    trees = T.fit(train, FEATURES, "label", model_col="model")
-    return rows, trees
+def decision_tree_sampled_features(spark: SparkSession, folder: str, n_feats: int = 2, seed: int = 1234) -> DataFrame:
+    """Entropy tree whose nodes each look at a few features drawn at random, saved; one row per node."""
+    tree = T.fit(training_rows(spark, folder), FEATURES, "label", n_feats=n_feats, seed=seed)
+    return _save(tree, spark, "decision_tree_sampled_features")
+
+
+def _out_of_fold(spark: SparkSession, folder: str, classifiers: list[C.Classifier], k: int = 3) -> DataFrame:
+    rows = cut_lineage(S.stratified_folds(training_rows(spark, folder), k=k))
+    return C.out_of_fold(rows, classifiers, FEATURES, k)
 
 
 def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every training row predicted by the tree trained without its fold."""
-    rows, trees = _fold_models(spark, folder)
-    pred = T.predict(rows.withColumn("model", F.col("fold")), trees, FEATURES, model_col="model")
-    return pred.select("sample_id", "fold", "label", "predicted")
+    return _out_of_fold(spark, folder, [C.EntropyTree()]).drop("model")
+
+
+def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of 5-NN, entropy tree and softmax regression on the same three folds.
+
+    The out-of-fold predictions of every model are written to the work folder.
+    """
+    path = f"{run_dir(spark, 'compare_classifiers')}/predictions"
+    _out_of_fold(spark, folder, [C.NearestNeighbours(), C.EntropyTree(), C.Softmax(LOGISTIC_RATE, LOGISTIC_STEPS)]).write.parquet(path)
+    return _fold_accuracy(spark.read.parquet(path), "model", "fold")
+
+
+def _fold_accuracy(predictions: DataFrame, *keys: str) -> DataFrame:
+    return predictions.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("predicted")).alias("correct")).withColumn(
+        "accuracy", F.col("correct") / F.col("n"))
 
 
 def decision_tree_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of each fold's tree on its held-out fold."""
-    pred = out_of_fold_predictions(spark, folder)
-    return pred.groupBy("fold").agg(F.count(F.lit(1)).alias("n"),
-                                    F.count_if(F.col("label") == F.col("predicted")).alias("correct")).select(
-        "fold", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy"))
+    return _fold_accuracy(out_of_fold_predictions(spark, folder), "fold")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,6 +210,15 @@ def kmeans_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, centroid array<double>, n bigint")
 
 
+def kmeans_sampled_start(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, max_iter: int = 100) -> DataFrame:
+    """Lloyd's k-means of all complete stored readings from rows drawn at random, the same ones for the same seed."""
+    points = read_table(spark, folder, "readings").where(all_present(FEATURES))
+    start = KM.sampled_points(points, FEATURES, k, seed)
+    cents, _, counts, _ = KM.lloyd(points, FEATURES, start, max_iter)
+    rows = [(i, start[i].tolist(), cents[i].tolist(), int(counts[i])) for i in range(k)]
+    return spark.createDataFrame(rows, "cluster int, start array<double>, centroid array<double>, n bigint")
+
+
 def kmeans_assignments(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Cluster of every complete stored reading from the last assignment of the k-means rounds."""
     points = read_table(spark, folder, "readings").where(all_present(FEATURES))

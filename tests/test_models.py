@@ -13,7 +13,7 @@ from fieldsense.models import gradient as G
 from fieldsense.models import kmeans as KM
 from fieldsense.models import linear as L
 from fieldsense.models import tree as T
-from fieldsense.operators import knn
+from fieldsense.operators import knn, sampling
 from fieldsense.plans import learning
 from fieldsense.schemas import READING_COLUMNS
 
@@ -30,8 +30,8 @@ def _entropy(labels):
     return -sum((c / n) * np.log2(c / n) for c in Counter(labels).values() if c)
 
 
-def _grow(x, y, depth=0, path=""):
-    """Brute-force exact tree: every feature, every observed value, rescanning the node."""
+def _grow(x, y, depth=0, path="", drawn=None):
+    """Brute-force exact tree: every feature (or those drawn for the path), every observed value, rescanning the node."""
     labels = list(y)
     counts = Counter(labels)
     majority = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
@@ -39,7 +39,7 @@ def _grow(x, y, depth=0, path=""):
         return {path: ("leaf", majority, len(labels))}
     best = None
     h = _entropy(labels)
-    for f in range(x.shape[1]):
+    for f in range(x.shape[1]) if drawn is None else [FEATURES.index(c) for c in drawn[path]]:
         for t in sorted(set(x[:, f])):
             left = x[:, f] <= t
             nl, nr = left.sum(), (~left).sum()
@@ -53,24 +53,75 @@ def _grow(x, y, depth=0, path=""):
         return {path: ("leaf", majority, len(labels))}
     _, f, t, left = best
     out = {path: ("split", FEATURES[f], t, len(labels))}
-    out.update(_grow(x[left], y[left], depth + 1, path + "L"))
-    out.update(_grow(x[~left], y[~left], depth + 1, path + "R"))
+    out.update(_grow(x[left], y[left], depth + 1, path + "L", drawn))
+    out.update(_grow(x[~left], y[~left], depth + 1, path + "R", drawn))
     return out
 
 
-@pytest.mark.parametrize("local_rows", [0, 25, None])
-def test_tree_matches_brute_force(spark, training, local_rows):
-    # 0: every level distributed; 25: small nodes finished in tasks; None: the default bound
+def test_tree_matches_brute_force(spark, training):
     x = training[FEATURES].to_numpy(dtype=float)
     y = training["label"].to_numpy()
     expected = _grow(x, y)
-    tree = T.fit(spark.createDataFrame(training), FEATURES, "label", local_node_rows=local_rows).collect()
+    tree = T.fit(spark.createDataFrame(training), FEATURES, "label").collect()
     got = {}
     for r in tree:
         got[r["path"]] = ("leaf", r["label"], r["n"]) if r["is_leaf"] else ("split", r["feature"], r["threshold"], r["n"])
     assert got == expected
 
 
+def test_nodes_split_on_the_features_drawn_for_them(spark, data_root, training):
+    nodes = learning.decision_tree_sampled_features(spark, os.path.join(data_root, "sf0.001")).collect()
+    drawn = {r["path"]: r["drawn"] for r in nodes}
+    got = {r["path"]: ("leaf", r["label"], r["n"]) if r["is_leaf"] else ("split", r["feature"], r["threshold"], r["n"]) for r in nodes}
+    assert got == _grow(training[FEATURES].to_numpy(dtype=float), training["label"].to_numpy(), drawn=drawn)
+    assert all(d == sorted(set(d), key=FEATURES.index) and len(d) == 2 for d in drawn.values() if d is not None)
+    # only nodes that could split have drawn
+    assert all(drawn[r["path"]] is not None for r in nodes if not r["is_leaf"])
+
+
+def test_every_pair_of_features_is_drawn_equally_often(spark):
+    nodes = spark.range(12000).select(F.col("id").cast("string").alias("path"))
+    pairs = nodes.groupBy(T.drawn_features(["path"], 2, 4, 7).alias("pair")).count().collect()
+    assert len(pairs) == 6 and all(1800 < r["count"] < 2200 for r in pairs)
+
+
+def test_compared_classifiers_match_brute_force(spark, data_root, training):
+    folder = os.path.join(data_root, "sf0.001")
+    folds = {r["sample_id"]: r["fold"] for r in sampling.stratified_folds(learning.training_rows(spark, folder)).collect()}
+    training = training.sort_values("sample_id")
+    x, y, ids = training[FEATURES].to_numpy(dtype=float), training["label"].to_numpy(), training["sample_id"].to_numpy()
+    fold = np.array([folds[i] for i in ids])
+    classes = sorted(set(y))
+    expected = {}
+    for k in (1, 2, 3):
+        tx, ty, q = x[fold != k], y[fold != k], x[fold == k]
+        nodes, w, b = _grow(tx, ty), np.zeros((len(classes), 4)), np.zeros(len(classes))
+        for _ in range(2000):
+            e = np.exp((z := tx @ w.T + b) - z.max(1, keepdims=True))
+            error = e / e.sum(1, keepdims=True) - (ty[:, None] == np.array(classes))
+            w, b = w - 0.0005 * error.T @ tx / len(tx), b - 0.0005 * error.mean(0)
+        found = {"tree": [], "softmax": [classes[i] for i in (q @ w.T + b).argmax(1)], "knn": []}
+        for row, near in zip(q, _knn_brute(q, ids[fold != k], tx, ty, 5)):
+            path = ""
+            while nodes[path][0] == "split":
+                path += "L" if row[FEATURES.index(nodes[path][1])] <= nodes[path][2] else "R"
+            found["tree"].append(nodes[path][1])
+            found["knn"].append(sorted(Counter(label for _, label in near).items(), key=lambda c: (-c[1], c[0]))[0][0])
+        for model, labels in found.items():
+            expected[model, k] = (len(q), int((np.array(labels) == y[fold == k]).sum()))
+    got = {(r["model"], r["fold"]): (r["n"], r["correct"]) for r in learning.compare_classifiers(spark, folder).collect()}
+    assert got == expected
+
+
+def test_sampled_start_is_repeatable_and_counts_every_copy(spark):
+    rows = [(f"r{i}", float(i), 0.0, 0.0, 0.0) for i in range(40)] + [("copy", 99.0, 0.0, 0.0, 0.0)] * 9000
+    df = spark.createDataFrame(rows, "request_id string, " + ", ".join(f"{f} double" for f in FEATURES))
+    one = KM.sampled_points(df, FEATURES, 5, 42)
+    assert (one == KM.sampled_points(df.repartition(7, "request_id").orderBy(F.desc("request_id")), FEATURES, 5, 42)).all()
+    assert (one[:, 0] == 99.0).sum() >= 4  # nearly all rows are copies of one
+    assert len(set(KM.sampled_points(df.limit(40), FEATURES, 40, 42)[:, 0])) == 40  # no row is drawn twice
+
+
 def test_tree_predict_routes_rows(spark, training):
     df = spark.createDataFrame(training)
     tree = T.fit(df, FEATURES, "label")
@@ -82,7 +133,7 @@ def test_tree_predict_routes_rows(spark, training):
 def test_folds_grow_independent_trees(spark, training):
     df = spark.createDataFrame(training).withColumn("model", F.lit(1)).unionByName(
         spark.createDataFrame(training).withColumn("model", F.lit(2)))
-    trees = T.fit(df, FEATURES, "label", model_col="model", local_node_rows=30).collect()
+    trees = T.fit(df, FEATURES, "label", model_col="model").collect()
     one = sorted((r["path"], r["feature"], r["threshold"], r["label"]) for r in trees if r["model"] == 1)
     two = sorted((r["path"], r["feature"], r["threshold"], r["label"]) for r in trees if r["model"] == 2)
     assert one == two
