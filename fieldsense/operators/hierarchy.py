@@ -1,7 +1,7 @@
 """Depth-first walk of parent/child trees (process tables, device hierarchies).
 
-The walk is set-at-a-time: one join per tree level extends every path at
-once (a frontier join; levels are cached and checkpointed every few levels).
+The walk doubles its reach in every round: pieces of path of length 1, 2, 4 and
+so on are joined end to end, so a chain of 20,000 nodes takes 16 rounds.
 Pre-order positions then follow without sorting a whole tree in one task:
 a node's position is ``1 + depth + sum of the subtree sizes of the earlier
 siblings of itself and of each ancestor``. Subtree sizes come from counting
@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from fieldsense.functions.ordered import running_sums
 from fieldsense.session import cut_lineage
 
-# Safety bound on depth; a tree deeper than this raises instead of looping.
-MAX_DEPTH = 10_000
-
-# Levels between reliable checkpoints of the walk.
-CHECKPOINT_EVERY = 8
-
 
 def walk(nodes: DataFrame, id_col: str = "pid", parent_col: str = "parent_pid",
          roots: DataFrame | None = None) -> DataFrame:
@@ -32,39 +26,29 @@ def walk(nodes: DataFrame, id_col: str = "pid", parent_col: str = "parent_pid",
     ids) is given. A node already on its path is not visited again, so a
     cycle ends the walk. Orphans are never reached.
     """
-    edges = nodes.select(F.col(id_col).alias("__child"), F.col(parent_col).alias("__parent")).where(
-        F.col("__parent").isNotNull())
     if roots is None:
         start = nodes.where(F.col(parent_col).isNull()).select(F.col(id_col).alias("node"))
     else:
         start = roots.select(F.col(roots.columns[0]).alias("node"))
-    frontier = start.select(F.col("node").alias("root_id"), "node", F.lit(0).alias("depth"),
-                            F.array("node").alias("path")).persist()
-    levels = [frontier]
-    depth = 0
-    try:
-        while True:
-            nxt = frontier.join(edges, frontier["node"] == edges["__parent"]).where(
-                ~F.array_contains(F.col("path"), F.col("__child"))).select(
-                "root_id", F.col("__child").alias("node"), (F.col("depth") + 1).alias("depth"),
-                F.concat(F.col("path"), F.array("__child")).alias("path"))
-            # each level is kept in memory; every few levels the lineage is cut in the checkpoint folder
-            nxt = cut_lineage(nxt) if (depth + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
-            if nxt.isEmpty():
-                nxt.unpersist()
-                break
-            depth += 1
-            if depth > MAX_DEPTH:
-                raise ValueError(f"hierarchy deeper than {MAX_DEPTH} levels")
-            levels.append(nxt)
-            frontier = nxt
-        out = levels[0]
-        for lv in levels[1:]:
-            out = out.unionByName(lv)
-        return cut_lineage(out)
-    finally:
-        for lv in levels:
-            lv.unpersist()
+
+    def joined(lower: DataFrame, upper: DataFrame) -> DataFrame:
+        """Every piece of ``lower`` set below each piece of ``upper`` that ends where it begins."""
+        below = lower.select(F.col("top").alias("__meet"), F.col("node").alias("__node"), F.col("path").alias("__path"))
+        path = F.concat("path", F.slice("__path", F.lit(2), F.size("__path") - 1))
+        both = upper.join(below, F.col("node") == F.col("__meet")).select("top", F.col("__node").alias("node"), path.alias("path"))
+        return both.where(F.size(F.array_distinct("path")) == F.size("path"))
+
+    # paths from a root with fewer than ``length`` steps, and all pieces of exactly ``length`` steps
+    reached = start.select(F.col("node").alias("top"), "node", F.array("node").alias("path"))
+    pieces = nodes.where(F.col(parent_col).isNotNull() & (F.col(parent_col) != F.col(id_col))).select(
+        F.col(parent_col).alias("top"), F.col(id_col).alias("node"), F.array(parent_col, id_col).alias("path"))
+    while True:
+        further = cut_lineage(joined(pieces, reached))
+        if further.isEmpty():
+            break
+        reached = reached.unionByName(further)
+        pieces = cut_lineage(joined(pieces, pieces))
+    return reached.select(F.col("top").alias("root_id"), "node", (F.size("path") - 1).alias("depth"), "path")
 
 
 def preorder(walked: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ reading classified ``Bad`` issues one device command (no debouncing).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("features", T.ArrayType(T.DoubleType())),
     T.StructField("label", T.StringType()),
 ])
+SAVE_SCHEMA = "folder string, checksum string, saved_at timestamp"
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,18 +79,32 @@ def classify_and_actuate(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     return written
 
 
+def _checksum(model: DataFrame) -> str:
+    """Number of rows and sum of their hashes."""
+    total = F.coalesce(F.sum(F.xxhash64(*model.columns).cast("decimal(38,0)")), F.lit(0))
+    return model.agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), total.cast("string"))).first()[0]
+
+
 def load_or_train_knn(spark: SparkSession, path: str, train: DataFrame) -> DataFrame:
     """The saved 5-NN model at ``path``; trained from ``train`` and saved when missing.
 
     The model of a k-NN classifier is its training set: (sample_id,
-    features, label) rows.
+    features, label) rows. A save counts only once its rows are written and
+    agree with the checksum noted afterwards, so what an interrupted run or a
+    lost file leaves behind is never used; the model is trained again.
     """
-    saved = read_parquet_or_none(spark, path, MODEL_SCHEMA)
-    if saved is not None:
-        return saved
+    saves = read_parquet_or_none(spark, f"{path}/saves", SAVE_SCHEMA)
+    for save in saves.orderBy("saved_at", "folder").collect() if saves is not None else []:
+        saved = read_parquet_or_none(spark, f"{path}/{save['folder']}", MODEL_SCHEMA)
+        if saved is not None and _checksum(saved) == save["checksum"]:
+            return saved
+    folder = f"rows-{uuid.uuid4().hex[:12]}"
     model = knn.training_set(train).select("sample_id", feature_vector(READING_COLUMNS).alias("features"), "label")
-    model.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(MODEL_SCHEMA).parquet(path)
+    model.write.mode("errorifexists").parquet(f"{path}/{folder}")
+    saved = spark.read.schema(MODEL_SCHEMA).parquet(f"{path}/{folder}")
+    note = spark.range(1).select(F.lit(folder).alias("folder"), F.lit(_checksum(saved)).alias("checksum"), F.current_timestamp().alias("saved_at"))
+    note.write.mode("append").parquet(f"{path}/saves")
+    return saved
 
 
 def knn_model_load_or_train(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from fieldsense.operators import knn
 from fieldsense.operators import profile as P
 from fieldsense.operators import readings as R
 from fieldsense.operators import series as S
+from fieldsense.plans import classifier
+from fieldsense.schemas import READING_COLUMNS
 from fieldsense.sources import messages as M
 from frames import readings, ts
 
@@ -81,6 +83,46 @@ def test_upsert_last_change_wins(spark):
     assert dict((r["id"], r["temperature"]) for r in K.upsert_by_key(again, late).collect())[1] == 22.0
 
 
+def test_walk_equals_following_every_edge(spark):
+    # a chain, a bush, an orphan, a ring, a node that is its own parent, and a node listed below two parents
+    edges = [(1, None)] + [(i, i - 1) for i in range(2, 40)] + [(100 + i, 1 + i % 7) for i in range(20)]
+    edges += [(200, 999), (300, 302), (301, 300), (302, 301), (400, 400), (5, 100)]
+    nodes = spark.createDataFrame(edges, "pid long, parent_pid long")
+
+    def follow(path):
+        yield tuple(path)
+        for child, parent in edges:
+            if parent == path[-1] and child not in path:
+                yield from follow([*path, child])
+
+    for roots in (None, [(3,), (301,), (10,)]):
+        found = H.walk(nodes, roots=roots and spark.createDataFrame(roots, "pid long")).collect()
+        expected = [p for r in (roots or [(1,)]) for p in follow(list(r))]
+        assert sorted(tuple(r["path"]) for r in found) == sorted(expected)
+        assert all((r["root_id"], r["node"], r["depth"]) == (r["path"][0], r["path"][-1], len(r["path"]) - 1) for r in found)
+
+
+def test_walk_of_a_long_chain(spark):
+    n = 3000
+    chain = spark.range(n).select(F.col("id").alias("pid"), F.when(F.col("id") > 0, F.col("id") - 1).alias("parent_pid"))
+    assert H.walk(chain).agg(F.count(F.lit(1)), F.max("depth")).first()[:] == (n, n - 1)
+
+
+def test_half_written_model_is_trained_again(spark, tmp_path):
+    cols = ", ".join(f"{c} double" for c in READING_COLUMNS)
+    train = spark.createDataFrame([(i, 1.0, 2.0, 3.0, float(i), "Good") for i in range(50)], f"sample_id long, {cols}, label string")
+    path = str(tmp_path / "model")
+    # rows without a note of their completion, as an interrupted run leaves them
+    spark.createDataFrame([(1, [0.0] * 4, "Bad")], classifier.MODEL_SCHEMA).write.parquet(f"{path}/rows-interrupted")
+    first = classifier.load_or_train_knn(spark, path, train)
+    assert sorted(r["sample_id"] for r in first.collect()) == list(range(50))
+    # a complete model stays, whatever the training rows are by then
+    assert classifier.load_or_train_knn(spark, path, train.limit(3)).count() == 50
+    # other rows in its folder than those that were noted: not this model
+    spark.createDataFrame([(1, [0.0] * 4, "Bad")], classifier.MODEL_SCHEMA).write.mode("append").parquet(first.inputFiles()[0].rsplit("/", 1)[0])
+    assert classifier.load_or_train_knn(spark, path, train.limit(3)).count() == 3
+
+
 def test_subtree_walk_preorder(spark):
     nodes = spark.createDataFrame([(1, None, "h", "a", 0), (2, 1, "h", "b", 0), (3, 1, "h", "c", 0),
                                    (4, 2, "h", "d", 0), (9, 8, "h", "orphan", 0)],
