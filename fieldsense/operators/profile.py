@@ -1,21 +1,23 @@
 """Column profiles and label statistics of training and reading tables.
 
-All statistics are aggregations. Exact quartiles avoid collecting a column
-into one task: each column's values are numbered in sorted order with
-range-sliced running counts, and only the two ranks around each quantile
-position are kept. Histograms and 2-D densities compute bounds first (one
+All statistics are aggregations. Exact quartiles don't order the column: a
+sketch tells a narrow range of values around each of them, and only the
+values in these ranges are counted one by one. Histograms and 2-D densities compute bounds first (one
 small aggregate) and then count bins with a partial aggregation.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsense.functions.ordered import row_numbers
+from fieldsense.functions.ordered import running_sums
 from fieldsense.functions.vectors import entropy_bits
+from fieldsense.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -27,22 +29,45 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], name: str = "column", val
     return long.where(F.col(value).isNotNull())
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float], name: str = "column", value: str = "value") -> DataFrame:
-    """Exact quantiles per column by linear interpolation at position ``p * (count - 1)``."""
-    counts = long.groupBy(name).agg(F.count(F.lit(1)).alias("__n"))
-    ranked = row_numbers(long, [name], [F.col(value).asc()], F.col(value), name="__r")
-    targets = counts.select(name, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("__p"), "__n") \
-        .withColumn("__pos", F.col("__p") * (F.col("__n") - 1)) \
-        .withColumn("__lo", F.floor("__pos").cast("long") + 1) \
-        .withColumn("__hi", F.ceil("__pos").cast("long") + 1)
-    need = targets.select(name, F.explode(F.array("__lo", "__hi")).alias("__r")).distinct()
-    picked = ranked.join(need, on=[name, "__r"]).select(name, "__r", F.col(value).alias("__v"))
-    lo = picked.select(name, F.col("__r").alias("__lo"), F.col("__v").alias("__vlo"))
-    hi = picked.select(name, F.col("__r").alias("__hi"), F.col("__v").alias("__vhi"))
-    q = targets.join(lo, on=[name, "__lo"]).join(hi, on=[name, "__hi"])
-    frac = F.col("__pos") - F.floor("__pos")
-    q = q.withColumn("__q", F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * frac)
-    return q.groupBy(name).pivot("__p", [float(p) for p in probs]).agg(F.first("__q"))
+def exact_quantiles(long: DataFrame, probs: Sequence[float], name: str = "column", value: str = "value",
+                    accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles per column by linear interpolation at position ``p * (count - 1)``.
+
+    One scan sketches the distribution, the next counts: values near a wanted
+    position each for itself, all values between two such ranges as one block.
+    Should a position still fall inside a block, wider ranges are taken, in the
+    end the whole column. Only the values at the wanted positions reach the driver.
+    """
+    probs = [float(p) for p in probs]
+    schema = ", ".join([f"`{name}` string", *[f"`{p}` double" for p in probs]])
+    v, rank = F.col(value), F.col("__rank")
+    for width in (4 / accuracy, 64 / accuracy, 1.0):
+        ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-width, width)]
+        # one row per column
+        sketch = cut_lineage(long.groupBy(name).agg(F.count(F.lit(1)).alias("__n"), F.percentile_approx(value, ends, accuracy).alias("__ends")))
+        low, high = ([F.col("__ends")[2 * i + side] for i in range(len(probs))] for side in (0, 1))
+        near = reduce(lambda a, b: a | b, [v.between(x, y) for x, y in zip(low, high)])
+        passed = reduce(lambda a, b: a + b, [(v > y).cast("int") for y in high])
+        blocks = cut_lineage(long.join(F.broadcast(sketch), name).groupBy(name, passed.alias("__passed"), F.when(near, v).alias("__near")).agg(
+            F.count(F.lit(1)).alias("__count"), F.min(v).alias("__min"), F.max(v).alias("__max")))
+        placed = running_sums(blocks, [name], [F.col("__min").asc()], F.col("__min"), {"__upto": F.col("__count")})
+        sizes = {r[0]: r[1] for r in sketch.select(name, "__n").collect()}
+        spots = {(c, p): p * (n - 1) for c, n in sizes.items() for p in probs}
+        ranks = sorted({(c, f(at) + 1) for (c, _), at in spots.items() for f in (math.floor, math.ceil)})
+        wanted = long.sparkSession.createDataFrame(ranks, f"`{name}` string, __rank long")
+        first = F.col("__upto") - F.col("__count") + 1
+        at_rank = F.when((rank == first) | (F.col("__min") == F.col("__max")), F.col("__min")).when(rank == F.col("__upto"), F.col("__max"))
+        found = {(r[0], r[1]): r[2] for r in placed.join(F.broadcast(wanted), name).where(rank.between(first, F.col("__upto"))).select(
+            name, "__rank", at_rank).collect()}
+        if all(found.get(r) is not None for r in ranks):
+            break
+
+    def between(c: str, p: float) -> float:
+        at = spots[c, p]
+        below, above = found[c, math.floor(at) + 1], found[c, math.ceil(at) + 1]
+        return below + (above - below) * (at - math.floor(at))
+
+    return long.sparkSession.createDataFrame([(c, *[between(c, p) for p in probs]) for c in sizes], schema)
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10_000) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldsense.operators import profile
 from fieldsense.operators import sampling as S
 from fieldsense.plans import learning
 from fieldsense.schemas import READING_COLUMNS
@@ -63,3 +64,13 @@ def test_kmeans_assignments_match_cluster_sizes(spark, folder):
     sizes = {r["cluster"]: r["n"] for r in learning.kmeans_clusters(spark, folder).collect()}
     assigned = learning.kmeans_assignments(spark, folder).groupBy("cluster").count().collect()
     assert {r["cluster"]: r["count"] for r in assigned} == {k: v for k, v in sizes.items() if v}
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 20])
+def test_exact_quantiles_of_odd_distributions(spark, accuracy):
+    draw = np.random.default_rng(11)
+    columns = {"spread": draw.normal(size=3000) * 10.0 ** draw.integers(-9, 9, 3000), "hot": np.r_[np.full(2000, 7.0), draw.random(900)],
+               "two": np.array([1.0, 4.0]), "one": np.array([3.0]), "four": np.array([1.0, 2.0, 2.0, 9.0])}
+    long = spark.createDataFrame([(c, float(v)) for c, vs in columns.items() for v in vs], "column string, value double")
+    got = {r[0]: list(r[1:]) for r in profile.exact_quantiles(long, [0.25, 0.5, 0.75], accuracy=accuracy).collect()}
+    assert got == {c: pytest.approx(list(np.quantile(vs, [0.25, 0.5, 0.75])), rel=1e-12) for c, vs in columns.items()}
