@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsense.functions.ordered import numeric_key, running_sums
@@ -144,3 +144,29 @@ def running_mean_alarm(df: DataFrame, value: str, keys: Sequence[str], threshold
                        order: Sequence[str] = ("time", "sample_id")) -> DataFrame:
     """``running_mean`` plus ``alarm``: on while the mean is strictly above ``threshold``."""
     return running_mean(df, value, keys, order).withColumn("alarm", F.col("running_mean") > F.lit(float(threshold)))
+
+
+def load_runs(df: DataFrame, gap_seconds: float = 300.0, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """One row per unbroken run of points: its times, requests, errors and latency percentiles.
+
+    A run ends where the next point comes more than ``gap_seconds`` later. Points
+    of one bucket of that width always belong together, so only the buckets are
+    put in order, one row for each ``gap_seconds`` with points. Percentiles are
+    the least value that at least so many percent of the values don't exceed.
+    """
+    points = df.select("time", "value", is_error(F.col("response")).alias("__error"), bucket_start(F.col("time"), gap_seconds).alias("__bucket"))
+    spans = points.groupBy("__bucket").agg(F.min("time").alias("__first"), F.max("time").alias("__last"))
+    in_order = Window.orderBy("__bucket")
+    pause = F.unix_micros("__first") - F.unix_micros(F.lag("__last").over(in_order))
+    begins = F.when(pause.isNull() | (pause > int(round(gap_seconds * _MICROS))), F.col("__first"))
+    runs = spans.withColumn("__begins", begins).select("__bucket", F.last("__begins", ignorenulls=True).over(in_order).alias("started_at"))
+    placed = points.join(runs, "__bucket")
+    totals = placed.groupBy("started_at").agg(
+        F.max("time").alias("ended_at"), F.count("value").alias("requests"),
+        F.count_if(F.col("__error") & F.col("value").isNotNull()).alias("errors"), F.max("value").alias("max_ms"))
+    values = placed.where(F.col("value").isNotNull()).groupBy("started_at", "value").agg(F.count(F.lit(1)).alias("__n"))
+    upto = running_sums(values, ["started_at"], [F.col("value").asc()], F.col("value"), {"__upto": F.col("__n")})
+    ranked = upto.join(totals.select("started_at", "requests"), "started_at").groupBy("started_at").agg(*[
+        F.min(F.when(F.col("__upto") * 100 >= F.col("requests") * p, F.col("value"))).alias(f"p{p}_ms") for p in percentiles])
+    return totals.join(ranked, "started_at", "left").select(
+        "started_at", "ended_at", "requests", "errors", *[f"p{p}_ms" for p in percentiles], "max_ms")

@@ -29,6 +29,11 @@ def latency_mean_max(spark: SparkSession, folder: str, every_seconds: float = 1.
     return S.latency_mean_max(read_table(spark, folder, "latency_points"), every_seconds)
 
 
+def load_test_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per load-test run; more than five minutes without a point end a run."""
+    return S.load_runs(read_table(spark, folder, "latency_points"))
+
+
 def latency_dashboard_filled(spark: SparkSession, folder: str, start=DASHBOARD_START, end=DASHBOARD_END,
                              every_seconds: float = 60.0) -> DataFrame:
     """The latency dashboard per minute over a fixed range, empty minutes included."""
