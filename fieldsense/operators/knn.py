@@ -4,11 +4,13 @@ The labelled training rows are cut into packs of near rows by a k-d tree,
 which is fitted on a bounded sample. They stay on the executors; only the
 boxes around the packs, at most ``MAX_PACKS``, and the sample travel. The k-th
 nearest row of the sample bounds how far a query has to look. Packs whose box
-lies farther away are ruled out, so most training rows are never compared.
+lies farther away are ruled out, and a query goes to the few that are left.
 
-A task puts the queries that need the same pack together, and these groups are
-joined with the packs. Neither a frequent query nor a crowded pack ends up in
-one task, and no table of queries x training rows exists.
+The queries of a pack are dealt to as many tasks as they need, each with a copy
+of the pack. Within a task the pack is cut again, into leaves of some dozens of
+rows, so a query is compared with its surroundings only. Neither a frequent
+query nor a crowded pack ends up in one task, and no table of queries x
+training rows exists.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +32,12 @@ from fieldsense.session import cut_lineage, ship_package
 SAMPLE_ROWS = 4096
 #: Rows of a pack, and the most packs; beyond that packs grow.
 PACK_ROWS, MAX_PACKS = 64, 1 << 15
-#: Distances computed at once inside a task.
-_CHUNK_CELLS = 2_000_000
+#: Rows of a pack that a task searches: large, so that most queries need just one.
+SEARCHED_ROWS = 32_768
+#: Rows of a leaf within a task, and queries that are looked up at once.
+LEAF_ROWS, LOOKUP_ROWS = 128, 16_384
+#: Fewest and most queries that a task gets with its copy of a pack.
+MIN_QUERIES, MAX_QUERIES = 4096, 131_072
 
 NEIGHBOUR = T.StructType([
     T.StructField("sample_id", T.LongType()),
@@ -48,35 +54,81 @@ def training_set(train: DataFrame, features: Sequence[str] = READING_COLUMNS, id
         F.col(label_col).alias("label"))
 
 
-def _top_k(dist: np.ndarray, k: int) -> np.ndarray:
-    """Column indices of the k smallest per row, ordered by (distance, index)."""
-    m, n = dist.shape
-    if n <= k:
-        return np.argsort(dist, axis=1, kind="stable")
-    part = np.argpartition(dist, k - 1, axis=1)[:, :k]
-    part_d = np.take_along_axis(dist, part, axis=1)
-    kth = part_d.max(axis=1)
-    ties = (dist <= kth[:, None]).sum(axis=1) > k
-    order = np.lexsort((part, part_d), axis=1)
-    out = np.take_along_axis(part, order, axis=1)
-    if ties.any():
-        rows = np.nonzero(ties)[0]
-        out[rows] = np.argsort(dist[rows], axis=1, kind="stable")[:, :k]
-    return out
+def without_surplus_copies(train: DataFrame, k: int, features: Sequence[str] = READING_COLUMNS) -> DataFrame:
+    """Training rows that can be among the k nearest of any query: of equal vectors, the k with the lowest ids."""
+    place = F.row_number().over(Window.partitionBy(*features).orderBy("sample_id", "label"))
+    return train.withColumn("__place", place).where(F.col("__place") <= k).drop("__place")
 
 
 def _distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Squared distance of every query to every row, summed feature by feature."""
+    """Distance of every query to every row, summed feature by feature."""
     out = np.zeros((len(q), len(x)))
     for j in range(q.shape[1]):
         diff = q[:, j][:, None] - x[:, j][None, :]
-        out += diff * diff
-    return out
+        diff *= diff
+        out += diff
+    return np.sqrt(out, out=out)
 
 
-def _chunks(n: int, width: int):
-    step = max(1, _CHUNK_CELLS // max(width, 1))
-    return ((at, min(at + step, n)) for at in range(0, n, step))
+def _box_distances(q: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Least distance of every query to the rows in every box; rounded alike, so never above the distance of a row."""
+    out = np.zeros((len(q), len(low)))
+    for j in range(q.shape[1]):
+        x = q[:, j][:, None]
+        diff = x - np.clip(x, low[:, j], high[:, j])
+        diff *= diff
+        out += diff
+    return np.sqrt(out, out=out)
+
+
+class Leaves:
+    """Rows of one task, halved at their widest feature down to leaves with a box around each."""
+
+    def __init__(self, x: np.ndarray, leaf_rows: int = LEAF_ROWS):
+        groups = [np.arange(len(x))]
+        while len(groups[0]) > leaf_rows:
+            halves = []
+            for rows in groups:
+                widest, half = np.argmax(np.ptp(x[rows], axis=0)), (len(rows) + 1) // 2
+                order = np.argpartition(x[rows, widest], half - 1)
+                halves += [rows[order[:half]], rows[order[half:]]]
+            groups = halves
+        self.n, self.leaves = len(x), [(rows, x[rows]) for rows in groups if len(rows)]
+        self.low, self.high = (np.array([f(v, axis=0) for _, v in self.leaves]).reshape(-1, x.shape[1]) for f in (np.min, np.max))
+
+    def nearest(self, q: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distances and places of the k nearest rows of every query (all, if fewer); ties go to the lower place."""
+        width = min(k, self.n)
+        if not width or not len(q):
+            return np.zeros((len(q), width)), np.zeros((len(q), width), np.int64)
+        found = [self._lookup(q[at:at + LOOKUP_ROWS], k, width) for at in range(0, len(q), LOOKUP_ROWS)]
+        return tuple(np.concatenate(c) for c in zip(*found))
+
+    def _lookup(self, q: np.ndarray, k: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        away = _box_distances(q, self.low, self.high)
+        home, reach, found = away.argmin(axis=1), np.full(len(q), np.inf), []
+
+        def visit(asked: np.ndarray, first: bool) -> None:
+            leaf_of, at = np.nonzero(asked.T)
+            ends = np.cumsum(np.bincount(leaf_of, minlength=len(self.leaves)))
+            for (places, x), lo, hi in zip(self.leaves, np.append(0, ends), ends):
+                if lo == hi:
+                    continue
+                here = at[lo:hi]
+                distance = _distances(q[here], x)
+                if first and len(x) >= k:
+                    reach[here] = np.partition(distance, k - 1, axis=1)[:, k - 1]
+                i, j = np.nonzero(~(distance > reach[here][:, None]))
+                found.append((here[i], distance[i, j], places[j]))
+
+        at_home = home[:, None] == np.arange(len(self.leaves))
+        visit(at_home, True)
+        visit(~(away > reach[:, None]) & ~at_home, False)
+        query, distance, place = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((place, distance, query))
+        begins = np.searchsorted(query[order], np.arange(len(q)))
+        best = order[begins[:, None] + np.arange(width)]
+        return distance[best], place[best]
 
 
 @dataclass
@@ -88,23 +140,16 @@ class SearchTree:
     names: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    sample: np.ndarray
+    sample: Leaves
 
     def packs_within_reach(self, q: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (place in ``q``, pack) of every pack that may hold one of the k nearest rows."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for lo, hi in _chunks(len(q), max(len(self.sample), len(self.names))):
-            part = q[lo:hi]
-            reach = np.full(len(part), np.inf)
-            if len(self.sample) >= k:
-                reach = np.partition(_distances(part, self.sample), k - 1, axis=1)[:, k - 1]
-            nearest = np.zeros((len(part), len(self.names)))
-            for j in range(q.shape[1]):
-                x = part[:, j][:, None]
-                diff = x - np.clip(x, self.low[:, j], self.high[:, j])
-                nearest += diff * diff
-            # roots, as neighbours are ranked by them: different squares may have the same one
-            at, pack = np.nonzero(~(np.sqrt(nearest) > np.sqrt(reach)[:, None]))
+        step = max(1, min(LOOKUP_ROWS, 2_000_000 // max(1, len(self.names))))
+        for lo in range(0, len(q), step):
+            part = q[lo:lo + step]
+            reach = self.sample.nearest(part, k)[0][:, k - 1] if self.sample.n >= k else np.full(len(part), np.inf)
+            at, pack = np.nonzero(~(_box_distances(part, self.low, self.high) > reach[:, None]))
             found.append((lo + at, self.names[pack]))
         return tuple(np.concatenate(c) for c in zip(*found))
 
@@ -153,11 +198,11 @@ def search_tree(train: DataFrame, features: Sequence[str] = READING_COLUMNS, pac
     boxes = packs.select("pack", "low", "high").toPandas()  # at most a few times MAX_PACKS
     edges = [np.array(boxes[c].tolist(), dtype="float64").reshape(-1, len(features)) for c in ("low", "high")]
     packs = packs.select("pack", F.col("rows.sample_id").alias("ids"), F.col("rows.label").alias("labels"), F.flatten("rows.x").alias("x"))
-    return SearchTree(packs, features, boxes["pack"].to_numpy(dtype="int64"), *edges, drawn)
+    return SearchTree(packs, features, boxes["pack"].to_numpy(dtype="int64"), *edges, Leaves(drawn))
 
 
 def knn_search(queries: DataFrame, train: DataFrame | SearchTree, k: int = 5, features: Sequence[str] = READING_COLUMNS,
-               pack_rows: int = PACK_ROWS) -> DataFrame:
+               pack_rows: int = SEARCHED_ROWS) -> DataFrame:
     """Add ``neighbours``: the k nearest training rows of each query, nearest first.
 
     ``train`` must have ``sample_id``, the feature columns and ``label``
@@ -166,35 +211,59 @@ def knn_search(queries: DataFrame, train: DataFrame | SearchTree, k: int = 5, fe
     Euclidean; ties go to the lower ``sample_id``. The result keeps every
     query column, and repeated queries each get their row.
     """
-    tree = train if isinstance(train, SearchTree) else search_tree(train, features, pack_rows)
-    ship_package(queries.sparkSession)
+    tree = train if isinstance(train, SearchTree) else search_tree(without_surplus_copies(train, k, features), features, pack_rows)
+    spark = queries.sparkSession
+    ship_package(spark)
     stored = cut_lineage(queries).withColumn("__query", F.monotonically_increasing_id())
-    packs, within, width = tree.packs, SearchTree(None, tree.features, tree.names, tree.low, tree.high, tree.sample).packs_within_reach, len(tree.features)
-    features = tree.features
+    within, width = SearchTree(None, tree.features, tree.names, tree.low, tree.high, tree.sample).packs_within_reach, len(tree.features)
+    at = F.array(*[F.col(c).cast("double") for c in tree.features])
 
     def spread(batches):
-        for pdf in batches:
-            x, ids = pdf[features].to_numpy(dtype="float64"), pdf["__query"].to_numpy()
-            at, pack = within(x, k)
-            order = np.argsort(pack, kind="stable")
-            at, pack = at[order], pack[order]
-            cuts = np.flatnonzero(pack[1:] != pack[:-1]) + 1
-            groups = [g for g in np.split(at, cuts) if len(g)]
-            yield pd.DataFrame({"pack": pack[np.concatenate(([0], cuts))] if groups else [], "queries": [ids[g] for g in groups], "at": [x[g].ravel() for g in groups]})
+        for b in batches:
+            place, pack = within(b["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width), k)
+            yield pa.RecordBatch.from_arrays([pa.array(pack), b["id"].take(pa.array(place)), b["x"].take(pa.array(place))], ["pack", "id", "x"])
+
+    asked = stored.select(F.col("__query").alias("id"), at.alias("x"))
+    if len(tree.names) == 1:
+        asked = asked.select(F.lit(int(tree.names[0])).alias("pack"), "id", "x")
+    else:
+        asked = cut_lineage(asked.mapInArrow(spread, "pack long, id long, x array<double>"))
+    wanted = {r["pack"]: r["count"] for r in asked.groupBy("pack").count().collect()}  # at most a few times MAX_PACKS
+    share = min(MAX_QUERIES, max(MIN_QUERIES, sum(wanted.values()) // (2 * spark.sparkContext.defaultParallelism)))
+    parts = F.broadcast(spark.createDataFrame([(pack, -(-n // share)) for pack, n in wanted.items()], "pack long, parts long"))
+    n_parts = max(1, sum(-(-n // share) for n in wanted.values()))
+
+    rows = F.explode(F.arrays_zip("ids", "labels", F.transform(F.sequence(F.lit(0), F.size("ids") - 1), lambda i: F.slice("x", i * width + 1, width)).alias("x")))
+    held = tree.packs.join(parts, "pack").select("pack", "parts", rows.alias("r")).select(
+        "pack", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("asks"),
+        F.col("r.ids").alias("id"), F.col("r.labels").alias("label"), F.col("r.x").alias("x"))
+    asking = asked.join(parts, "pack").select("pack", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(True).alias("asks"), "id", F.lit(None).cast("string").alias("label"), "x")
+    dealt = held.unionByName(asking).repartition(n_parts, "pack", "part").sortWithinPartitions("pack", "part", "asks", "id", "label")
 
     def compare(batches):
-        for pdf in batches:
-            for queries_, at, ids, labels, x in pdf[["queries", "at", "ids", "labels", "x"]].itertuples(index=False):
-                order = np.argsort(ids, kind="stable")
-                ids, labels, x, at = ids[order], labels[order], x.reshape(-1, width)[order], at.reshape(-1, width)
-                for lo, hi in _chunks(len(at), len(ids)):
-                    distance = np.sqrt(_distances(at[lo:hi], x))
-                    best = _top_k(distance, k)
-                    yield pd.DataFrame({"__query": queries_[lo:hi], "distance": list(np.take_along_axis(distance, best, axis=1)),
-                                        "sample_id": list(ids[best]), "label": list(labels[best])})
-
-    asked = stored.select("__query", *features).mapInPandas(spread, "pack long, queries array<long>, at array<double>")
-    found = asked.join(packs, "pack").mapInPandas(compare, "__query long, distance array<double>, sample_id array<long>, label array<string>")
+        current, rows, leaves, ids, labels = None, [], None, None, None
+        for b in batches:
+            groups = np.column_stack([b[c].to_numpy(zero_copy_only=False) for c in ("pack", "part", "asks")])
+            cuts = np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, len(groups)]):
+                if lo == hi:
+                    continue
+                some, (*group, asks) = b.slice(lo, hi - lo), groups[lo]
+                if group != current:
+                    current, rows, leaves = group, [], None
+                if not asks:
+                    rows.append(some)
+                    continue
+                if leaves is None:
+                    table = pa.Table.from_batches(rows).combine_chunks()
+                    ids, labels = table["id"].to_numpy(), table["label"].combine_chunks()
+                    leaves, rows = Leaves(table["x"].combine_chunks().flatten().to_numpy().reshape(-1, width)), []
+                distance, place = leaves.nearest(some["x"].flatten().to_numpy().reshape(-1, width), k)
+                ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * distance.shape[1])
+                lists = [pa.ListArray.from_arrays(ends, v) for v in (pa.array(distance.ravel()), pa.array(ids[place.ravel()]), labels.take(pa.array(place.ravel())))]
+                yield pa.RecordBatch.from_arrays([some["id"], *lists], ["__query", "distance", "sample_id", "label"])
+
+    found = dealt.mapInArrow(compare, "__query long, distance array<double>, sample_id array<long>, label array<string>")
     best = F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip("distance", "sample_id", "label")))), 1, k)
     nearest = F.transform(best, lambda n: F.struct(n["sample_id"].alias("sample_id"), n["label"].alias("label"), n["distance"].alias("distance")))
     merged = found.groupBy("__query").agg(nearest.alias("neighbours"))
@@ -218,7 +287,7 @@ def explode_neighbours(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def knn_classify(df: DataFrame, train: DataFrame, k: int = 5, features: Sequence[str] = READING_COLUMNS,
-                 out_col: str = "predicted_class", pack_rows: int = PACK_ROWS) -> DataFrame:
+                 out_col: str = "predicted_class", pack_rows: int = SEARCHED_ROWS) -> DataFrame:
     """Unweighted k-NN vote for every row; rows with a missing feature get null.
 
     Rows with missing features are not searched at all (they skip the

@@ -38,12 +38,12 @@ def commands_of_readings(readings: DataFrame, tree: knn.SearchTree, k: int = 5,
         F.lit(length).cast("long").alias("length"), F.lit(pin).alias("pin_to_activate"))
 
 
-def start_classifying(messages: DataFrame, train: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_classifying(messages: DataFrame, train: DataFrame, table: str, checkpoint: str, available_now: bool = True, k: int = 5) -> StreamingQuery:
     """Classify a stream of sensor messages; ``train`` is the training table, whose tree serves every batch."""
-    tree = knn.search_tree(knn.training_set(train))
+    tree = knn.search_tree(knn.without_surplus_copies(knn.training_set(train), k), pack_rows=knn.SEARCHED_ROWS)
 
     def issue(batch: DataFrame, batch_id: int) -> None:
-        commands_of_readings(M.decode_sensor_messages(batch).where("valid"), tree).write.mode("append").parquet(table)
+        commands_of_readings(M.decode_sensor_messages(batch).where("valid"), tree, k).write.mode("append").parquet(table)
 
     return foreach_batch(messages, issue, checkpoint, None, available_now)
 

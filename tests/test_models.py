@@ -270,3 +270,24 @@ def test_search_tree_rules_out_most_packs_and_loses_no_neighbour(spark):
     assert (at == len(q) - 1).sum() == len(ids)  # nothing is known of a distance that isn't a number
     seen = [sum(len(ids[p]) for p in pack[at == i]) for i in range(22)]
     assert np.median(seen) < len(x) / 3
+
+
+def test_most_queries_travel_to_one_pack_and_copies_are_searched_once(spark):
+    draw = np.random.default_rng(6)
+    train = pd.DataFrame(draw.normal(0, 1, (40_000, 4)), columns=FEATURES).assign(sample_id=range(40_000), label="Good")
+    train.loc[1000:4000, FEATURES] = 9.0  # far away, all alike
+    rows = knn.without_surplus_copies(spark.createDataFrame(train), 5)
+    assert sorted(r["sample_id"] for r in rows.where("sample_id between 1000 and 4000").collect()) == [1000, 1001, 1002, 1003, 1004]
+    tree = knn.search_tree(rows, pack_rows=knn.SEARCHED_ROWS)
+    at, _ = tree.packs_within_reach(draw.normal(0, 1, (500, 4)), 5)
+    assert np.median(np.bincount(at)) == 1
+
+
+@pytest.mark.parametrize("n", [0, 3, 1000])
+def test_leaves_find_the_nearest_rows_with_ties(n):
+    draw = np.random.default_rng(7)
+    x, q = draw.integers(0, 6, (n, 3)).astype(float), np.append(draw.integers(-2, 9, (200, 3)), [[9999, 0, 0]], axis=0).astype(float)
+    distance, place = knn.Leaves(x, 16).nearest(q, 5)
+    all_of = np.sqrt(((q[:, None] - x) ** 2).sum(2))
+    want = np.argsort(all_of, axis=1, kind="stable")[:, :5]
+    assert (place == want).all() and (distance == np.take_along_axis(all_of, want, axis=1)).all()
