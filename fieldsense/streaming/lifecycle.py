@@ -1,11 +1,13 @@
 """Command lifecycle on streams: wait in keyed state until due, then run, then finish.
 
 Command messages, device acks, the starting table and a clock are read as
-one stream. Spark keeps one state per command. A command that is not due yet
-sets an event-time timer on its activation date and waits; when the clock
-passes it, the command is dispatched. An ack finishes a command of the
-starting table, due or not. States are dropped some time after their command
-was dispatched or finished.
+one stream. Commands are dealt by a hash of their key to ``GROUPS`` groups, and
+Spark keeps one state per group, so a batch costs a call for each group it
+touches and not one for each command. A command that is not due yet waits; its
+group sets an event-time timer on the next activation date, and when the clock
+reaches it, the command is dispatched. An ack finishes a command of the
+starting table, due or not. Commands leave the state some time after they
+were dispatched or finished.
 
 Event time is that of the clock and of arriving command messages. It is read
 from copies of the rows, which are dropped again, so a message or an ack is
@@ -21,6 +23,8 @@ table is read, in order of their messages.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +45,8 @@ _COMMAND = ", ".join(f"{c} {kind}" for c, kind in _FIELDS.items())
 TABLE, MESSAGE, ACK = 0, 1, 2
 #: Days for which a dispatched or finished command still recognises late acks and repeated messages.
 KEEP_DAYS = 30
+#: Groups of commands that share a state; a checkpoint is tied to their number.
+GROUPS = 1024
 _DAY = 86_400_000
 
 
@@ -51,9 +57,10 @@ def with_clock(rows: DataFrame, time: str, only_time: bool = False) -> DataFrame
 
 
 def envelopes(table: DataFrame, commands: DataFrame, acks: DataFrame, clock: DataFrame) -> DataFrame:
-    """One stream of all that happens to commands, by key, whose watermark is the clock.
+    """One stream of all that happens to commands, by group, whose watermark is the clock.
 
     A topic command is known by its request id, so a message sent again meets the first one.
+    Each row is JSON text, in which whole numbers beside nulls stay exact.
     """
     decoded = A.decode_command_messages(commands, distinct=False).where("valid")
     from_topic = (F.col("channel") == "topic") & F.col("request_id").isNotNull()
@@ -73,45 +80,60 @@ def envelopes(table: DataFrame, commands: DataFrame, acks: DataFrame, clock: Dat
     for p in parts[1:]:
         rows = rows.unionByName(p, allowMissingColumns=True)
     # reading the event time keeps this filter behind the watermark
-    return rows.withWatermark("tick", "0 seconds").where("tick is null").withColumns(
-        {"due": F.unix_millis("activation_date"), "at": F.unix_millis("at")}).select("key", "kind", *_FIELDS, "at", "tick")
+    rows = rows.withWatermark("tick", "0 seconds").where("tick is null").withColumns(
+        {"due": F.unix_millis("activation_date"), "at": F.unix_millis("at")})
+    return rows.select(F.pmod(F.xxhash64("key"), F.lit(GROUPS)).alias("group"), F.to_json(F.struct("key", "kind", *_FIELDS, "at")).alias("row"), "tick")
 
 
 def _step(keep_days: int):
-    """What one batch, or a timer, does to one command."""
-    fields = [*_FIELDS, "finished"]
+    """What one batch, or a timer, does to the commands of one group."""
+    fields = ["key", *_FIELDS, "finished", "until"]
 
-    def step(key, batches, state):
-        s = dict(zip(fields, state.get)) if state.exists else dict.fromkeys(fields)
-        if state.hasTimedOut and s["status"] != STATUS_NEW:
-            state.remove()
-            return
-        now, events = state.getCurrentWatermarkMs(), []
+    def step(group, batches, state):
+        held = [dict(zip(fields, c)) for c in json.loads(state.get[0])] if state.exists else []
+        commands = {c["key"]: c for c in held}
+        now, events, touched = state.getCurrentWatermarkMs(), [], set()
 
-        def event(status: str, at: int) -> None:
+        def event(s: dict, status: str, at: int) -> None:
             s["status"] = status
             events.append([*(s[c] for c in _FIELDS), at])
 
-        rows = [r for b in batches for r in b.astype(object).where(b.notna(), None).to_dict("records")]
-        for r in sorted(rows, key=lambda r: (r["kind"], r["msg_offset"] or 0)):
+        rows = [json.loads(r) for b in batches for r in b["row"]]
+        for r in sorted(rows, key=lambda r: (r["kind"], r.get("msg_offset") or 0)):
+            key = r.get("key")
+            s = commands.get(key)
+            touched.add(key)
             if r["kind"] == ACK:
-                if s["id"] is not None and (s["finished"] is None or r["at"] < s["finished"]):
-                    s["finished"] = int(r["at"])
-                    event(STATUS_FINISHED, s["finished"])
-            elif s["status"] is None:
-                s.update({c: int(r[c]) if kind == "long" and r[c] is not None else r[c] for c, kind in _FIELDS.items()})
+                # an ack for a command that doesn't exist changes nothing
+                if s is not None and s["id"] is not None and (s["finished"] is None or r["at"] < s["finished"]):
+                    s["finished"] = r["at"]
+                    event(s, STATUS_FINISHED, r["at"])
+            elif s is None:
+                s = commands[key] = {**dict.fromkeys(fields), "key": key, **{c: r.get(c) for c in _FIELDS}}
                 if r["kind"] == MESSAGE:
-                    event(STATUS_NEW, int(r["at"]))
-        if s["status"] is None:  # an ack for a command that doesn't exist
-            return
-        if s["status"] == STATUS_NEW and s["due"] <= now:
-            event(STATUS_RUNNING, s["due"])
-        state.update(tuple(s[c] for c in fields))
-        waits = s["status"] == STATUS_NEW
-        state.setTimeoutTimestamp(s["due"] if waits else max(now, s["due"], s["finished"] or 0) + keep_days * _DAY)
+                    event(s, STATUS_NEW, r["at"])
+        kept, wake = [], []
+        for key, s in commands.items():
+            if s["status"] == STATUS_NEW and s["due"] <= now:
+                event(s, STATUS_RUNNING, s["due"])
+                touched.add(key)
+            if s["status"] == STATUS_NEW:
+                wake.append(s["due"])
+            else:
+                if key in touched:
+                    s["until"] = max(now, s["due"], s["finished"] or 0) + keep_days * _DAY
+                elif s["until"] <= now:
+                    continue
+                wake.append(s["until"])
+            kept.append([s[c] for c in fields])
+        if kept:
+            state.update((json.dumps(kept),))
+            state.setTimeoutTimestamp(max(1, min(wake) - 1))  # timers go off once the clock has passed them
+        elif state.exists:
+            state.remove()
         if events:
-            out = pd.DataFrame(events, columns=[*_FIELDS, "at"])
-            yield out.astype({c: "Int64" for c, kind in _FIELDS.items() if kind == "long"})
+            out = pd.DataFrame(events, columns=[*_FIELDS, "at"], dtype=object)
+            yield out.astype({c: "Int64" for c, kind in _FIELDS.items() if kind == "long"} | {"at": "int64"})
     return step
 
 
@@ -122,8 +144,8 @@ def start_lifecycle(spark: SparkSession, table: DataFrame, commands: DataFrame,
     Status changes go to ``root``/events. The whole table must come with the first batch.
     """
     ship_package(spark)
-    changes = envelopes(table, commands, acks, clock).groupBy("key").applyInPandasWithState(
-        _step(keep_days), f"{_COMMAND}, at long", f"{_COMMAND}, finished long", "append", GroupStateTimeout.EventTimeTimeout)
+    changes = envelopes(table, commands, acks, clock).groupBy("group").applyInPandasWithState(
+        _step(keep_days), f"{_COMMAND}, at long", "commands string", "append", GroupStateTimeout.EventTimeTimeout)
     changes = changes.withColumn("at", F.timestamp_millis("at"))
     return trigger(changes.writeStream.format("parquet").option("path", f"{root}/events")
                    .option("checkpointLocation", f"{root}/_tracking").outputMode("append"), available_now).start()

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from fieldsense import schemas
 from fieldsense.operators import actuation as A
 from fieldsense.session import run_dir
 from fieldsense.sources.tables import read_table, stream_table
@@ -85,6 +86,21 @@ def test_commands_wait_for_the_clock_and_messages_behind_it_count(spark, few):
         1: ("RUNNING", True), 2: ("FINISHED", False), 3: ("RUNNING", True), 4: ("RUNNING", True), 5: ("NEW", True)}
 
 
+def test_a_command_runs_as_soon_as_the_clock_reaches_its_date(few):
+    few.track()
+    few.clock("2025-06-20T00:00:00Z")
+    few.track()
+    assert {r["id"]: r["status"] for r in few.state().collect()} == {1: "RUNNING", 2: "RUNNING", 3: "RUNNING"}
+
+
+def test_commands_share_a_bounded_number_of_states(spark):
+    table = spark.range(20_000).select("id", F.lit(None).cast("timestamp").alias("activation_date"), F.lit(5).cast("long").alias("length"),
+                                       F.lit("GPIO_01").alias("pin_to_activate"), F.lit("d").alias("device_id"), F.lit("NEW").alias("status"))
+    none = [spark.createDataFrame([], schemas.TABLES[t]) for t in ("command_messages", "actuation_acks")]
+    rows = lifecycle.envelopes(table, *none, spark.createDataFrame([], "at timestamp"))
+    assert rows.count() == 20_000 and rows.select("group").distinct().count() <= lifecycle.GROUPS
+
+
 def test_a_stop_before_sending_neither_loses_nor_repeats_a_message(few):
     few.clock("2025-06-10T00:00:00Z")
     few.track()
