@@ -37,13 +37,18 @@ def parse(payload: Column) -> Column:
     return F.when(second == digest, F.call_function("variant_get", listed, F.lit("$[0]")))
 
 
-def parsed_once(payload: Column) -> Column:
-    """:func:`parse` as a column of its own, also for filters on the fields.
+def computed_once(value: Column) -> Column:
+    """``value`` as a column of its own, also for filters on it.
 
-    Filters move below a plain column and repeat its expression for every
-    field they read; they stay above an exploded one.
+    Filters move below a plain column and repeat its expression wherever
+    they read it; they stay above an exploded one.
     """
-    return F.explode(F.array(parse(payload)))
+    return F.explode(F.array(value))
+
+
+def parsed_once(payload: Column) -> Column:
+    """:func:`parse`, computed once however many fields are read."""
+    return computed_once(parse(payload))
 
 
 def trimmed(s: Column) -> Column:
@@ -112,7 +117,7 @@ def number_from_text(text: Column) -> Column:
     """
     s = trimmed(text)
     x = F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double"))
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def is_integer_type(type_name: Column) -> Column:

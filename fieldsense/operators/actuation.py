@@ -64,7 +64,10 @@ def decode_command_messages(messages: DataFrame, distinct: bool = True) -> DataF
               .when(F.col("length").isNull(), F.lit("missing or unreadable length"))
               .when(F.col("length") <= 0, F.lit("length is not positive"))
               .when(F.col("pin_to_activate").isNull(), F.lit("missing pinToActivate")))
-    return out.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("__not_json", "__obj")
+    typed = ["request_id", "activation_date", "length", "pin_to_activate", "device_id"]
+    checked = out.withColumn("__checked", J.computed_once(F.struct(*typed, reason.alias("reason"))))
+    return checked.select("msg_offset", "channel", "received_at", "payload", "__checked.*",
+                          F.col("__checked.reason").isNull().alias("valid"))
 
 
 def drop_resends(decoded: DataFrame) -> DataFrame:

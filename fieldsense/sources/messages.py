@@ -56,9 +56,9 @@ def decode_sensor_messages(messages: DataFrame, distinct: bool = True) -> DataFr
     reason = (F.when(F.col("__not_json"), F.lit("payload is not valid JSON"))
               .when(~F.col("__obj"), F.lit("payload is not a JSON object"))
               .when(missing != "", F.concat(F.lit("unreadable or missing: "), missing)))
-    return (out.withColumn("reason", reason)
-            .withColumn("valid", F.col("reason").isNull())
-            .drop("__not_json", "__obj"))
+    checked = out.withColumn("__checked", J.computed_once(F.struct(*READING_COLUMNS, reason.alias("reason"))))
+    return checked.select("topic_offset", "received_at", "payload", "device_id", "request_id", "time", "sent_at",
+                          "__checked.*", F.col("__checked.reason").isNull().alias("valid"))
 
 
 SENSOR_DECODED_COLUMNS = ["topic_offset", "received_at", "device_id", "request_id", "time", "sent_at",

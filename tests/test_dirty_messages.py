@@ -8,6 +8,7 @@ from fieldsense.functions.text import shortest_decimal
 from fieldsense.operators.actuation import decode_command_messages, drop_resends
 from fieldsense.plans.ingest import ingest_messages
 from fieldsense.sources.messages import decode_sensor_messages
+from fieldsense.sources.tables import read_table
 
 READINGS = '"lightIntensity":"\\t5.5 ","groundMoisture":1,"windIntensity":2,"soilHumidity":3'
 
@@ -52,3 +53,10 @@ def test_only_topic_commands_with_a_known_request_id_are_resends(spark):
 def test_a_run_without_readable_messages_leaves_an_empty_store(spark, tmp_path):
     bad = spark.createDataFrame([(1, "sensors/d/measurement", None, "no json")], "topic_offset long, topic string, received_at timestamp, payload string")
     assert ingest_messages(spark, bad, f"{tmp_path}/store", f"{tmp_path}/quarantine").count() == 0
+
+
+def test_a_filter_on_validity_does_not_read_the_payload_again(spark, odd):
+    for decoded in (decode_sensor_messages(read_table(spark, odd, "sensor_messages")), decode_command_messages(read_table(spark, odd, "command_messages"))):
+        plan = decoded.where("not valid")._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+        assert filters and not any("variant_get" in line for line in filters)
