@@ -36,6 +36,8 @@ PACK_ROWS, MAX_PACKS = 64, 1 << 15
 SEARCHED_ROWS = 32_768
 #: Rows of a leaf within a task, and queries that are looked up at once.
 LEAF_ROWS, LOOKUP_ROWS = 128, 16_384
+#: Distances to boxes that are computed at once: few enough to stay in a core's cache.
+CACHED_NUMBERS = 32_768
 #: Fewest and most queries that a task gets with its copy of a pack.
 MIN_QUERIES, MAX_QUERIES = 4096, 131_072
 
@@ -73,12 +75,17 @@ def _distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
 def _box_distances(q: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Least distance of every query to the rows in every box; rounded alike, so never above the distance of a row."""
     out = np.zeros((len(q), len(low)))
-    for j in range(q.shape[1]):
-        x = q[:, j][:, None]
-        diff = x - np.clip(x, low[:, j], high[:, j])
-        diff *= diff
-        out += diff
-    return np.sqrt(out, out=out)
+    step = max(1, CACHED_NUMBERS // max(1, len(low)))
+    for at in range(0, len(q), step):
+        part, total = q[at:at + step], out[at:at + step]
+        for j in range(q.shape[1]):
+            x = part[:, j][:, None]
+            diff = np.clip(x, low[:, j], high[:, j])
+            np.subtract(x, diff, out=diff)
+            diff *= diff
+            total += diff
+        np.sqrt(total, out=total)
+    return out
 
 
 class Leaves:

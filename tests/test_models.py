@@ -291,3 +291,12 @@ def test_leaves_find_the_nearest_rows_with_ties(n):
     all_of = np.sqrt(((q[:, None] - x) ** 2).sum(2))
     want = np.argsort(all_of, axis=1, kind="stable")[:, :5]
     assert (place == want).all() and (distance == np.take_along_axis(all_of, want, axis=1)).all()
+
+
+def test_box_distances_do_not_depend_on_how_many_are_computed_at_once(monkeypatch):
+    draw = np.random.default_rng(5)
+    q, low = draw.normal(size=(50, 4)), draw.normal(size=(9, 4))
+    want = knn._box_distances(q, low, low + 0.5)
+    monkeypatch.setattr(knn, "CACHED_NUMBERS", 20)
+    assert (knn._box_distances(q, low, low + 0.5) == want).all()
+    assert want[3, 2] == np.sqrt(sum((v - min(max(v, a), a + 0.5)) ** 2 for v, a in zip(q[3], low[2])))
