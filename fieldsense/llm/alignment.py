@@ -2,8 +2,8 @@
 
 Wherever tokens of both end at the same byte, both token lists are cut; what
 lies between two cuts is a group. The common ends are the intersection of two
-dictionaries from end to place in the list. Tokens of a group are linked, and
-how many documents link a pair of ids shows which of them correspond.
+tables from end to place in the list. Tokens of a group are linked, and how
+many documents link a pair of ids shows which of them correspond.
 
 The most frequent pairs, a fixed number, are broadcast to look up their
 counts. Only documents' other pairs are shuffled to theirs, so no task gets
@@ -13,6 +13,7 @@ all documents with the same comma.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsense.llm.common import documents, reliable, text_or_empty
+from fieldsense.llm.packing import byte_level_encoder
 from fieldsense.session import ship_package
 
 #: Pairs of ids whose counts every task gets.
@@ -35,18 +37,19 @@ PAIR = 1 << 32
 
 @lru_cache(maxsize=1)
 def _byte_level(path: str):
-    """Tokenizer with a byte-level vocabulary, and the bytes of each id."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    """Function from a text to the ids of a byte-level vocabulary, special tokens being ordinary text, and the bytes of each id."""
     # byte-level vocabularies write bytes that aren't printable as the characters from 256 on
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    entries = {i: t for t, i in tokenizer.get_vocab().items()}
-    return tokenizer, [bytes(byte_of.get(c, 63) for c in entries.get(i, "")) for i in range(max(entries) + 1)]
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    # tokens are merged in the order of the list of merges, whatever their ids
+    order = dict.fromkeys([*byte_of, *("".join(pair).replace(" ", "") for pair in model["merges"])])
+    spelled = {t: bytes(map(byte_of.__getitem__, t)) for t in order}
+    ids, entries = np.array([model["vocab"][t] for t in order]), {model["vocab"][t]: b for t, b in spelled.items()}
+    encode = byte_level_encoder({b: rank for rank, b in enumerate(spelled.values())}, {})
+    return lambda text: ids[encode(text)], [entries.get(i, b"") for i in range(max(entries) + 1)]
 
 
 @lru_cache(maxsize=1)
@@ -59,11 +62,12 @@ def _pieces(path: str):
                    for i, p in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))]
 
 
-def cuts_of(ends_a: list[int], ends_b: list[int]) -> np.ndarray:
+def cuts_of(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     """Places after which both token lists are cut, given the bytes up to the end of each token."""
-    place_a, place_b = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (ends_a, ends_b))
-    common = sorted(place_a.keys() & place_b.keys())
-    return np.array([list(map(place_a.__getitem__, common)), list(map(place_b.__getitem__, common))]).T
+    place_a, place_b = np.zeros((2, max(ends_a[-1], ends_b[-1]) + 1), np.int64)  # by end; 0 where no token ends
+    place_a[ends_a], place_b[ends_b] = np.arange(1, len(ends_a) + 1), np.arange(1, len(ends_b) + 1)
+    common = np.flatnonzero((place_a > 0) & (place_b > 0))
+    return np.column_stack((place_a[common], place_b[common]))
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,14 +98,13 @@ def aligned(batches, byte_level: str, pieces: str) -> Iterator[tuple[list[int],
     none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
 
     def align(texts):
-        in_a = first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, (e.ids for e in in_a), second.encode(texts, num_threads=1)):
-            whole = b" " + text.encode()
-            if not text or b"".join(map(bytes_a.__getitem__, a)) != whole or b"".join(map(bytes_b.__getitem__, b)) != whole:
+        for text, b in zip(texts, second.encode(texts, num_threads=1)):
+            a, whole = first(" " + text), b" " + text.encode()
+            if not text or b"".join(map(bytes_a.__getitem__, a.tolist())) != whole or b"".join(map(bytes_b.__getitem__, b)) != whole:
                 yield none
             else:
-                a, b = np.array(a), np.array(b)
-                yield a, b, cuts_of(length_a[a].cumsum().tolist(), length_b[b].cumsum().tolist())
+                b = np.array(b)
+                yield a, b, cuts_of(length_a[a].cumsum(), length_b[b].cumsum())
 
     for batch in batches:
         ids, texts, size = [], [], 0
@@ -130,7 +133,8 @@ def aligned_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str |
     """Tokens of ``docs`` (doc_id, text): doc_id, ids_a, ids_b, and ends_a, ends_b, where each group ends in both.
 
     The vocabularies are files that every executor can read: a byte-level
-    one, and one of pieces with byte fallback. A space is put before each
+    one, split as by :mod:`fieldsense.llm.packing`, and one of pieces with
+    byte fallback. A space is put before each
     text, which the tokenizer of pieces does by itself. Special tokens in a
     text are ordinary text. Null and empty texts have no tokens, nor have
     those that the tokens of either don't spell out byte by byte. Repeated

@@ -14,6 +14,7 @@ import base64
 import os
 import re
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -36,14 +37,11 @@ ROWS_AT_ONCE = 256
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def byte_level_encoder(ranks: dict[bytes, int], special_tokens: dict[str, int]) -> Callable[[str], np.ndarray]:
     """Function from a text to the array of its ids."""
     import tiktoken
 
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    split = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    split = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special_tokens)
     whole = tiktoken.Encoding("byte_bpe_unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
@@ -58,6 +56,13 @@ def _tokenizer(path: str):
     return encode
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Callable[[str], np.ndarray]:
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    return byte_level_encoder(ranks, END_OF_TEXT)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """One row per piece of a document: its first token, length and CRC-32, and the tokens of the document.
 

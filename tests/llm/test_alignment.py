@@ -1,5 +1,6 @@
 """Alignment of two tokenizers' tokens against a walk along both lists. All texts are made up for the tests."""
 
+import json
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,23 @@ def test_groups_links_and_counts(spark, make_docs, tmp_path):
             len(groups[r["doc_id"]]), sum(mine.values()), sum(n for p, n in mine.items() if counts[p] == most[p[0]]), sum(n * counts[p] for p, n in mine.items()))
 
 
+def test_byte_level_ids_equal_those_of_tokenizers(odd_docs):
+    from tokenizers import Tokenizer
+
+    path = alignment.default_vocabularies()[0]
+    plain, encode = Tokenizer.from_file(path), alignment._byte_level(path)[0]
+    plain.encode_special_tokens = True
+    texts = [" " + t for t in [*TEXTS, *(r["text"] for r in odd_docs.collect())] if t]
+    assert [encode(t).tolist() for t in texts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_merges_count_in_their_order_not_by_id(tmp_path):
+    byte_letters = [chr(b) for b in (*range(33, 127), *range(161, 173), *range(174, 256))] + [chr(256 + i) for i in range(68)]
+    vocab = {t: i for i, t in enumerate([*byte_letters, "bc", "ab"])}
+    (tmp_path / "v.json").write_text(json.dumps({"model": {"vocab": vocab, "merges": [["a", "b"], ["b", "c"]]}}))
+    assert alignment._byte_level(str(tmp_path / "v.json"))[0]("abc").tolist() == [vocab["ab"], vocab["c"]]
+
+
 def test_large_groups_are_counted_by_id():
     a, b = np.array([5, 5, 7] * 50), np.array([1, 2] * 60)
     pairs, links = alignment.linked_pairs(a, b, np.array([[150, 120]]))
