@@ -15,7 +15,7 @@ training rows exists.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,9 @@ PACK_ROWS, MAX_PACKS = 64, 1 << 15
 #: Rows of a pack that a task searches: large, so that most queries need just one.
 SEARCHED_ROWS = 32_768
 #: Rows of a leaf within a task, and queries that are looked up at once.
-LEAF_ROWS, LOOKUP_ROWS = 128, 16_384
+LEAF_ROWS, LOOKUP_ROWS = 256, 16_384
+#: Most that a squared distance from a matrix product is off, as a part of the squares it is made of (with room to spare).
+ROUNDING = 1e-13
 #: Distances to boxes that are computed at once: few enough to stay in a core's cache.
 CACHED_NUMBERS = 32_768
 #: Fewest and most queries that a task gets with its copy of a pack.
@@ -62,16 +64,6 @@ def without_surplus_copies(train: DataFrame, k: int, features: Sequence[str] = R
     return train.withColumn("__place", place).where(F.col("__place") <= k).drop("__place")
 
 
-def _distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Distance of every query to every row, summed feature by feature."""
-    out = np.zeros((len(q), len(x)))
-    for j in range(q.shape[1]):
-        diff = q[:, j][:, None] - x[:, j][None, :]
-        diff *= diff
-        out += diff
-    return np.sqrt(out, out=out)
-
-
 def _box_distances(q: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Least distance of every query to the rows in every box; rounded alike, so never above the distance of a row."""
     out = np.zeros((len(q), len(low)))
@@ -88,20 +80,44 @@ def _box_distances(q: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarr
     return out
 
 
+def _grouped(leaf: np.ndarray, query: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every leaf, of ``n``, that occurs, with its queries."""
+    order = np.argsort(leaf, kind="stable")
+    ends = np.cumsum(np.bincount(leaf, minlength=n))
+    for i, (lo, hi) in enumerate(zip([0, *ends], ends)):
+        if lo < hi:
+            yield i, query[order[lo:hi]]
+
+
 class Leaves:
-    """Rows of one task, halved at their widest feature down to leaves with a box around each."""
+    """Rows of one task, halved at their widest feature down to leaves with a box around each.
+
+    A query first meets the leaf that it falls into, which bounds how far it
+    has to look, then the leaves within that reach. Squared distances come
+    from matrix products, whose error is bounded by ``ROUNDING``. They only
+    rule rows out; the distances of what is left are summed feature by feature.
+    """
 
     def __init__(self, x: np.ndarray, leaf_rows: int = LEAF_ROWS):
-        groups = [np.arange(len(x))]
-        while len(groups[0]) > leaf_rows:
-            halves = []
+        groups, self.splits = [np.arange(len(x))], []
+        while len(groups[0]) > leaf_rows and len(groups[-1]) > 1:
+            halves, nodes = [], []
             for rows in groups:
                 widest, half = np.argmax(np.ptp(x[rows], axis=0)), (len(rows) + 1) // 2
                 order = np.argpartition(x[rows, widest], half - 1)
+                nodes.append((widest, x[rows[order[half - 1]], widest]))
                 halves += [rows[order[:half]], rows[order[half:]]]
+            feature, threshold = zip(*nodes)
+            self.splits.append((np.array(feature), np.array(threshold)))
             groups = halves
-        self.n, self.leaves = len(x), [(rows, x[rows]) for rows in groups if len(rows)]
-        self.low, self.high = (np.array([f(v, axis=0) for _, v in self.leaves]).reshape(-1, x.shape[1]) for f in (np.min, np.max))
+        self.n, self.x, self.leaves = len(x), x, []
+        if len(x):
+            self.low, self.high = (np.array([f(x[rows], axis=0) for rows in groups]) for f in (np.min, np.max))
+        for rows in groups if len(x) else []:
+            middle = x[rows].mean(axis=0)
+            off = x[rows] - middle
+            squares = (off * off).sum(axis=1)
+            self.leaves.append((rows, middle, np.vstack((-2 * off.T, squares, np.ones(len(rows)))), squares.max()))
 
     def nearest(self, q: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Distances and places of the k nearest rows of every query (all, if fewer); ties go to the lower place."""
@@ -111,29 +127,48 @@ class Leaves:
         found = [self._lookup(q[at:at + LOOKUP_ROWS], k, width) for at in range(0, len(q), LOOKUP_ROWS)]
         return tuple(np.concatenate(c) for c in zip(*found))
 
-    def _lookup(self, q: np.ndarray, k: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        away = _box_distances(q, self.low, self.high)
-        home, reach, found = away.argmin(axis=1), np.full(len(q), np.inf), []
+    def _squares(self, q: np.ndarray, leaf: int) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances of queries to the rows of a leaf, and by how much they may be off for each query."""
+        _, middle, rows, most = self.leaves[leaf]
+        off = q - middle
+        squares = np.einsum("ij,ij->i", off, off)
+        return np.column_stack((off, np.ones(len(q)), squares)) @ rows, ROUNDING * (squares + most)
 
-        def visit(asked: np.ndarray, first: bool) -> None:
-            leaf_of, at = np.nonzero(asked.T)
-            ends = np.cumsum(np.bincount(leaf_of, minlength=len(self.leaves)))
-            for (places, x), lo, hi in zip(self.leaves, np.append(0, ends), ends):
-                if lo == hi:
-                    continue
-                here = at[lo:hi]
-                distance = _distances(q[here], x)
-                if first and len(x) >= k:
-                    reach[here] = np.partition(distance, k - 1, axis=1)[:, k - 1]
-                i, j = np.nonzero(~(distance > reach[here][:, None]))
-                found.append((here[i], distance[i, j], places[j]))
-
-        at_home = home[:, None] == np.arange(len(self.leaves))
-        visit(at_home, True)
-        visit(~(away > reach[:, None]) & ~at_home, False)
-        query, distance, place = (np.concatenate(c) for c in zip(*found))
-        order = np.lexsort((place, distance, query))
-        begins = np.searchsorted(query[order], np.arange(len(q)))
+    def _lookup(self, q: np.ndarray, k: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        home, bound, found, asked = np.zeros(len(q), np.int64), np.full(len(q), np.inf), [], []
+        for feature, threshold in self.splits:
+            home = 2 * home + (q[np.arange(len(q)), feature[home]] > threshold[home])
+
+        def candidates(here: np.ndarray, leaf: int, squares: np.ndarray, error: np.ndarray) -> None:
+            at = np.flatnonzero(~(squares > (bound[here] + error)[:, None]))
+            i, j = np.divmod(at, squares.shape[1])
+            found.append((here[i], self.leaves[leaf][0][j]))
+
+        for leaf, here in _grouped(home, np.arange(len(q)), len(self.leaves)):
+            part = q[here]
+            squares, error = self._squares(part, leaf)
+            if squares.shape[1] >= k:
+                bound[here] = np.partition(squares, k - 1, axis=1)[:, k - 1] + error
+            candidates(here, leaf, squares, error)
+            # leaves within reach of any of these queries, then of each
+            gap = np.maximum(np.maximum(self.low - part.max(axis=0), part.min(axis=0) - self.high), 0)
+            near = np.flatnonzero(~((gap * gap).sum(axis=1) > bound[here].max()))
+            near = near[near != leaf]
+            i, j = np.nonzero(~(_box_distances(part, self.low[near], self.high[near]) > np.sqrt(bound[here])[:, None]))
+            asked.append((near[j], here[i]))
+        for leaf, here in _grouped(*(np.concatenate(c) for c in zip(*asked)), len(self.leaves)):
+            candidates(here, leaf, *self._squares(q[here], leaf))
+
+        query, place = (np.concatenate(c) for c in zip(*found))
+        distance = np.zeros(len(query))
+        for j in range(q.shape[1]):
+            diff = q[query, j] - self.x[place, j]
+            distance += diff * diff
+        distance = np.sqrt(distance)
+        # numbers of 16 bits are sorted much faster
+        order = np.lexsort((place.astype(np.min_scalar_type(self.n)), distance, query.astype(np.min_scalar_type(len(q)))))
+        count = np.bincount(query, minlength=len(q))
+        begins = np.cumsum(count) - count
         best = order[begins[:, None] + np.arange(width)]
         return distance[best], place[best]
 

@@ -293,6 +293,24 @@ def test_leaves_find_the_nearest_rows_with_ties(n):
     assert (place == want).all() and (distance == np.take_along_axis(all_of, want, axis=1)).all()
 
 
+def test_lookup_is_exact_where_matrix_products_round():
+    rng = np.random.default_rng(5)
+    for far, unit in ((1e6, 1e-3), (0, 1e-9), (-1e9, 1.0)):
+        x, q = (far + unit * rng.integers(0, 12, (n, 3)) for n in (900, 300))
+        distance = np.sqrt(sum((q[:, None, j] - x[None, :, j]) ** 2 for j in range(3)))
+        want = np.lexsort((np.broadcast_to(np.arange(len(x)), distance.shape), distance))[:, :5]
+        found, place = knn.Leaves(x, 16).nearest(q, 5)
+        assert (place == want).all() and (found == np.take_along_axis(distance, want, 1)).all()
+
+
+def test_queries_are_held_against_the_boxes_around_them_only(monkeypatch):
+    rng, compared, plain = np.random.default_rng(6), [], knn._box_distances
+    monkeypatch.setattr(knn, "_box_distances", lambda q, low, high: compared.append(len(q) * len(low)) or plain(q, low, high))
+    leaves = knn.Leaves(rng.random((8192, 2)), 16)
+    leaves.nearest(rng.random((5000, 2)), 5)
+    assert sum(compared) < 5000 * len(leaves.leaves) / 8
+
+
 def test_box_distances_do_not_depend_on_how_many_are_computed_at_once(monkeypatch):
     draw = np.random.default_rng(5)
     q, low = draw.normal(size=(50, 4)), draw.normal(size=(9, 4))
