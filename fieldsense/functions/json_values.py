@@ -33,8 +33,13 @@ def parse(payload: Column) -> Column:
     """
     digest = F.sha2(payload.cast("binary"), 256)
     listed = F.call_function("try_parse_json", F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]')))
-    second = F.call_function("try_variant_get", listed, F.lit("$[1]"), F.lit("string"))
-    return F.when(second == digest, F.call_function("variant_get", listed, F.lit("$[0]")))
+
+    def whole(x: Column) -> Column:
+        second = F.call_function("try_variant_get", x["listed"], F.lit("$[1]"), F.lit("string"))
+        return F.when(second == x["digest"], F.call_function("variant_get", x["listed"], F.lit("$[0]")))
+
+    # as an array's element the parsed text is a value; otherwise it would be parsed for every use
+    return F.transform(F.array(F.struct(listed.alias("listed"), digest.alias("digest"))), whole)[0]
 
 
 def computed_once(value: Column) -> Column:
@@ -66,6 +71,11 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False))
 
 
+def object_text(payload: Column, v: Column) -> Column:
+    """:func:`is_object` for ``v`` parsed from ``payload``, told by the first character."""
+    return F.coalesce(v.isNotNull() & F.ltrim(payload, F.lit(" \t\n\r")).startswith("{"), F.lit(False))
+
+
 def field(v: Column, name: str) -> Column:
     return F.call_function("variant_get", v, F.lit(f"$.{name}"))
 

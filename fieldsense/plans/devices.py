@@ -25,10 +25,12 @@ def sensor_to_device_run(spark: SparkSession, folder: str, as_of=AS_OF) -> DataF
     dispatched and published.
     """
     out = run_dir(spark, "sensor_to_device")
-    sensor_ingest(spark, folder)
-    readable = M.decode_sensor_messages(read_table(spark, folder, "sensor_messages")).where("valid")
+    decoded = M.decode_sensor_messages(read_table(spark, folder, "sensor_messages")).cache()
+    sensor_ingest(spark, folder, decoded)
+    readable = decoded.where("valid")
     train = knn.training_set(read_table(spark, folder, "training_readings"))
     knn.knn_classify(readable.select("topic_offset", "request_id", "device_id", "received_at", *READING_COLUMNS), train).write.parquet(f"{out}/analysed")
+    decoded.unpersist()
     bad = spark.read.parquet(f"{out}/analysed").where(F.col("predicted_class") == TRIGGER_CLASS)
     table = read_table(spark, folder, "actuations").select(*A.ACTUATION_COLUMNS)
     new = A.assign_ids(bad, A.max_id(table), "topic_offset").select(

@@ -23,22 +23,33 @@ def sensor_message_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(*M.SENSOR_DECODED_COLUMNS)
 
 
-def ingest_messages(spark: SparkSession, messages: DataFrame, store: str, quarantine: str) -> DataFrame:
-    """Decode messages, append readable ones to the date-partitioned store and
-    rejected ones (with a reason) to the quarantine; both keyed by offset, so a
-    re-run adds nothing. Returns the store."""
-    decoded = M.decode_sensor_messages(messages).cache()
+def store_decoded(spark: SparkSession, decoded: DataFrame, store: str, quarantine: str) -> DataFrame:
+    """Append readable messages to the date-partitioned store and rejected ones
+    (with a reason) to the quarantine; both keyed by offset, so a re-run adds
+    nothing. ``decoded`` is read several times. Returns the store."""
     append_new(spark, M.stored_readings(decoded), store, "topic_offset", partition_by="date")
     append_new(spark, M.quarantined(decoded), quarantine, "topic_offset")
-    decoded.unpersist()
     return spark.read.schema(M.stored_readings(decoded).schema).parquet(store).select(*STORE_COLUMNS)
 
 
-def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch ingest of the sensor topic into the reading store of this input folder."""
+def ingest_messages(spark: SparkSession, messages: DataFrame, store: str, quarantine: str) -> DataFrame:
+    """Decode messages and store them (see :func:`store_decoded`)."""
+    decoded = M.decode_sensor_messages(messages).cache()
+    stored = store_decoded(spark, decoded, store, quarantine)
+    decoded.unpersist()
+    return stored
+
+
+def sensor_ingest(spark: SparkSession, folder: str, decoded: DataFrame | None = None) -> DataFrame:
+    """Batch ingest of the sensor topic into the reading store of this input folder.
+
+    ``decoded`` are the topic's messages, if the caller has decoded them already.
+    """
     root = job_dir(spark, "sensor_ingest", folder)
-    return ingest_messages(spark, read_table(spark, folder, "sensor_messages"),
-                           f"{root}/store", f"{root}/quarantine")
+    places = f"{root}/store", f"{root}/quarantine"
+    if decoded is not None:
+        return store_decoded(spark, decoded, *places)
+    return ingest_messages(spark, read_table(spark, folder, "sensor_messages"), *places)
 
 
 def retention_expire(spark: SparkSession, folder: str, as_of="2025-07-10T00:00:00Z", keep_days: float = 30) -> DataFrame:

@@ -38,7 +38,7 @@ def decode_sensor_messages(messages: DataFrame, distinct: bool = True) -> DataFr
     v = F.col("__v")
     fields = parsed.select(
         "topic_offset", "received_at", "payload", "topic", v.isNull().alias("__not_json"),
-        J.is_object(v).alias("__obj"), J.raw_text(v, "requestId").alias("__rid"),
+        J.object_text(F.col("payload"), v).alias("__obj"), J.raw_text(v, "requestId").alias("__rid"),
         J.json_type(v, "sentAt").alias("__sent_type"), J.raw_text(v, "sentAt").alias("__sent"),
         *[J.raw_text(v, f).alias(f"__t_{c}") for c, f in zip(READING_COLUMNS, READING_FIELDS)])
     obj = F.col("__obj")

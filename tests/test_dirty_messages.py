@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fieldsense.functions import json_values as J
 from fieldsense.functions.ordered import running_sums
 from fieldsense.functions.text import shortest_decimal
 from fieldsense.operators.actuation import decode_command_messages, drop_resends
+from fieldsense.plans import devices
 from fieldsense.plans.ingest import ingest_messages
+from fieldsense.sources import messages
 from fieldsense.sources.messages import decode_sensor_messages
 from fieldsense.sources.tables import read_table
 
@@ -60,3 +63,17 @@ def test_a_filter_on_validity_does_not_read_the_payload_again(spark, odd):
         plan = decoded.where("not valid")._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
         assert filters and not any("variant_get" in line for line in filters)
+
+
+def test_device_run_decodes_the_topic_once(spark, sf, monkeypatch):
+    calls, decode = [], messages.decode_sensor_messages
+    monkeypatch.setattr(messages, "decode_sensor_messages", lambda *given: calls.append(1) or decode(*given))
+    assert devices.sensor_to_device_run(spark, sf).count() and len(calls) == 1
+
+
+def test_only_objects_count_as_objects(spark):
+    # made-up payloads
+    texts = ["{}", ' \n{"a": 1}', "\t{\"a\": {}}\r ", "[1]", "null", '"{"', '{"a": 1} x', '{"a": 1}, 2', "", None, "{"]
+    rows = spark.createDataFrame([(t,) for t in texts], "payload string").select("payload", J.parsed_once(F.col("payload")).alias("v"))
+    found = {r["payload"] for r in rows.where(J.object_text(F.col("payload"), F.col("v"))).collect()}
+    assert found == set(texts[:3]) == {r["payload"] for r in rows.where(J.is_object(F.col("v"))).collect()}
