@@ -31,6 +31,8 @@ BLOCK = 16
 STRETCH = 1 << 20
 #: Runs around one gram that a task compares as a whole.
 SLICE_RUNS = 50_000
+#: Strings of a slice, where a gram has more runs: about what a task compares at once.
+SLICE_STRINGS = 8192
 _BASE = 0xD1342543DE82EF95
 
 
@@ -236,14 +238,23 @@ def repeated_starts(texts: list[bytes], shifts: np.ndarray, length: int) -> tupl
     return text[again], offset[again]
 
 
+def _slices(runs: DataFrame) -> DataFrame:
+    """Into how many slices each gram is dealt.
+
+    What a slice holds is compared again with every batch of it, so slices stay
+    small however many runs there are.
+    """
+    many = F.count(F.lit(1)) > SLICE_RUNS
+    return runs.groupBy("gram").agg(F.when(many, F.ceil(F.sum("number") / SLICE_STRINGS) + 1).otherwise(1).cast("long").alias("slices"))
+
+
 def _repeated_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Ranges of string starts within ``runs`` whose strings start earlier in another run around the same gram.
 
     Grams with very many runs are dealt out to several slices by a hash of the
     strings, so that no task holds all of them.
     """
-    slices = runs.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / SLICE_RUNS).cast("long").alias("slices"))
-    wanted = reliable(runs.join(slices, "gram").groupBy("place", "row").agg(
+    wanted = reliable(runs.join(_slices(runs), "gram").groupBy("place", "row").agg(
         F.collect_list(F.struct("start", "number", "gram", "slices")).alias("runs")))  # at most a document
 
     def cut(batches):
