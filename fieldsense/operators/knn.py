@@ -33,9 +33,9 @@ SAMPLE_ROWS = 4096
 #: Rows of a pack, and the most packs; beyond that packs grow.
 PACK_ROWS, MAX_PACKS = 64, 1 << 15
 #: Rows of a pack that a task searches: large, so that most queries need just one.
-SEARCHED_ROWS = 32_768
+SEARCHED_ROWS = 262_144
 #: Rows of a leaf within a task, and queries that are looked up at once.
-LEAF_ROWS, LOOKUP_ROWS = 256, 16_384
+LEAF_ROWS, LOOKUP_ROWS = 256, 32_768
 #: Most that a squared distance from a matrix product is off, as a part of the squares it is made of (with room to spare).
 ROUNDING = 1e-13
 #: Distances to boxes that are computed at once: few enough to stay in a core's cache.
@@ -283,7 +283,15 @@ def knn_search(queries: DataFrame, train: DataFrame | SearchTree, k: int = 5, fe
     dealt = held.unionByName(asking).repartition(n_parts, "pack", "part").sortWithinPartitions("pack", "part", "asks", "id", "label")
 
     def compare(batches):
-        current, rows, leaves, ids, labels = None, [], None, None, None
+        current, rows, waiting, leaves, ids, labels = None, [], [], None, None, None
+
+        def answers() -> pa.RecordBatch:
+            some = pa.Table.from_batches(waiting).combine_chunks()
+            distance, place = leaves.nearest(some["x"].combine_chunks().flatten().to_numpy().reshape(-1, width), k)
+            ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * distance.shape[1])
+            lists = [pa.ListArray.from_arrays(ends, v) for v in (pa.array(distance.ravel()), pa.array(ids[place.ravel()]), labels.take(pa.array(place.ravel())))]
+            return pa.RecordBatch.from_arrays([some["id"].combine_chunks(), *lists], ["__query", "distance", "sample_id", "label"])
+
         for b in batches:
             groups = np.column_stack([b[c].to_numpy(zero_copy_only=False) for c in ("pack", "part", "asks")])
             cuts = np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1
@@ -291,6 +299,10 @@ def knn_search(queries: DataFrame, train: DataFrame | SearchTree, k: int = 5, fe
                 if lo == hi:
                     continue
                 some, (*group, asks) = b.slice(lo, hi - lo), groups[lo]
+                # the more queries are looked up at once, the more of them share a leaf
+                if waiting and (group != current or sum(map(len, waiting)) + len(some) > LOOKUP_ROWS):
+                    yield answers()
+                    waiting = []
                 if group != current:
                     current, rows, leaves = group, [], None
                 if not asks:
@@ -300,10 +312,9 @@ def knn_search(queries: DataFrame, train: DataFrame | SearchTree, k: int = 5, fe
                     table = pa.Table.from_batches(rows).combine_chunks()
                     ids, labels = table["id"].to_numpy(), table["label"].combine_chunks()
                     leaves, rows = Leaves(table["x"].combine_chunks().flatten().to_numpy().reshape(-1, width)), []
-                distance, place = leaves.nearest(some["x"].flatten().to_numpy().reshape(-1, width), k)
-                ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * distance.shape[1])
-                lists = [pa.ListArray.from_arrays(ends, v) for v in (pa.array(distance.ravel()), pa.array(ids[place.ravel()]), labels.take(pa.array(place.ravel())))]
-                yield pa.RecordBatch.from_arrays([some["id"], *lists], ["__query", "distance", "sample_id", "label"])
+                waiting.append(some)
+        if waiting:
+            yield answers()
 
     found = dealt.mapInArrow(compare, "__query long, distance array<double>, sample_id array<long>, label array<string>")
     best = F.slice(F.array_sort(F.flatten(F.collect_list(F.arrays_zip("distance", "sample_id", "label")))), 1, k)

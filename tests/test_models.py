@@ -272,6 +272,16 @@ def test_search_tree_rules_out_most_packs_and_loses_no_neighbour(spark):
     assert np.median(seen) < len(x) / 3
 
 
+def test_large_table_is_one_pack_and_queries_of_several_batches_are_answered(spark):
+    train = spark.range(100_000).select(F.col("id").alias("sample_id"), F.col("id").cast("double").alias("v"), F.lit("Good").alias("label"))
+    tree = knn.search_tree(train, ["v"], knn.SEARCHED_ROWS)
+    assert len(tree.names) == 1
+    n = 45_000  # more than are looked up at once
+    found = knn.knn_search(spark.range(2, n + 2, 1, 1).select("id", (F.col("id") + 0.25).alias("v")), tree, 3, ["v"])
+    near = F.transform("neighbours", lambda x: x["sample_id"] - F.col("id"))
+    assert found.where(near == F.array(*[F.lit(i).cast("long") for i in (0, 1, -1)])).count() == found.count() == n
+
+
 def test_most_queries_travel_to_one_pack_and_copies_are_searched_once(spark):
     draw = np.random.default_rng(6)
     train = pd.DataFrame(draw.normal(0, 1, (40_000, 4)), columns=FEATURES).assign(sample_id=range(40_000), label="Good")
