stream_sensor_ingest: read and decode the sensor topic once for three stores

Symptom: Each of the three reading stores read the whole topic, removed its copies and decoded it again, so the most expensive step ran three times per batch.
Evidence: On 1,015,087 messages (0.05 GB) decoding took six stages of 16 to 20 task seconds, and 626 MB were shuffled for a result of 782,276 rows.
Fix: Only the ingest store takes the topic. The query and analytics stores follow its typed rows and its quarantine, each with its own streams and checkpoints; their sinks write each row once, without a shuffle.
Effect: at 1 GB of input CPU 2237 -> 1974 s, shuffle 6.61 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 32.92 -> 15.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9460 -> 4809 s, shuffle 39.27 -> 21.00 GB, spill 0.00 -> 0.00 GB, read 198.28 -> 88.26 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2823 -> 1602 s, shuffle 6.60 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 33.54 -> 15.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,22 +1,26 @@
 """Continuous ingest of the sensor topic into reading stores.
 
-Each store is fed by its own streaming query with its own checkpoint (the
-ingest, query and analytics services each keep a copy). Every micro-batch
-is decoded, de-duplicated by offset within the batch and appended with the
-same idempotent step as the batch ingest: offsets already in the store are
-skipped, and only the date partitions the batch touches are read for that
-check. A replayed batch after a restart therefore adds nothing.
+Each store is fed by its own streaming queries with their own checkpoints (the
+ingest, query and analytics services each keep a copy). The ingest store takes
+the topic: every micro-batch is decoded, de-duplicated by offset within the
+batch and appended with the same idempotent step as the batch ingest: offsets
+already in the store are skipped, and only the date partitions the batch
+touches are read for that check. A replayed batch after a restart therefore
+adds nothing. The other stores follow the files of the ingest store, whose rows
+are typed and free of copies, through Parquet sinks that write each row once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldsense.session import read_parquet_or_none
 from fieldsense.sources import messages as M
-from fieldsense.streaming.runner import foreach_batch, trigger
+from fieldsense.streaming.runner import drain, foreach_batch, trigger
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, store: str, quarantine: str) -> None:
@@ -46,11 +50,28 @@ def start_ingest(spark: SparkSession, messages: DataFrame, store: str, quarantin
                          available_now)
 
 
+def start_copy(rows: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
+    """Write every row of a stream once to the Parquet table at ``path``."""
+    return trigger(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+                   .option("checkpointLocation", checkpoint).outputMode("append"), available_now).start()
+
+
 def start_three_stores(spark: SparkSession, messages: DataFrame, root: str, available_now: bool = True) -> list:
-    """The ingest, query and analytics copies, each with its own store and checkpoint."""
-    return [start_ingest(spark, messages, f"{root}/{s}/store", f"{root}/{s}/quarantine", f"{root}/{s}/_checkpoint",
+    """The ingest, query and analytics copies, each with its own store, quarantine and checkpoints.
+
+    The topic is read and decoded once, for the ingest copy, which the other two follow.
+    """
+    decoded = M.decode_sensor_messages(messages, distinct=False)
+    tables = [("store", M.stored_readings(decoded).schema, ["date"]), ("quarantine", M.quarantined(decoded).schema, [])]
+    for table, schema, parts in tables:  # a stream can only follow a folder that exists
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(f"{root}/ingest/{table}")
+    first = start_ingest(spark, messages, f"{root}/ingest/store", f"{root}/ingest/quarantine", f"{root}/ingest/_checkpoint",
                          None, available_now)
-            for s in ("ingest", "query", "analytics")]
+    if available_now:
+        drain([first])
+    return [first, *[start_copy(spark.readStream.schema(schema).parquet(f"{root}/ingest/{table}"), f"{root}/{s}/{table}",
+                                f"{root}/{s}/_checkpoint_{table}", parts, available_now)
+                     for s in ("query", "analytics") for table, schema, parts in tables]]
 
 
 def start_rejections(messages: DataFrame, rejected: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

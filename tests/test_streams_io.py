@@ -1,5 +1,6 @@
 """Streams equal batch across restarts; stores, snapshots and sinks are idempotent; plans stay JVM-side."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from fieldsense.operators import actuation as A
 from fieldsense.operators import series as S
 from fieldsense.plans import classifier, commands, ingest, parameters, sensor_queries
+from fieldsense.schemas import TABLES
 from fieldsense.session import run_dir
-from fieldsense.sources import files
+from fieldsense.sources import files, messages
 from fieldsense.sources.store import Snapshots
 from fieldsense.sources.tables import read_table, stream_table
 from fieldsense.streaming import board, replicate, views
+from fieldsense.streaming import ingest as streams
 from fieldsense.streaming.runner import drain
 
 
@@ -64,6 +67,28 @@ def test_ingest_rerun_adds_nothing(spark, odd_folder):
     assert spark.read.parquet(f"{root}/store").select("topic_offset").distinct().count() == first
 
 
+def test_three_stores_decode_each_batch_once(spark, tmp_path, monkeypatch):
+    # made-up messages: a copy in the same batch and one in the next, null columns, unreadable payloads, one offset with two payloads
+    good = '{"requestId":"a","lightIntensity":"-0","groundMoisture":1,"windIntensity":2.5,"soilHumidity":"3"}'
+    days = [dt.datetime(2025, 6, d, 12, tzinfo=dt.timezone.utc) for d in (1, 2)]
+    parts = [[(1, "sensors/d/measurement", days[0], good), (1, "sensors/d/measurement", days[0], good), (2, None, days[0], good),
+              (3, "sensors/d/measurement", days[0], "no json"), (4, "sensors/d/measurement", days[1], None), (5, "sensors/e/measurement", None, good)],
+             [(1, "sensors/d/measurement", days[0], good), (3, "sensors/d/measurement", days[0], "no json"),
+              (6, "sensors/d/measurement", days[1], good), (6, "sensors/d/measurement", days[1], "{}")], []]
+    batches, decode = [], messages.decode_sensor_messages
+    monkeypatch.setattr(messages, "decode_sensor_messages", lambda m, *a, **k: batches.append(m.isStreaming) or decode(m, *a, **k))
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, TABLES["sensor_messages"]).coalesce(1).write.parquet(f"{tmp_path}/topic/{i}")
+        drain(streams.start_three_stores(spark, stream_table(spark, f"{tmp_path}/topic", "sensor_messages"), f"{tmp_path}/stores"))
+    assert batches.count(False) == len(parts)
+    for s in ("ingest", "query", "analytics"):
+        stored, rejected = (spark.read.parquet(f"{tmp_path}/stores/{s}/{t}") for t in ("store", "quarantine"))
+        assert sorted((r["topic_offset"], r["device_id"], r["date"] and r["date"].day, str(r["light_intensity"])) for r in stored.collect()) == [
+            (1, "d", 1, "-0.0"), (2, None, 1, "-0.0"), (5, "e", None, "-0.0"), (6, "d", 2, "-0.0")]
+        assert sorted((r["topic_offset"], r["payload"]) for r in rejected.collect()) == [(3, "no json"), (4, None), (6, "{}")]
+        assert any(f.startswith("date=") for f in os.listdir(f"{tmp_path}/stores/{s}/store"))
+
+
 def test_record_commands_rerun_adds_nothing(spark, odd_folder):
     msgs = read_table(spark, odd_folder, "command_messages")
     table = read_table(spark, odd_folder, "actuations").withColumn("msg_offset", F.lit(None).cast("long"))
