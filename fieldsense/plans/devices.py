@@ -32,11 +32,13 @@ def sensor_to_device_run(spark: SparkSession, folder: str, as_of=AS_OF) -> DataF
     knn.knn_classify(readable.select("topic_offset", "request_id", "device_id", "received_at", *READING_COLUMNS), train).write.parquet(f"{out}/analysed")
     decoded.unpersist()
     bad = spark.read.parquet(f"{out}/analysed").where(F.col("predicted_class") == TRIGGER_CLASS)
+    bad = bad.select("topic_offset", "received_at", "device_id").cache()  # numbering reads them several times
     table = read_table(spark, folder, "actuations").select(*A.ACTUATION_COLUMNS)
     new = A.assign_ids(bad, A.max_id(table), "topic_offset").select(
         "id", F.col("received_at").alias("activation_date"), F.lit(COMMAND_LENGTH_MS).cast("long").alias("length"),
         F.lit(COMMAND_PIN).alias("pin_to_activate"), "device_id", F.lit(STATUS_NEW).alias("status"))
     A.dispatch(table.unionByName(new), as_of).write.parquet(f"{out}/actuations")
+    bad.unpersist()
     commands = spark.read.parquet(f"{out}/actuations")
     sent = commands.where("dispatched")
     M.publish(M.to_json_messages(sent, M.command_payload_fields(sent)), f"{out}/device_topic")

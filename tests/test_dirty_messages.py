@@ -71,6 +71,14 @@ def test_device_run_decodes_the_topic_once(spark, sf, monkeypatch):
     assert devices.sensor_to_device_run(spark, sf).count() and len(calls) == 1
 
 
+def test_device_run_numbers_commands_from_kept_rows(spark, sf, monkeypatch):
+    given, assign_ids = [], devices.A.assign_ids
+    monkeypatch.setattr(devices.A, "assign_ids", lambda rows, *a: given.append((rows.storageLevel.useMemory, rows.columns)) or assign_ids(rows, *a))
+    commands = devices.sensor_to_device_run(spark, sf)
+    assert given == [(True, ["topic_offset", "received_at", "device_id"])]
+    assert commands.count() == commands.select("id").distinct().count() > read_table(spark, sf, "actuations").count()
+
+
 def test_only_objects_count_as_objects(spark):
     # made-up payloads
     texts = ["{}", ' \n{"a": 1}', "\t{\"a\": {}}\r ", "[1]", "null", '"{"', '{"a": 1} x', '{"a": 1}, 2', "", None, "{"]
